@@ -104,35 +104,40 @@ def extract_listings(cards: DataFrame) -> DataFrame:
     availability and rating. Third: the last-seen date.
     """
     card = F.col("card_html")
-    muted = F.regexp_extract_all(card, F.lit(_MUTED), 1)
-    block = [_text(F.try_element_at(muted, F.lit(i))) for i in (1, 2, 3)]
-    dotted = F.split(block[0], r" \. ")
-    middot = F.split(block[0], "·")
-    parts = F.when(F.size(dotted) > 1, dotted).otherwise(middot)
-    trimmed = F.transform(parts, lambda p: unicode_trim(p))
-    has_three = F.coalesce(F.size(trimmed) >= 3, F.lit(False))
-
-    def part(i: int) -> Column:
-        return F.when(has_three, trimmed[i])
-
-    second = F.coalesce(block[1], F.lit(""))
+    keep = [c for c in cards.columns if c in ("page_id", "fetched_at")]
+    # Stage the projection so that each intermediate (the muted blocks and their
+    # decoded text) is computed once per card; Spark does not collapse projects
+    # that would repeat such expressions.
+    staged = cards.select(
+        "url", "position", "listing_id", "city", *keep,
+        _title(card).alias("title_raw"), card_price(card).alias("price_inr"),
+        _product_url(card).alias("product_url"),
+        F.regexp_extract_all(card, F.lit(_MUTED), 1).alias("_muted"))
+    staged = staged.select(
+        "*", *[_text(F.try_element_at(F.col("_muted"), F.lit(i))).alias(f"_b{i}") for i in (1, 2, 3)])
+    dotted = F.split(F.col("_b1"), r" \. ")
+    middot = F.split(F.col("_b1"), "·")
+    parts = F.transform(F.when(F.size(dotted) > 1, dotted).otherwise(middot), lambda p: unicode_trim(p))
+    staged = staged.select("*", parts.alias("_parts"),
+                           F.coalesce(F.col("_b2"), F.lit("")).alias("_second"),
+                           F.regexp_extract(F.col("_b2"), _RATING, 1).alias("_rating"),
+                           F.regexp_extract(F.col("_b2"), _RATING, 2).alias("_rating_count"))
+    has_three = F.coalesce(F.size("_parts") >= 3, F.lit(False))
+    second = F.col("_second")
     lowered = F.lower(second)
     mrp = F.when(second.rlike(_MRP), _first_number(F.regexp_extract(second, _MRP, 1), _NUMBER))
     availability = (F.when(lowered.contains(OUT_OF_STOCK_PHRASE), "OUT_OF_STOCK")
                     .when(lowered.contains(IN_STOCK_PHRASE), "IN_STOCK"))
-    has_rating = second.rlike(_RATING)
-    rating = F.when(has_rating, F.regexp_extract(second, _RATING, 1).try_cast("double"))
-    rating_count = F.when(has_rating, F.regexp_extract(second, _RATING, 2).try_cast("int"))
-    last_seen = F.when(block[2].rlike(_ISO_DATE),
-                       F.regexp_extract(block[2], _ISO_DATE, 1).try_cast("date"))
-    return cards.select(
-        "url", "position", "listing_id", "city",
-        _title(card).alias("title_raw"),
-        part(0).alias("retailer"), part(1).alias("pack_size_raw"), part(2).alias("category"),
-        card_price(card).alias("price_inr"),
-        mrp.alias("mrp_inr"), availability.alias("availability"),
-        rating.alias("rating"), rating_count.alias("rating_count"),
-        last_seen.alias("last_seen"),
-        _product_url(card).alias("product_url"),
-        *[c for c in cards.columns if c in ("page_id", "fetched_at")],
+    has_rating = F.col("_rating") != ""
+    last_seen = F.when(F.col("_b3").rlike(_ISO_DATE),
+                       F.regexp_extract(F.col("_b3"), _ISO_DATE, 1).try_cast("date"))
+    return staged.select(
+        "url", "position", "listing_id", "city", "title_raw",
+        F.when(has_three, F.col("_parts")[0]).alias("retailer"),
+        F.when(has_three, F.col("_parts")[1]).alias("pack_size_raw"),
+        F.when(has_three, F.col("_parts")[2]).alias("category"),
+        "price_inr", mrp.alias("mrp_inr"), availability.alias("availability"),
+        F.when(has_rating, F.col("_rating").try_cast("double")).alias("rating"),
+        F.when(has_rating, F.col("_rating_count").try_cast("int")).alias("rating_count"),
+        last_seen.alias("last_seen"), "product_url", *keep,
     )

@@ -10,6 +10,7 @@ and means a step never recomputes an earlier one.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,14 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
         "products": t.products,
         "order_lines": t.order_lines,
     }
-    counts = [(name, write_mart(df, root, name)) for name, df in marts.items()]
+    # The marts are independent, so their writes run as concurrent Spark jobs
+    # (small dimension copies no longer wait behind the large facts), and the
+    # checks, which read only the raw tables, run beside them.
+    with ThreadPoolExecutor(max_workers=len(marts) + 1) as pool:
+        writes = {name: pool.submit(write_mart, df, root, name) for name, df in marts.items()}
+        checks = pool.submit(report_checks, analysis.core_checks(t), "core")
+        counts = [(name, writes[name].result()) for name in marts]
+        checks.result()
     m = {name: read_mart(spark, root, name) for name in CORE_MARTS}
     register_views({
         "fill_rate_by_outlet": metrics.fill_rate_by_outlet(m["fact_order_lines_clean"],
@@ -59,7 +67,6 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
             m["fact_deliveries_clean"], m["fact_order_lines_clean"]),
         "returns_by_category": metrics.returns_by_category(m["fact_returns_clean"], m["products"]),
     })
-    report_checks(analysis.core_checks(t), "core")
     return counts
 
 
@@ -108,7 +115,7 @@ def _price_gap(spark: SparkSession, base_dir: str, listings: DataFrame | None =
     t = Tables(spark, base_dir)
     root = mart_root(spark, base_dir)
     if listings is None:
-        listings = listing_jobs.competitor_listings(t.site_pages)
+        listings = listing_jobs.materialized_listings(t)
     counts = [("competitor_listings_matched_all",
                write_mart(matching.match_listings(listings, t.products), root,
                           "competitor_listings_matched_all"))]

@@ -10,6 +10,7 @@ from supplymart.functions.checks import check_row, union_checks
 from supplymart.functions.ranking import top_n
 from supplymart.operators import listings as listing_ops
 from supplymart.operators import matching, pricing
+from supplymart.session import checkpoint_root
 from supplymart.sources import site_pages
 from supplymart.sources.tables import Tables
 
@@ -85,6 +86,17 @@ def sample_failing_cards(listings_with_cards: DataFrame, n: int = 5) -> DataFram
     return ranked.select("rank", "url", "position", "listing_id", "card_html")
 
 
+def materialized_listings(tables: Tables) -> DataFrame:
+    """The competitor listings, computed once and checkpointed.
+
+    Matching reads the listings several times (brand tagging, blocking, the
+    join back); the reliable checkpoint in the shared checkpoint folder keeps
+    the crawl and extraction from running again for each read.
+    """
+    checkpoint_root(tables.spark)
+    return competitor_listings(tables.site_pages).checkpoint(eager=True)
+
+
 class PriceGapRun:
     """The matching pipeline of one source folder, computed once and reused.
 
@@ -95,7 +107,7 @@ class PriceGapRun:
 
     def __init__(self, tables: Tables, city: str = pricing.PRICE_CITY, n: int = pricing.TOP_SKUS):
         self.tables = tables
-        self.listings = competitor_listings(tables.site_pages)
+        self.listings = materialized_listings(tables)
         self.matches = (matching.match_listings(self.listings, tables.products)
                         .persist(StorageLevel.MEMORY_AND_DISK))
         self.gaps = pricing.price_gap(self.matches, tables.products)

@@ -17,7 +17,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     session = build_session("local[8]", app_name="supplymart-tests", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="supplymart-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="supplymart-ckpt-"))
     if session.conf.get("supplymart.output.dir", None) is None:
         session.conf.set("supplymart.output.dir", tempfile.mkdtemp(prefix="supplymart-out-"))
     yield session
