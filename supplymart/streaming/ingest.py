@@ -30,10 +30,19 @@ from supplymart.sources.api_pages import INVOICE_ENDPOINT, invoice_records
 from supplymart.sources.tables import Tables, conform
 
 
+def table_files_glob(name: str) -> str:
+    """File names of one table in a landing folder: ``<name>.parquet`` and ``<name>-<part>.parquet``."""
+    return f"{name}{{.parquet,-*.parquet}}"
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A raw table read as a stream of the Parquet files that land in its folder."""
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A raw table read as a stream of the Parquet files that land in its folder.
+
+    Each new file of the table (``<name>.parquet`` or ``<name>-<part>.parquet``)
+    is picked up once; ``max_files`` bounds the files per micro-batch.
+    """
+    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{table_files_glob(name)}").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_files_glob(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return conform(reader.parquet(base_dir), name)
@@ -163,7 +172,8 @@ def _listing_batch(source_dir: str, sink: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pages = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/site_pages.parquet"), "site_pages")
+        pages = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{table_files_glob('site_pages')}"),
+                        "site_pages")
         rules = site_pages.robots_rules(pages)
         fresh = batch.filter((F.col("http_status") == 200) & F.col("city").isNotNull()
                              & ~F.col("url").contains("?"))
