@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplymart.functions.checks import union_checks
 from supplymart.operators import clusters, quality, reconcile, risk, sketches, temporal
 from supplymart.operators.cleaning import clean_outlets
+from supplymart.plans import core
 from supplymart.plans import freight as freight_jobs
 from supplymart.plans import listings as listing_jobs
 from supplymart.sources.tables import RAW_TABLES, Tables
@@ -125,3 +126,127 @@ def late_delivery_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk of each delivery arriving over two hours late, from a model fitted on past deliveries."""
     t = Tables(spark, base_dir)
     return risk.late_delivery_risk(t.deliveries, t.order_headers, t.outlets)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above that have an exact answer.
+
+_CHECK = """'{check}' AS "check", {group} AS "group", CAST({failed} AS BIGINT) AS failed,
+       CAST({total} AS BIGINT) AS total, CAST({failed} AS DOUBLE) / NULLIF({total}, 0) AS rate,
+       coalesce({warn}, false) AS warn"""
+
+CHECK_OUTLETS_SQL = f"""
+WITH o AS ({core._ACTIVE_OUTLETS})
+SELECT {_CHECK.format(check='test_outlets', group="'all'", failed='COUNT(*) FILTER (WHERE is_test)',
+                      total='COUNT(*)', warn='false')} FROM o
+UNION ALL
+SELECT {_CHECK.format(check='repeated_outlet_codes', group="'all'",
+                      failed='(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT outlet_code FROM o)))',
+                      total='COUNT(*)',
+                      warn='(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT outlet_code FROM o))) > 0')}
+FROM o
+"""
+
+_UNKNOWN_UNIT = "(qty_uom IS NULL OR qty_uom NOT IN ('CASE', 'EACH'))"
+
+CHECK_UNIT_COVERAGE_SQL = f"""
+SELECT {_CHECK.format(check='unknown_unit', group="'all'", failed=f'COUNT(*) FILTER (WHERE {_UNKNOWN_UNIT})',
+                      total='COUNT(*)',
+                      warn=f'CAST(COUNT(*) FILTER (WHERE {_UNKNOWN_UNIT}) AS DOUBLE) / NULLIF(COUNT(*), 0) > 0.001')}
+FROM order_lines
+UNION ALL
+SELECT {_CHECK.format(check='unknown_unit', group="coalesce(qty_uom, 'null')", failed='COUNT(*)',
+                      total='(SELECT COUNT(*) FROM order_lines)',
+                      warn='CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM order_lines) > 0.001')}
+FROM order_lines WHERE {_UNKNOWN_UNIT} GROUP BY qty_uom
+"""
+
+CHECK_TIME_PARSING_SQL = f"""
+WITH o AS ({core.PARSE_ORDER_TIMES_SQL}), d AS ({core.PARSE_DELIVERY_TIMES_SQL})
+SELECT {_CHECK.format(check='order_created_at', group="coalesce(source_system, 'null')",
+                      failed='COUNT(*) FILTER (WHERE created_at_parsed IS NULL)', total='COUNT(*)',
+                      warn='COUNT(*) FILTER (WHERE created_at_parsed IS NULL) > 0')}
+FROM o GROUP BY source_system
+UNION ALL
+SELECT {_CHECK.format(check='delivery_actual_arrival', group="coalesce(telematics_vendor, 'null')",
+                      failed='COUNT(*) FILTER (WHERE actual_arrival IS NOT NULL AND actual_arrival_parsed IS NULL)',
+                      total='COUNT(*)',
+                      warn='COUNT(*) FILTER (WHERE actual_arrival IS NOT NULL AND actual_arrival_parsed IS NULL) > 0')}
+FROM d GROUP BY telematics_vendor
+"""
+
+CHECK_RETURN_SIGNS_SQL = """
+SELECT 'negative_return_qty' AS "check", 'all' AS "group",
+       COUNT(*) FILTER (WHERE return_qty < 0) AS failed, COUNT(*) AS total,
+       coalesce(CAST(COUNT(*) FILTER (WHERE return_qty < 0) AS DOUBLE) / NULLIF(COUNT(*), 0), 0) AS rate,
+       false AS warn
+FROM returns_credit_notes
+"""
+
+CHECK_PRICE_COVERAGE_SQL = f"""
+SELECT {_CHECK.format(check='price_window_missing', group="'all'",
+                      failed='COUNT(*) FILTER (WHERE price_history_id IS NULL)', total='COUNT(*)',
+                      warn='CAST(COUNT(*) FILTER (WHERE price_history_id IS NULL) AS DOUBLE) / NULLIF(COUNT(*), 0) > 0.01')}
+FROM ({core.PRICE_AS_OF_ORDER_SQL})
+"""
+
+_LINES_WITH_ORDER = "(SELECT COUNT(*) FROM order_lines l WHERE l.order_id IN (SELECT order_id FROM order_headers))"
+
+CHECK_PRICE_OVERLAP_SQL = f"""
+SELECT {_CHECK.format(check='price_window_overlap', group="'all'",
+                      failed=f'(COUNT(*) - {_LINES_WITH_ORDER})', total=_LINES_WITH_ORDER,
+                      warn=f'(COUNT(*) - {_LINES_WITH_ORDER}) > 0')}
+FROM ({core.PRICE_AS_OF_ORDER_SQL})
+"""
+
+OUTLET_COLLISIONS_SQL = f"""
+WITH o AS ({core._ACTIVE_OUTLETS}),
+m AS (
+  SELECT 'name_city' AS kind, outlet_name, city_clean, CAST(NULL AS VARCHAR) AS gst_number,
+         COUNT(*) AS outlet_count, COUNT(DISTINCT gst_number) AS distinct_gst,
+         COUNT(DISTINCT phone) AS distinct_phone,
+         COUNT(DISTINCT CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
+                             THEN struct_pack(a := latitude, b := longitude) END) AS distinct_coordinates
+  FROM o WHERE outlet_name IS NOT NULL AND city_clean IS NOT NULL GROUP BY outlet_name, city_clean
+  UNION ALL
+  SELECT 'gst', NULL, NULL, gst_number, COUNT(*), COUNT(DISTINCT gst_number), COUNT(DISTINCT phone),
+         COUNT(DISTINCT CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
+                             THEN struct_pack(a := latitude, b := longitude) END)
+  FROM o WHERE gst_number IS NOT NULL GROUP BY gst_number)
+SELECT *, distinct_gst = outlet_count AND distinct_phone = outlet_count
+          AND distinct_coordinates = outlet_count AS all_differ
+FROM m WHERE outlet_count >= 2
+"""
+
+RECONCILE_ORDER_TOTALS_SQL = """
+WITH l AS (SELECT order_id, SUM(line_value_inr) AS s FROM order_lines GROUP BY order_id)
+SELECT h.order_id, h.order_value_gross_inr,
+       CAST(coalesce(l.s, 0) AS DECIMAL(28,2)) AS line_value_total_inr,
+       CAST(h.order_value_gross_inr - coalesce(l.s, 0) AS DECIMAL(28,2)) AS difference_inr
+FROM order_headers h LEFT JOIN l ON l.order_id = h.order_id
+WHERE h.order_value_gross_inr IS NOT NULL AND abs(h.order_value_gross_inr - coalesce(l.s, 0)) >= 1
+"""
+
+PERIOD_COMPLETENESS_SQL = """
+WITH cal AS (
+  SELECT CAST(unnest(generate_series(MIN(order_date), MAX(order_date), INTERVAL 1 DAY)) AS DATE) AS order_date
+  FROM order_headers),
+d AS (SELECT order_date, COUNT(*) AS orders FROM order_headers GROUP BY order_date),
+days AS (SELECT c.order_date, CAST(isodow(c.order_date) AS INTEGER) AS weekday,
+                CAST(coalesce(d.orders, 0) AS BIGINT) AS orders
+         FROM cal c LEFT JOIN d ON d.order_date = c.order_date)
+SELECT order_date, weekday, orders, AVG(orders) OVER (PARTITION BY weekday) AS weekday_mean,
+       orders / NULLIF(AVG(orders) OVER (PARTITION BY weekday), 0) AS ratio_to_weekday_mean
+FROM days
+"""
+
+RETURN_SIGN_PROFILE_SQL = """
+SELECT 'reason' AS dimension, return_reason_code AS value, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE return_qty < 0) AS negative_rows,
+       COUNT(*) FILTER (WHERE return_qty < 0) / COUNT(*) AS negative_share
+FROM returns_credit_notes GROUP BY return_reason_code
+UNION ALL
+SELECT 'disposition', disposition, COUNT(*), COUNT(*) FILTER (WHERE return_qty < 0),
+       COUNT(*) FILTER (WHERE return_qty < 0) / COUNT(*)
+FROM returns_credit_notes GROUP BY disposition
+"""

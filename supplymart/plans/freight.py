@@ -234,3 +234,47 @@ SELECT coalesce(b.route_id, p.route_id) AS route_id, b.invoice_count, b.billed_a
        CAST(b.billed_amount_inr AS DOUBLE) / NULLIF(p.proxy_fuel_inr, 0) AS billed_to_proxy_ratio
 FROM b FULL JOIN p ON b.route_id = p.route_id
 """
+
+_PROXY_PER_EACH = """
+  SELECT a.warehouse_id, CAST(b.fuel AS DOUBLE) / NULLIF(a.eaches, 0) AS proxy
+  FROM (SELECT d.warehouse_id, SUM(CASE l.qty_uom WHEN 'EACH' THEN l.delivered_qty
+                                   WHEN 'CASE' THEN l.delivered_qty * l.case_pack_at_order END) AS eaches
+        FROM deliveries d JOIN order_lines l ON l.order_id = d.order_id GROUP BY d.warehouse_id) a
+  JOIN (SELECT warehouse_id, SUM(fuel_cost_inr) AS fuel
+        FROM (SELECT DISTINCT d.delivery_id, d.warehouse_id, d.fuel_cost_inr
+              FROM deliveries d WHERE d.order_id IN (SELECT order_id FROM order_lines))
+        GROUP BY warehouse_id) b
+    ON a.warehouse_id IS NOT DISTINCT FROM b.warehouse_id"""
+
+FREIGHT_WITH_FALLBACK_SQL = f"""
+WITH f AS ({FREIGHT_COST_BY_WAREHOUSE_SQL}), p AS ({_PROXY_PER_EACH}),
+flag AS (SELECT bool_or(total_freight_cost_inr IS NOT NULL) AS billed FROM f)
+SELECT f.warehouse_id, f.warehouse_code,
+       CASE WHEN flag.billed THEN 'billed' ELSE 'proxy' END AS cost_source,
+       CASE WHEN flag.billed THEN f.freight_cost_per_delivered_each_inr ELSE p.proxy END
+         AS cost_per_delivered_each_inr
+FROM f CROSS JOIN flag LEFT JOIN p ON p.warehouse_id = f.warehouse_id
+"""
+
+WAREHOUSE_SERVICE_COST_SQL = f"""
+WITH f AS ({FREIGHT_COST_BY_WAREHOUSE_SQL}), p AS ({_PROXY_PER_EACH}),
+s AS (SELECT warehouse_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE delay_minutes > 120) AS late,
+             SUM(temperature_excursion_flag) AS exc
+      FROM deliveries GROUP BY warehouse_id)
+SELECT w.warehouse_id, w.warehouse_code, CAST(coalesce(s.n, 0) AS BIGINT) AS delivery_rows,
+       CAST(s.late AS DOUBLE) / NULLIF(s.n, 0) AS late_share,
+       100.0 * coalesce(s.exc, 0) / NULLIF(s.n, 0) AS excursions_per_100,
+       f.freight_cost_per_delivered_each_inr AS billed_per_each, p.proxy AS proxy_per_each
+FROM warehouses w LEFT JOIN s ON s.warehouse_id = w.warehouse_id
+LEFT JOIN f ON f.warehouse_id = w.warehouse_id LEFT JOIN p ON p.warehouse_id = w.warehouse_id
+"""
+
+NETWORK_SUMMARY_SQL = f"""
+WITH f AS ({FREIGHT_COST_BY_WAREHOUSE_SQL})
+SELECT (SELECT AVG(delay_minutes) FROM deliveries) AS mean_delay_minutes,
+       MIN(freight_cost_per_delivered_each_inr) AS min_freight_per_each,
+       MAX(freight_cost_per_delivered_each_inr) AS max_freight_per_each,
+       MAX(freight_cost_per_delivered_each_inr) / NULLIF(MIN(freight_cost_per_delivered_each_inr), 0) - 1
+         AS freight_spread
+FROM f
+"""
