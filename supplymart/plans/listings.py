@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplymart.functions.checks import check_row, union_checks
@@ -66,11 +66,14 @@ def match_quality_checks(matches: DataFrame, gaps: DataFrame, position: DataFram
     """Match rate, unmatched listings by reason, MRP mismatches, top SKUs without a city price."""
     unmatched = F.col("matched_product_id").isNull()
     overall = matches.agg(*check_row("unmatched", "all", F.count_if(unmatched), F.count(F.lit(1))))
-    total = matches.agg(F.count(F.lit(1)).alias("_total"))
-    by_reason = (matches.filter(unmatched).groupBy("match_reason").agg(F.count(F.lit(1)).alias("_n"))
-                 .withColumn("_k", F.lit(1))
-                 .join(total.withColumn("_k", F.lit(1)), "_k")
-                 .select(*check_row("unmatched", F.col("match_reason"), F.col("_n"), F.col("_total"))))
+    # One row per match reason (matched rows share one): a window over these few
+    # rows supplies the total of all listings.
+    per_reason = (matches.groupBy(unmatched.alias("_unmatched"),
+                                  F.when(unmatched, F.col("match_reason")).alias("_reason"))
+                  .agg(F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_total", F.sum("_n").over(Window.partitionBy())))
+    by_reason = (per_reason.filter("_unmatched")
+                 .select(*check_row("unmatched", F.col("_reason"), F.col("_n"), F.col("_total"))))
     mismatch = gaps.agg(*check_row("mrp_mismatch", "all", F.count_if(F.col("mrp_mismatch_flag")),
                                    F.count(F.lit(1))))
     no_price = position.agg(*check_row("top_sku_without_city_price", city,
@@ -159,21 +162,21 @@ def parse_pack_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 def tag_brands(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalogue brand that begins each listing's cleaned title."""
     t = Tables(spark, base_dir)
-    rows = matching.tag_brands(matching.clean_titles(competitor_listings(t.site_pages)), t.products)
+    rows = matching.tag_brands(matching.clean_titles(materialized_listings(t)), t.products)
     return rows.select("url", "position", "title_clean", "brand")
 
 
 def score_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing-product candidate pairs of the same brand and pack, with scores."""
     t = Tables(spark, base_dir)
-    prepared = matching.prepare_listings(competitor_listings(t.site_pages), t.products)
-    return matching.score_candidates(prepared, t.products)
+    prepared = matching.prepare_listings(materialized_listings(t), t.products)
+    return matching.score_candidates(prepared, t.products).select("url", "position", "product_id", "score")
 
 
 def match_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best catalogue product (or the reason for none) for every listing."""
     t = Tables(spark, base_dir)
-    return matching.match_listings(competitor_listings(t.site_pages), t.products).select(
+    return matching.match_listings(materialized_listings(t), t.products).select(
         "url", "position", "listing_id", "city", "matched_product_id", "matched_sku_code",
         "matched_product_name", "match_score", "match_reason")
 
@@ -201,7 +204,7 @@ def competitor_price_index_by_city(spark: SparkSession, base_dir: str) -> DataFr
 
 def check_listing_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data checks on the extracted listings."""
-    return listing_field_checks(competitor_listings(Tables(spark, base_dir).site_pages))
+    return listing_field_checks(materialized_listings(Tables(spark, base_dir)))
 
 
 def check_match_quality(spark: SparkSession, base_dir: str) -> DataFrame:

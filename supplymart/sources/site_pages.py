@@ -22,10 +22,14 @@ PAGE_COUNT = r"(?i)page\s+(\d+)\s+of\s+(\d+)"
 
 
 def latest_per_url(pages: DataFrame) -> DataFrame:
-    """Keep the latest fetch of each URL (ties go to the larger page id)."""
-    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_k"))
-    return (pages.join(latest.select("url", F.col("_k.page_id").alias("page_id")), ["url", "page_id"])
-            .select(*pages.columns))
+    """Keep the latest fetch of each URL (ties go to the larger page id).
+
+    A window partitioned by URL: one shuffle, and each partition holds only the
+    fetches of the same page.
+    """
+    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    return pages.withColumn("_fetch_rank", F.row_number().over(w)).filter("_fetch_rank = 1") \
+        .drop("_fetch_rank")
 
 
 def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
