@@ -13,6 +13,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplymart.operators import cleaning, freight, matching, metrics, pricing, temporal
 from supplymart.plans import analysis
@@ -25,6 +26,9 @@ from supplymart.sources.tables import Tables
 
 log = logging.getLogger("supplymart")
 
+# Marts written in one folder per month, range-partitioned by month and key.
+PARTITIONING = {"fact_orders_clean": (["order_month"], ["order_month", "order_id"])}
+
 CORE_MARTS = ["dim_outlets", "fact_orders_clean", "fact_order_lines_clean", "fact_deliveries_clean",
               "fact_returns_clean", "fact_order_lines_priced", "regions", "warehouses", "products",
               "order_lines"]
@@ -35,7 +39,8 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
     root = mart_root(spark, base_dir)
     marts = {
         "dim_outlets": cleaning.clean_outlets(t.outlets),
-        "fact_orders_clean": cleaning.parse_order_times(t.order_headers),
+        "fact_orders_clean": cleaning.parse_order_times(t.order_headers)
+        .withColumn("order_month", F.trunc("order_date", "month")),
         "fact_order_lines_clean": cleaning.convert_to_eaches(t.order_lines),
         "fact_deliveries_clean": cleaning.parse_delivery_times(t.deliveries),
         "fact_returns_clean": cleaning.normalize_returns(t.returns_credit_notes),
@@ -50,7 +55,8 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
     # (small dimension copies no longer wait behind the large facts), and the
     # checks, which read only the raw tables, run beside them.
     with ThreadPoolExecutor(max_workers=len(marts) + 1) as pool:
-        writes = {name: pool.submit(write_mart, df, root, name) for name, df in marts.items()}
+        writes = {name: pool.submit(write_mart, df, root, name, *PARTITIONING.get(name, (None, None)))
+                  for name, df in marts.items()}
         checks = pool.submit(report_checks, analysis.core_checks(t), "core")
         counts = [(name, writes[name].result()) for name in marts]
         checks.result()

@@ -22,8 +22,18 @@ def mart_root(spark: SparkSession, base_dir: str) -> str:
     return f"{output_root(spark)}/{source_tag(base_dir)}"
 
 
-def write_mart(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> int:
-    """Replace mart ``name`` under ``root`` with ``df``; return the rows written."""
+def write_mart(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+               range_keys: list[str] | None = None) -> int:
+    """Replace mart ``name`` under ``root`` with ``df``; return the rows written.
+
+    With ``partition_by`` the mart is written in one folder per value, so
+    filters on those columns prune whole folders. ``range_keys`` (the partition
+    columns followed by a unique key) range-partition the rows first: each
+    task writes few folders, and a value holding a large share of the rows is
+    still split across tasks by the unique key.
+    """
+    if range_keys:
+        df = df.repartitionByRange(*range_keys)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
