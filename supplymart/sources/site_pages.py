@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplymart.functions.text import class_token, unicode_trim
+from supplymart.functions.text import class_token, explode_prefixes, prefix_lengths, unicode_trim
 
 ROBOTS_URL = "/robots.txt"
 
@@ -63,12 +63,11 @@ def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
 def url_allowed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Mark each URL ``allowed`` by the first rule (in file order) that prefixes it.
 
-    Rule matching is an equi-join: every prefix of a URL (including the empty
-    one) is looked up among the rule values, so no rule list is broadcast and
-    the cost grows with the URLs, not with URLs × rules.
+    Rule matching is an equi-join: the URL's prefixes at each distinct rule
+    length are looked up among the rule values, so the cost grows with URLs ×
+    distinct rule lengths, not with URLs × rules.
     """
-    prefixes = urls.select("url", F.explode(F.sequence(F.lit(0), F.length("url"))).alias("_n")) \
-        .withColumn("value", F.substring("url", 1, F.col("_n")))
+    prefixes = explode_prefixes(urls.select("url"), "url", prefix_lengths(rules, "value"), "value")
     first = (prefixes.join(rules, "value")
              .groupBy("url").agg(F.min_by("allow", "rule_order").alias("_first_allow")))
     return (urls.join(first, "url", "left")
