@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Leading or trailing white space of any kind, including the no-break space.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-_INNER_SPACE = r"(?U)\s+"
 
 
 def unicode_trim(col: Column) -> Column:
@@ -15,11 +14,6 @@ def unicode_trim(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-def collapse_space(col: Column) -> Column:
-    """Replace runs of white space with one space and trim."""
-    return unicode_trim(F.regexp_replace(col, _INNER_SPACE, " "))
-
-
 def html_unescape(col: Column) -> Column:
     """Decode HTML entities (named and numeric) on the JVM; null stays null."""
     return F.when(
@@ -33,12 +27,6 @@ def strip_tags(col: Column) -> Column:
     return F.regexp_replace(col, r"<[^>]*>", " ")
 
 
-def element_text(col: Column) -> Column:
-    """Visible text of an HTML fragment: tags dropped, entities decoded,
-    white space collapsed and trimmed."""
-    return collapse_space(html_unescape(strip_tags(col)))
-
-
 def class_token(token: str) -> str:
     """Regex fragment matching a ``class`` attribute whose token list holds ``token``."""
     return r"""class\s*=\s*["'](?:[^"']*\s)?""" + token + r"""(?:\s[^"']*)?["']"""

@@ -16,6 +16,8 @@ trigger) keeps it current.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,11 +50,20 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
     return conform(reader.parquet(base_dir), name)
 
 
+# Version of the state and sink layout; a change of a job's aggregation bumps it
+# so that progress saved by an incompatible layout is never resumed.
+STATE_VERSION = 1
+
+
 def stream_paths(spark: SparkSession, base_dir: str, query: str) -> tuple[str, str]:
-    """Checkpoint folder and sink folder of one streaming job over one source."""
-    tag = source_tag(base_dir)
-    return (f"{checkpoint_root(spark)}/supplymart-streams/{query}/{tag}",
-            f"{output_root(spark)}/{tag}/streams/{query}")
+    """Checkpoint folder and sink folder of one streaming job over one source.
+
+    The checkpoint lives in the shared checkpoint folder and is keyed by its
+    sink, so saved progress always belongs to the rows already in that sink.
+    """
+    sink = f"{output_root(spark)}/{source_tag(base_dir)}/streams/{query}/v{STATE_VERSION}"
+    key = hashlib.sha1(sink.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/supplymart-streams/{query}/{key}", sink
 
 
 def _per_batch_sink(path: str):

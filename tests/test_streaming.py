@@ -105,3 +105,14 @@ def test_upsert_split_runs_equal_one_run_and_rerun_is_noop(spark):
     streamed = freight.freight_invoices(pages, None, None)
     view = upsert.invoice_table_view(spark, one)
     _same(view.drop("last_fetched_at"), streamed.select(*[c for c in view.columns if c != "last_fetched_at"]))
+
+
+def test_stream_under_a_new_output_root_starts_from_scratch(spark):
+    old = spark.conf.get("supplymart.output.dir")
+    try:
+        first = ingest.stream_route_lateness_daily(spark, SF).collect()
+        spark.conf.set("supplymart.output.dir", tempfile.mkdtemp(prefix="supplymart-out2-"))
+        second = ingest.stream_route_lateness_daily(spark, SF).collect()
+    finally:
+        spark.conf.set("supplymart.output.dir", old)
+    assert len(first) > 0 and sorted(first) == sorted(second)
