@@ -54,12 +54,16 @@ def check_unit_coverage(lines: DataFrame, threshold: float = UNIT_FAILURE_SHARE)
 
 def check_time_parsing(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Creation times that fail to parse per source system, arrivals per vendor."""
-    created = (orders.withColumn("_parsed", order_created_at())
+    # Marts already carry the parsed times; raw tables are parsed here.
+    created_at = F.col("created_at_parsed") if "created_at_parsed" in orders.columns else order_created_at()
+    arrival = (F.col("actual_arrival_parsed") if "actual_arrival_parsed" in deliveries.columns
+               else delivery_actual_arrival())
+    created = (orders.withColumn("_parsed", created_at)
                .groupBy(null_label(F.col("source_system")).alias("_g"))
                .agg(*check_row("order_created_at", F.col("_g"),
                                F.count_if(F.col("_parsed").isNull()), F.count(F.lit(1))))
                .drop("_g"))
-    arrived = (deliveries.withColumn("_parsed", delivery_actual_arrival())
+    arrived = (deliveries.withColumn("_parsed", arrival)
                .groupBy(null_label(F.col("telematics_vendor")).alias("_g"))
                .agg(*check_row("delivery_actual_arrival", F.col("_g"),
                                F.count_if(F.col("actual_arrival").isNotNull() & F.col("_parsed").isNull()),
@@ -93,3 +97,21 @@ def check_price_overlap(priced: DataFrame, lines: DataFrame, orders: DataFrame)
     counts = parts.agg(F.max("_priced").alias("_priced"), F.max("_lines").alias("_lines"))
     return counts.select(*check_row("price_window_overlap", "all", F.col("_priced") - F.col("_lines"),
                                     F.col("_lines")))
+
+
+def check_price_windows(priced: DataFrame, lines: DataFrame, orders: DataFrame,
+                        threshold: float = PRICE_WINDOW_MISSING_SHARE) -> DataFrame:
+    """Both price-window checks (missing and overlapping windows) from one pass over the priced rows."""
+    dated = lines.join(orders.select("order_id"), "order_id", "left_semi")
+    parts = (priced.agg(F.count(F.lit(1)).alias("_priced"),
+                        F.count_if(F.col("price_history_id").isNull()).alias("_missing"),
+                        F.lit(None).cast("bigint").alias("_lines"))
+             .unionByName(dated.agg(F.lit(None).cast("bigint").alias("_priced"),
+                                    F.lit(None).cast("bigint").alias("_missing"),
+                                    F.count(F.lit(1)).alias("_lines"))))
+    counts = parts.agg(*[F.max(c).alias(c) for c in ("_priced", "_missing", "_lines")])
+    missing = counts.select(*check_row("price_window_missing", "all", F.col("_missing"), F.col("_priced"),
+                                       warn=ratio(F.col("_missing"), F.col("_priced")) > threshold))
+    overlap = counts.select(*check_row("price_window_overlap", "all", F.col("_priced") - F.col("_lines"),
+                                       F.col("_lines")))
+    return union_checks(missing, overlap)

@@ -50,15 +50,21 @@ def check_price_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def core_checks(t: Tables) -> DataFrame:
-    """Every check of the core build."""
-    priced = _priced(t)
+    """Every check of the core build, from the raw tables."""
+    return core_checks_of(clean_outlets(t.outlets), t.order_lines, t.order_headers, t.deliveries,
+                          t.returns_credit_notes, _priced(t))
+
+
+def core_checks_of(outlets: DataFrame, lines: DataFrame, orders: DataFrame, deliveries: DataFrame,
+                   returns: DataFrame, priced: DataFrame) -> DataFrame:
+    """Every check of the core build over given (raw or mart) tables; the price
+    windows are joined once for both price checks."""
     return union_checks(
-        quality.check_outlets(clean_outlets(t.outlets)),
-        quality.check_unit_coverage(t.order_lines),
-        quality.check_time_parsing(t.order_headers, t.deliveries),
-        quality.check_return_signs(t.returns_credit_notes),
-        quality.check_price_coverage(priced),
-        quality.check_price_overlap(priced, t.order_lines, t.order_headers),
+        quality.check_outlets(outlets),
+        quality.check_unit_coverage(lines),
+        quality.check_time_parsing(orders, deliveries),
+        quality.check_return_signs(returns),
+        quality.check_price_windows(priced, lines, orders),
     )
 
 

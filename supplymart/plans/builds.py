@@ -52,15 +52,17 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
         "order_lines": t.order_lines,
     }
     # The marts are independent, so their writes run as concurrent Spark jobs
-    # (small dimension copies no longer wait behind the large facts), and the
-    # checks, which read only the raw tables, run beside them.
-    with ThreadPoolExecutor(max_workers=len(marts) + 1) as pool:
+    # (small dimension copies no longer wait behind the large facts).
+    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
         writes = {name: pool.submit(write_mart, df, root, name, *PARTITIONING.get(name, (None, None)))
                   for name, df in marts.items()}
-        checks = pool.submit(report_checks, analysis.core_checks(t), "core")
         counts = [(name, writes[name].result()) for name in marts]
-        checks.result()
     m = {name: read_mart(spark, root, name) for name in CORE_MARTS}
+    # The checks read the marts just written: times are already parsed and the
+    # price windows already joined, so no fact is parsed or joined twice.
+    report_checks(analysis.core_checks_of(
+        m["dim_outlets"], m["order_lines"], m["fact_orders_clean"], m["fact_deliveries_clean"],
+        m["fact_returns_clean"], m["fact_order_lines_priced"]), "core")
     register_views({
         "fill_rate_by_outlet": metrics.fill_rate_by_outlet(m["fact_order_lines_clean"],
                                                            m["fact_orders_clean"], m["dim_outlets"]),
