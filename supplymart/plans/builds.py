@@ -15,8 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.operators import cleaning, freight, matching, metrics, pricing, temporal
-from supplymart.plans import analysis
+from supplymart.operators import cleaning, freight, matching, metrics, pricing, quality, temporal
 from supplymart.plans import listings as listing_jobs
 from supplymart.plans.freight import DATE_FROM, DATE_TO, check_freight_coverage_rows
 from supplymart.sources import api_pages
@@ -52,17 +51,35 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
         "order_lines": t.order_lines,
     }
     # The marts are independent, so their writes run as concurrent Spark jobs
-    # (small dimension copies no longer wait behind the large facts).
-    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+    # (small dimension copies no longer wait behind the large facts). Each check
+    # reads the marts it needs as soon as they are written (times already
+    # parsed, price windows already joined), while the other writes go on.
+    def mart(name: str) -> DataFrame:
+        return read_mart(spark, root, name)
+
+    checks = {
+        ("dim_outlets",): lambda: quality.check_outlets(mart("dim_outlets")),
+        ("order_lines",): lambda: quality.check_unit_coverage(mart("order_lines")),
+        ("fact_orders_clean", "fact_deliveries_clean"): lambda: quality.check_time_parsing(
+            mart("fact_orders_clean"), mart("fact_deliveries_clean")),
+        ("fact_returns_clean",): lambda: quality.check_return_signs(mart("fact_returns_clean")),
+        ("fact_order_lines_priced", "order_lines", "fact_orders_clean"): lambda: quality.check_price_windows(
+            mart("fact_order_lines_priced"), mart("order_lines"), mart("fact_orders_clean")),
+    }
+    with ThreadPoolExecutor(max_workers=len(marts) + len(checks)) as pool:
         writes = {name: pool.submit(write_mart, df, root, name, *PARTITIONING.get(name, (None, None)))
                   for name, df in marts.items()}
+
+        def run_check(needs, build):
+            for name in needs:
+                writes[name].result()
+            return report_checks(build(), "core")
+
+        reports = [pool.submit(run_check, needs, build) for needs, build in checks.items()]
         counts = [(name, writes[name].result()) for name in marts]
-    m = {name: read_mart(spark, root, name) for name in CORE_MARTS}
-    # The checks read the marts just written: times are already parsed and the
-    # price windows already joined, so no fact is parsed or joined twice.
-    report_checks(analysis.core_checks_of(
-        m["dim_outlets"], m["order_lines"], m["fact_orders_clean"], m["fact_deliveries_clean"],
-        m["fact_returns_clean"], m["fact_order_lines_priced"]), "core")
+        for r in reports:
+            r.result()
+    m = {name: mart(name) for name in CORE_MARTS}
     register_views({
         "fill_rate_by_outlet": metrics.fill_rate_by_outlet(m["fact_order_lines_clean"],
                                                            m["fact_orders_clean"], m["dim_outlets"]),
