@@ -36,19 +36,20 @@ CORE_MARTS = ["dim_outlets", "fact_orders_clean", "fact_order_lines_clean", "fac
 def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
     t = Tables(spark, base_dir)
     root = mart_root(spark, base_dir)
+    # Plans are built inside the worker threads, so their analysis overlaps too.
     marts = {
-        "dim_outlets": cleaning.clean_outlets(t.outlets),
-        "fact_orders_clean": cleaning.parse_order_times(t.order_headers)
+        "dim_outlets": lambda: cleaning.clean_outlets(t.outlets),
+        "fact_orders_clean": lambda: cleaning.parse_order_times(t.order_headers)
         .withColumn("order_month", F.trunc("order_date", "month")),
-        "fact_order_lines_clean": cleaning.convert_to_eaches(t.order_lines),
-        "fact_deliveries_clean": cleaning.parse_delivery_times(t.deliveries),
-        "fact_returns_clean": cleaning.normalize_returns(t.returns_credit_notes),
-        "fact_order_lines_priced": temporal.price_as_of_order(t.order_lines, t.order_headers,
-                                                              t.product_price_history),
-        "regions": t.regions,
-        "warehouses": t.warehouses,
-        "products": t.products,
-        "order_lines": t.order_lines,
+        "fact_order_lines_clean": lambda: cleaning.convert_to_eaches(t.order_lines),
+        "fact_deliveries_clean": lambda: cleaning.parse_delivery_times(t.deliveries),
+        "fact_returns_clean": lambda: cleaning.normalize_returns(t.returns_credit_notes),
+        "fact_order_lines_priced": lambda: temporal.price_as_of_order(t.order_lines, t.order_headers,
+                                                                      t.product_price_history),
+        "regions": lambda: t.regions,
+        "warehouses": lambda: t.warehouses,
+        "products": lambda: t.products,
+        "order_lines": lambda: t.order_lines,
     }
     # The marts are independent, so their writes run as concurrent Spark jobs
     # (small dimension copies no longer wait behind the large facts). Each check
@@ -66,9 +67,12 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
         ("fact_order_lines_priced", "order_lines", "fact_orders_clean"): lambda: quality.check_price_windows(
             mart("fact_order_lines_priced"), mart("order_lines"), mart("fact_orders_clean")),
     }
+    def write(name: str) -> int:
+        partition_by, range_keys = PARTITIONING.get(name, (None, None))
+        return write_mart(marts[name](), root, name, partition_by, range_keys)
+
     with ThreadPoolExecutor(max_workers=len(marts) + len(checks)) as pool:
-        writes = {name: pool.submit(write_mart, df, root, name, *PARTITIONING.get(name, (None, None)))
-                  for name, df in marts.items()}
+        writes = {name: pool.submit(write, name) for name in marts}
 
         def run_check(needs, build):
             for name in needs:
@@ -79,19 +83,26 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
         counts = [(name, writes[name].result()) for name in marts]
         for r in reports:
             r.result()
-    m = {name: mart(name) for name in CORE_MARTS}
-    register_views({
-        "fill_rate_by_outlet": metrics.fill_rate_by_outlet(m["fact_order_lines_clean"],
-                                                           m["fact_orders_clean"], m["dim_outlets"]),
-        "otif_by_region": metrics.otif_by_region(m["fact_deliveries_clean"], m["fact_orders_clean"],
-                                                 m["dim_outlets"], m["regions"]),
-        "route_lateness": metrics.route_lateness(m["fact_deliveries_clean"]),
-        "cold_chain_excursions": metrics.cold_chain_excursions(
-            m["fact_deliveries_clean"], m["fact_order_lines_clean"], m["products"]),
-        "freight_cost_proxy_by_warehouse": metrics.freight_proxy_by_warehouse(
-            m["fact_deliveries_clean"], m["fact_order_lines_clean"]),
-        "returns_by_category": metrics.returns_by_category(m["fact_returns_clean"], m["products"]),
-    })
+    # The metric views read the marts; their plans are analysed in parallel.
+    views = {
+        "fill_rate_by_outlet": lambda: metrics.fill_rate_by_outlet(
+            mart("fact_order_lines_clean"), mart("fact_orders_clean"), mart("dim_outlets")),
+        "otif_by_region": lambda: metrics.otif_by_region(
+            mart("fact_deliveries_clean"), mart("fact_orders_clean"), mart("dim_outlets"), mart("regions")),
+        "route_lateness": lambda: metrics.route_lateness(mart("fact_deliveries_clean")),
+        "cold_chain_excursions": lambda: metrics.cold_chain_excursions(
+            mart("fact_deliveries_clean"), mart("fact_order_lines_clean"), mart("products")),
+        "freight_cost_proxy_by_warehouse": lambda: metrics.freight_proxy_by_warehouse(
+            mart("fact_deliveries_clean"), mart("fact_order_lines_clean")),
+        "returns_by_category": lambda: metrics.returns_by_category(mart("fact_returns_clean"), mart("products")),
+    }
+
+    def publish(name: str) -> None:
+        register_views({name: views[name]()})
+
+    with ThreadPoolExecutor(max_workers=len(views)) as pool:
+        for future in [pool.submit(publish, name) for name in views]:
+            future.result()
     return counts
 
 
