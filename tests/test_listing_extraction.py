@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from supplymart.operators import listings as listing_ops
 from supplymart.sources import site_pages
 from supplymart.sources.tables import read_table
-from tests import html_reference as ref
+from tests import dom_reader as ref
 from tests.conftest import DATA_ROOT
 
 
