@@ -22,17 +22,20 @@ def crawlable_pages(pages: DataFrame) -> DataFrame:
 
     A page qualifies when it was fetched successfully, belongs to a city, has
     no query string, is allowed by the robots rules, and is either a first
-    listing page or one of the page URLs listed from a first page.
+    listing page or one of the page URLs listed from a first page. The choice
+    is made on page metadata only; the pages themselves (with their HTML) are
+    picked by id at the end, so no HTML travels through the shuffles.
     """
-    ok = pages.filter((F.col("http_status") == 200) & F.col("city").isNotNull()
-                      & ~F.col("url").contains("?"))
-    allowed = site_pages.filter_allowed_urls(pages)
+    meta = pages.select("page_id", "url", "city", "fetched_at", "http_status")
+    ok = meta.filter((F.col("http_status") == 200) & F.col("city").isNotNull() & ~F.col("url").contains("?"))
+    allowed = (site_pages.url_allowed(ok.select("url").distinct(), site_pages.robots_rules(pages))
+               .filter(F.col("allowed")).select("url"))
     listed = site_pages.expand_page_urls(pages).select("url").distinct().withColumn("_listed", F.lit(True))
     chosen = (ok.join(allowed, "url", "left_semi")
               .join(listed, "url", "left")
               .filter(F.col("url").endswith("index.html") | F.col("_listed").isNotNull())
               .drop("_listed"))
-    return site_pages.latest_per_url(chosen)
+    return pages.join(site_pages.latest_per_url(chosen).select("page_id"), "page_id", "left_semi")
 
 
 def competitor_listings(pages: DataFrame, keep_card: bool = False) -> DataFrame:
