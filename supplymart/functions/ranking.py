@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplymart.functions.lineage import checkpoint_sorted
+
 
 def top_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` (which must end in a unique key), ranked 1..n."""
@@ -23,17 +25,12 @@ def top_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") ->
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..N in ``order`` (which must end in a unique key)."""
-    spark = df.sparkSession
     # Materialise the sorted rows once so that partition ids and in-partition
     # positions are computed a single time; the checkpoint goes to the shared
-    # checkpoint folder and cuts the lineage.
-    from supplymart.session import checkpoint_root
-
-    checkpoint_root(spark)
-    ordered = (df.orderBy(*order)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_row", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    # checkpoint folder, keeps the partitions in sort order and cuts the lineage.
+    ordered = checkpoint_sorted(df.orderBy(*order)
+                                .withColumn("_part", F.spark_partition_id())
+                                .withColumn("_row", F.monotonically_increasing_id()))
     # monotonically_increasing_id keeps the partition id in the upper 31 bits
     # and the position inside the partition in the lower 33.
     position = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))

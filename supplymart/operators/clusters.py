@@ -6,9 +6,9 @@ each identifier takes the smallest label among its outlets, then each outlet
 takes the smallest label among its identifiers, until no label changes. Every
 step is a grouped minimum (combined map-side, so an identifier shared by a
 third of all outlets is never gathered in one task) and an equi-join on the
-identifier. The labels are checkpointed each round to the shared checkpoint
-folder, which keeps the plan short and lets a lost executor recompute only the
-current round.
+identifier. The labels are written each round as a table in the shared
+checkpoint folder, which keeps the plan short and lets a lost executor
+recompute only the current round.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.session import checkpoint_root
+from supplymart.functions.lineage import materialize
 
 # Safety stop for label propagation; the job fails loudly rather than return
 # unfinished components.
@@ -34,11 +34,9 @@ def identifier_links(active: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node of the (node, key) links with the smallest node id of its component."""
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    links = links.checkpoint(eager=True)
-    labels = links.select("outlet_id").distinct().withColumn("label", F.col("outlet_id"))
-    labels = labels.checkpoint(eager=True)
+    links = materialize(links, "cluster_links")
+    labels = materialize(links.select("outlet_id").distinct().withColumn("label", F.col("outlet_id")),
+                         "cluster_labels")
     for _ in range(max_rounds):
         key_label = (links.join(labels, "outlet_id")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
@@ -46,8 +44,8 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                     .groupBy("outlet_id").agg(F.min("key_label").alias("proposed")))
         updated = (labels.join(proposed, "outlet_id", "left")
                    .select("outlet_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
+                           (F.col("proposed") < F.col("label")).alias("_changed")))
+        updated = materialize(updated, "cluster_labels")
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -91,12 +91,26 @@ def return_sign_profile(returns: DataFrame) -> DataFrame:
         ratio(F.col("negative_rows"), F.col("rows")).alias("negative_share"))
 
 
+# Strings longer than this are counted by their SHA-256 digest, so long texts
+# (page HTML, API bodies) are never shuffled whole for a distinct count.
+DIGEST_ABOVE = 64
+
+
+def _distinct_key(df: DataFrame, col: str):
+    c = F.col(f"`{col}`")
+    if dict(df.dtypes)[col] != "string":
+        return c
+    # Tagged, so a short raw value can never equal the digest of a long one.
+    return F.when(F.length(c) > DIGEST_ABOVE, F.concat(F.lit("h:"), F.sha2(c, 256))) \
+        .otherwise(F.concat(F.lit("r:"), c))
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Row, null and distinct counts for every column of one table, one aggregation pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, col in enumerate(df.columns):
         aggs.append(F.count(F.col(f"`{col}`")).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(f"`{col}`")).alias(f"_d{i}"))
+        aggs.append(F.count_distinct(_distinct_key(df, col)).alias(f"_d{i}"))
     wide = df.agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(col).alias("column_name"), F.col(f"_nn{i}").alias("_nn"),

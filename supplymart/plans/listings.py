@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplymart.functions.checks import check_row, union_checks
+from supplymart.functions.lineage import materialize
 from supplymart.functions.ranking import top_n
 from supplymart.operators import listings as listing_ops
 from supplymart.operators import matching, pricing
-from supplymart.session import checkpoint_root
 from supplymart.sources import site_pages
 from supplymart.sources.tables import Tables
 
@@ -93,14 +93,13 @@ def sample_failing_cards(listings_with_cards: DataFrame, n: int = 5) -> DataFram
 
 
 def materialized_listings(tables: Tables) -> DataFrame:
-    """The competitor listings, computed once and checkpointed.
+    """The competitor listings, computed once into the shared checkpoint folder.
 
     Matching reads the listings several times (brand tagging, blocking, the
-    join back); the reliable checkpoint in the shared checkpoint folder keeps
-    the crawl and extraction from running again for each read.
+    join back); reading them back from a written table keeps the crawl and
+    extraction from running again for each read.
     """
-    checkpoint_root(tables.spark)
-    return competitor_listings(tables.site_pages).checkpoint(eager=True)
+    return materialize(competitor_listings(tables.site_pages), "competitor_listings")
 
 
 class PriceGapRun:

@@ -127,3 +127,20 @@ def test_global_rank_equals_row_number(spark):
     ranked = {r.k: r.rank for r in global_rank(df, [F.col("v").asc(), F.col("k").asc()]).collect()}
     expected = {r.k: r.rn for r in df.select("k", F.row_number().over(Window.orderBy("v", "k")).alias("rn")).collect()}
     assert ranked == expected
+
+
+def test_profile_tables_against_pandas(spark):
+    import pandas as pd
+
+    from supplymart.plans.analysis import profile_tables
+
+    base = os.path.join(DATA_ROOT, "odd")
+    got = {(r.table_name, r.column_name): r for r in profile_tables(spark, base).collect()}
+    for table in ("outlets", "site_pages", "api_pages", "order_lines"):
+        frame = pd.read_parquet(os.path.join(base, f"{table}.parquet"))
+        for col in frame.columns:
+            r = got[(table, col)]
+            values = frame[col]
+            assert r.row_count == len(frame)
+            assert r.null_count == int(values.isna().sum())
+            assert r.distinct_count == values.dropna().nunique()
