@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,15 +105,14 @@ class PriceGapRun:
     """The matching pipeline of one source folder, computed once and reused.
 
     Matches feed the price gaps, the lowest prices, the price position and the
-    checks; they are persisted (memory, spilling to disk) so the scoring UDF
-    runs once per run. A lost executor only recomputes its partitions.
+    checks; they are written once to the shared checkpoint folder, so the
+    scoring UDF runs once per run and no executor memory stays pinned.
     """
 
     def __init__(self, tables: Tables, city: str = pricing.PRICE_CITY, n: int = pricing.TOP_SKUS):
         self.tables = tables
         self.listings = materialized_listings(tables)
-        self.matches = (matching.match_listings(self.listings, tables.products)
-                        .persist(StorageLevel.MEMORY_AND_DISK))
+        self.matches = materialize(matching.match_listings(self.listings, tables.products), "matches")
         self.gaps = pricing.price_gap(self.matches, tables.products)
         self.lowest = pricing.lowest_observed_price(self.gaps, city)
         self.top = pricing.top_skus_by_value(tables.order_lines, n)
