@@ -216,3 +216,51 @@ def check_match_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def sample_failing_card_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first few raw cards whose listing has no price."""
     return sample_failing_cards(competitor_listings(Tables(spark, base_dir).site_pages, keep_card=True), n)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the page list, which has an exact answer.
+
+EXPAND_PAGE_URLS_SQL = r"""
+WITH first AS (
+  SELECT * FROM site_pages
+  WHERE http_status = 200 AND city IS NOT NULL AND url LIKE '%/index.html' AND url NOT LIKE '%?%'
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1),
+counted AS (
+  SELECT city, url AS first_url,
+         coalesce(TRY_CAST(regexp_extract(html, '(?i)page\s+(\d+)\s+of\s+(\d+)', 2) AS INTEGER), 1) AS n
+  FROM first)
+SELECT city, first_url, CAST(p AS INTEGER) AS page,
+       CASE WHEN p = 1 THEN first_url
+            ELSE regexp_replace(first_url, 'index\.html$', '') || 'index_p' || CAST(p AS VARCHAR) || '.html'
+       END AS url
+FROM (SELECT city, first_url, unnest(generate_series(1, greatest(n, 1))) AS p FROM counted)
+"""
+
+FILTER_ALLOWED_URLS_SQL = r"""
+WITH robots AS (
+  SELECT * FROM site_pages WHERE url = '/robots.txt' AND http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1),
+arr AS (SELECT regexp_split_to_array(html, '\r?\n|\r') AS a FROM robots),
+raw AS (SELECT i AS line_no, trim(regexp_replace(a[i], '#.*$', '')) AS line FROM arr, range(1, len(a) + 1) t(i)),
+lines AS (
+  SELECT line_no, lower(trim(regexp_extract(line, '^([^:]*):', 1))) AS field,
+         trim(regexp_extract(line, '^[^:]*:(.*)$', 1)) AS value
+  FROM raw WHERE line <> ''),
+marked AS (
+  SELECT *, field = 'user-agent' AS is_agent,
+         CASE WHEN field = 'user-agent'
+                   AND NOT coalesce(lag(field = 'user-agent') OVER (ORDER BY line_no), false)
+              THEN 1 ELSE 0 END AS starts
+  FROM lines),
+grouped AS (SELECT *, SUM(starts) OVER (ORDER BY line_no) AS group_no FROM marked),
+star AS (SELECT DISTINCT group_no FROM grouped WHERE is_agent AND value = '*'),
+rules AS (
+  SELECT g.line_no, g.field = 'allow' AS allow, g.value FROM grouped g JOIN star USING (group_no)
+  WHERE g.field IN ('allow', 'disallow') AND NOT (g.field = 'disallow' AND g.value = '')),
+urls AS (SELECT DISTINCT url FROM site_pages WHERE url <> '/robots.txt'),
+first_rule AS (
+  SELECT u.url, r.allow FROM urls u JOIN rules r ON starts_with(u.url, r.value)
+  QUALIFY row_number() OVER (PARTITION BY u.url ORDER BY r.line_no) = 1)
+SELECT u.url FROM urls u LEFT JOIN first_rule f ON f.url = u.url WHERE coalesce(f.allow, true)
+"""
