@@ -6,7 +6,6 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from supplymart.functions.timeparse import parse_ymd_hms
