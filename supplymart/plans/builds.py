@@ -83,18 +83,20 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
         counts = [(name, writes[name].result()) for name in marts]
         for r in reports:
             r.result()
-    # The metric views read the marts; their plans are analysed in parallel.
+    # The metric views read the marts (each read once); their plans are analysed in parallel.
+    with ThreadPoolExecutor(max_workers=len(CORE_MARTS)) as pool:
+        m = dict(zip(CORE_MARTS, pool.map(mart, CORE_MARTS)))
     views = {
         "fill_rate_by_outlet": lambda: metrics.fill_rate_by_outlet(
-            mart("fact_order_lines_clean"), mart("fact_orders_clean"), mart("dim_outlets")),
+            m["fact_order_lines_clean"], m["fact_orders_clean"], m["dim_outlets"]),
         "otif_by_region": lambda: metrics.otif_by_region(
-            mart("fact_deliveries_clean"), mart("fact_orders_clean"), mart("dim_outlets"), mart("regions")),
-        "route_lateness": lambda: metrics.route_lateness(mart("fact_deliveries_clean")),
+            m["fact_deliveries_clean"], m["fact_orders_clean"], m["dim_outlets"], m["regions"]),
+        "route_lateness": lambda: metrics.route_lateness(m["fact_deliveries_clean"]),
         "cold_chain_excursions": lambda: metrics.cold_chain_excursions(
-            mart("fact_deliveries_clean"), mart("fact_order_lines_clean"), mart("products")),
+            m["fact_deliveries_clean"], m["fact_order_lines_clean"], m["products"]),
         "freight_cost_proxy_by_warehouse": lambda: metrics.freight_proxy_by_warehouse(
-            mart("fact_deliveries_clean"), mart("fact_order_lines_clean")),
-        "returns_by_category": lambda: metrics.returns_by_category(mart("fact_returns_clean"), mart("products")),
+            m["fact_deliveries_clean"], m["fact_order_lines_clean"]),
+        "returns_by_category": lambda: metrics.returns_by_category(m["fact_returns_clean"], m["products"]),
     }
 
     def publish(name: str) -> None:
