@@ -37,7 +37,13 @@ def table_files_glob(name: str) -> str:
     return f"{name}{{.parquet,-*.parquet}}"
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+# Files per micro-batch: a backfill over a large landing folder proceeds in
+# bounded batches (availableNow honours the limit) instead of one huge batch.
+MAX_FILES_PER_BATCH = 500
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """A raw table read as a stream of the Parquet files that land in its folder.
 
     Each new file of the table (``<name>.parquet`` or ``<name>-<part>.parquet``)
