@@ -32,32 +32,44 @@ def latest_per_url(pages: DataFrame) -> DataFrame:
         .drop("_fetch_rank")
 
 
+RULE_TYPE = "array<struct<rule_order:int,allow:boolean,value:string>>"
+
+
 def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
     """Allow and Disallow rules of the group for ``agent`` in the latest robots page.
 
     One row per rule: ``rule_order`` (file order), ``allow`` and ``value``.
-    An empty Disallow value is dropped.
+    An empty Disallow value is dropped. A group starts at a User-agent line
+    that does not follow another User-agent line; blank and comment-only lines
+    are ignored. The robots file is one row, so its lines are folded with one
+    ``aggregate`` over the line array instead of windows and joins.
     """
     robots = latest_per_url(pages.filter((F.col("url") == ROBOTS_URL) & (F.col("http_status") == 200)))
-    lines = (robots.select("page_id", F.posexplode(F.split("html", r"\r?\n|\r")).alias("line_no", "raw"))
-             .withColumn("line", unicode_trim(F.regexp_replace("raw", r"#.*$", "")))
-             .filter(F.col("line") != "")
-             .withColumn("field", F.lower(unicode_trim(F.regexp_extract("line", r"^([^:]*):", 1))))
-             .withColumn("value", unicode_trim(F.regexp_extract("line", r"^[^:]*:(.*)$", 1))))
-    # A group starts at a User-agent line that does not follow another one.
-    # The window runs over the lines of the single robots page.
-    w = Window.partitionBy("page_id").orderBy("line_no")
-    is_agent = F.col("field") == "user-agent"
-    lines = (lines.withColumn("_prev_agent", F.coalesce(F.lag(is_agent).over(w), F.lit(False)))
-             .withColumn("_starts", (is_agent & ~F.col("_prev_agent")).cast("int"))
-             .withColumn("group_no", F.sum("_starts").over(w)))
-    groups = (lines.filter(is_agent & (F.col("value") == agent))
-              .select("page_id", "group_no").distinct())
-    rules = (lines.join(groups, ["page_id", "group_no"])
-             .filter(F.col("field").isin("allow", "disallow"))
-             .filter(~((F.col("field") == "disallow") & (F.col("value") == ""))))
-    return rules.select(F.col("line_no").alias("rule_order"),
-                        (F.col("field") == "allow").alias("allow"), "value")
+
+    def parse(line, i):
+        text = unicode_trim(F.regexp_replace(line, r"#.*$", ""))
+        return F.struct((i + 1).cast("int").alias("line_no"),
+                        F.lower(unicode_trim(F.regexp_extract(text, r"^([^:]*):", 1))).alias("field"),
+                        unicode_trim(F.regexp_extract(text, r"^[^:]*:(.*)$", 1)).alias("value"),
+                        (text != "").alias("used"))
+
+    def step(acc, x):
+        is_agent = x["field"] == "user-agent"
+        starts_or_joins = F.when(acc["in_agents"], acc["star"] | (x["value"] == agent)).otherwise(x["value"] == agent)
+        star = F.when(x["used"] & is_agent, starts_or_joins).otherwise(acc["star"])
+        keep = (x["used"] & x["field"].isin("allow", "disallow") & acc["star"]
+                & ~((x["field"] == "disallow") & (x["value"] == "")))
+        rule = F.struct(x["line_no"].alias("rule_order"), (x["field"] == "allow").alias("allow"),
+                        x["value"].alias("value"))
+        return F.struct(F.when(x["used"], is_agent).otherwise(acc["in_agents"]).alias("in_agents"),
+                        star.alias("star"),
+                        F.when(keep, F.array_append(acc["rules"], rule)).otherwise(acc["rules"]).alias("rules"))
+
+    start = F.struct(F.lit(False).alias("in_agents"), F.lit(False).alias("star"),
+                     F.array().cast(RULE_TYPE).alias("rules"))
+    lines = F.transform(F.split("html", r"\r?\n|\r"), parse)
+    return (robots.select(F.explode(F.aggregate(lines, start, step)["rules"]).alias("r"))
+            .select("r.rule_order", "r.allow", "r.value"))
 
 
 def url_allowed(urls: DataFrame, rules: DataFrame) -> DataFrame:
