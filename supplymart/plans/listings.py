@@ -27,7 +27,7 @@ def crawlable_pages(pages: DataFrame) -> DataFrame:
     """
     meta = pages.select("page_id", "url", "city", "fetched_at", "http_status")
     ok = meta.filter((F.col("http_status") == 200) & F.col("city").isNotNull() & ~F.col("url").contains("?"))
-    allowed = (site_pages.url_allowed(ok.select("url").distinct(), site_pages.robots_rules(pages))
+    allowed = (site_pages.url_allowed(ok.select("url"), site_pages.robots_rules(pages))
                .filter(F.col("allowed")).select("url"))
     listed = site_pages.expand_page_urls(pages).select("url").distinct().withColumn("_listed", F.lit(True))
     chosen = (ok.join(allowed, "url", "left_semi")

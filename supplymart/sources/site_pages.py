@@ -73,23 +73,24 @@ def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
 
 
 def url_allowed(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Mark each URL ``allowed`` by the first rule (in file order) that prefixes it.
+    """One row per distinct URL, ``allowed`` by the first rule (in file order) that prefixes it.
 
     Rule matching is an equi-join: the URL's prefixes at each distinct rule
     length are looked up among the rule values, so the cost grows with URLs ×
-    distinct rule lengths, not with URLs × rules.
+    distinct rule lengths, not with URLs × rules. A bare row per URL keeps URLs
+    that no rule can prefix, and one aggregation per URL both deduplicates and
+    picks the first matching rule (no match means allowed).
     """
     prefixes = explode_prefixes(urls.select("url"), "url", prefix_lengths(rules, "value"), "value")
-    first = (prefixes.join(rules, "value")
-             .groupBy("url").agg(F.min_by("allow", "rule_order").alias("_first_allow")))
-    return (urls.join(first, "url", "left")
-            .withColumn("allowed", F.coalesce(F.col("_first_allow"), F.lit(True)))
-            .drop("_first_allow"))
+    rows = prefixes.unionByName(urls.select("url", F.lit(None).cast("string").alias("value")))
+    return (rows.join(rules, "value", "left")
+            .groupBy("url")
+            .agg(F.coalesce(F.min_by("allow", "rule_order"), F.lit(True)).alias("allowed")))
 
 
 def filter_allowed_urls(pages: DataFrame) -> DataFrame:
     """Distinct stored URLs (other than the robots page) that the rules allow."""
-    urls = pages.filter(F.col("url") != ROBOTS_URL).select("url").distinct()
+    urls = pages.filter(F.col("url") != ROBOTS_URL).select("url")
     return url_allowed(urls, robots_rules(pages)).filter(F.col("allowed")).select("url")
 
 

@@ -194,7 +194,7 @@ def _listing_batch(source_dir: str, sink: str):
         rules = site_pages.robots_rules(pages)
         fresh = batch.filter((F.col("http_status") == 200) & F.col("city").isNotNull()
                              & ~F.col("url").contains("?"))
-        allowed = site_pages.url_allowed(fresh.select("url").distinct(), rules).filter("allowed")
+        allowed = site_pages.url_allowed(fresh.select("url"), rules).filter("allowed")
         fresh = fresh.join(allowed.select("url"), "url", "left_semi")
         manifest = fresh.select(
             "url", "page_id", "fetched_at",
