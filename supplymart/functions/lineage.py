@@ -13,17 +13,47 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.session import checkpoint_root
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, of whatever kind the checkpoint folder is."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+class Scratch:
+    """Intermediate tables of one job, each in a new folder under the checkpoint folder.
+
+    ``release`` deletes a table that no later step reads. Tables that are never
+    released go when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, {}
+
+    def write(self, df: DataFrame, label: str = "scratch") -> DataFrame:
+        path = f"{checkpoint_root(self._spark)}/supplymart-tables/{label}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        target, files = _hadoop_path(self._spark, path)
+        files.deleteOnExit(target)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[id(table)] = (table, path)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            _, path = self._paths.pop(id(table))
+            target, files = _hadoop_path(self._spark, path)
+            files.delete(target, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared checkpoint folder and read it back."""
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/supplymart-tables/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return Scratch(df.sparkSession).write(df, label)
 
 
 def checkpoint_sorted(df: DataFrame) -> DataFrame:

@@ -1,27 +1,11 @@
-"""Likely duplicate customers: connected components of outlets sharing identifiers.
-
-Outlets and identifier values (tax numbers and phones) form a bipartite graph.
-Components are found by iterative minimum-label propagation over DataFrames:
-each identifier takes the smallest label among its outlets, then each outlet
-takes the smallest label among its identifiers, until no label changes. Every
-step is a grouped minimum (combined map-side, so an identifier shared by a
-third of all outlets is never gathered in one task) and an equi-join on the
-identifier. The labels are written each round as a table in the shared
-checkpoint folder, which keeps the plan short and lets a lost executor
-recompute only the current round.
-"""
+"""Likely duplicate customers: connected components of outlets sharing identifiers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.lineage import materialize
-
-# Safety stop for label propagation; the job fails loudly rather than return
-# unfinished components.
-MAX_ROUNDS = 200
-
+from supplymart.functions.components import connected_components
 
 def identifier_links(active: DataFrame) -> DataFrame:
     """(outlet_id, key) for every non-null tax number and phone of an active outlet."""
@@ -32,30 +16,17 @@ def identifier_links(active: DataFrame) -> DataFrame:
     return gst.unionByName(phone).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node of the (node, key) links with the smallest node id of its component."""
-    links = materialize(links, "cluster_links")
-    labels = materialize(links.select("outlet_id").distinct().withColumn("label", F.col("outlet_id")),
-                         "cluster_labels")
-    for _ in range(max_rounds):
-        key_label = (links.join(labels, "outlet_id")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        proposed = (links.join(key_label, "key")
-                    .groupBy("outlet_id").agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "outlet_id", "left")
-                   .select("outlet_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed")))
-        updated = materialize(updated, "cluster_labels")
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
-
-
 def outlet_duplicate_clusters(active: DataFrame) -> DataFrame:
-    """Outlets in clusters of two or more linked by a shared tax number or phone."""
-    labels = connected_components(identifier_links(active))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes.filter(F.col("cluster_size") >= 2), "label")
-            .select("outlet_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    """Outlets in clusters of two or more linked by a shared tax number or phone.
+
+    Each identifier links its outlets to the smallest of them, so an identifier
+    shared by many outlets adds one link per outlet.
+    """
+    links = identifier_links(active)
+    first = links.groupBy("key").agg(F.min("outlet_id").alias("first"))
+    labels = connected_components(links.join(first, "key").select("outlet_id", "first"))
+    # The smallest outlet of a cluster has no label of its own.
+    members = labels.toDF("outlet_id", "cluster_id")
+    members = members.unionByName(members.select(F.col("cluster_id").alias("outlet_id"), "cluster_id").distinct())
+    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(sizes, "cluster_id").select("outlet_id", "cluster_id", "cluster_size")

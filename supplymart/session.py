@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +73,22 @@ def source_tag(path: str) -> str:
     never mixes with another's."""
     norm = os.path.normpath(path)
     return os.path.basename(norm).replace(".", "_") + "-" + hashlib.sha1(norm.encode()).hexdigest()[:10]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's source to the session's Python workers, once per application.
+
+    Workers need it to run the package's Python functions; a cluster that has it
+    installed, or got it with ``--py-files``, loses nothing.
+    """
+    context = spark.sparkContext
+    if hasattr(context, "_supplymart_source"):
+        return
+    package = pathlib.Path(__file__).parent
+    # Spark fetches the archive whenever an executor joins, so it stays until this process ends.
+    context._supplymart_source = tempfile.TemporaryDirectory(prefix="supplymart-source-")
+    archive = os.path.join(context._supplymart_source.name, f"supplymart-{context.applicationId}.zip")
+    with zipfile.ZipFile(archive, "w") as file:
+        for source in sorted(package.rglob("*.py")):
+            file.write(source, source.relative_to(package.parent))
+    context.addPyFile(archive)
