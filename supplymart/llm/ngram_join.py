@@ -181,6 +181,43 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def key_families(keyed: DataFrame) -> DataFrame:
+    """(``id``, ``family``): components of ids that share a ``key``. Ids that share none are left out."""
+    # The smallest id of a key stands for it, so a key adds one edge per id.
+    edges = keyed.withColumn("first", F.min("id").over(Window.partitionBy("key"))).filter("id <> first")
+    families = connected_components(edges.select("id", "first").distinct()).toDF("id", "family")
+    return families.unionByName(families.select(F.col("family").alias("id"), "family").distinct())
+
+
+def search_families(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join the components inside each family.
+
+    ``members`` has ``id``, ``family`` and ``n``, the id's number of shingles;
+    ``texts`` has ``id`` and ``text``.
+    """
+
+    def search(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_pylist()
+        links = linked_sets(shingle_sets(table["text"].combine_chunks(), size), percent)
+        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
+                         "b": pa.array([ids[j] for _, j in links], pa.int64())})
+
+    sizes = members.groupBy("family").agg(F.sum("n").alias("shingles"), F.count("*").alias("sets")).filter("sets > 1")
+    total = sizes.agg(F.sum("shingles")).first()[0] or 0
+    parts = F.ceil(F.col("shingles") / TASK_SHINGLES).cast("int")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
+        F.col("family").alias("bin"), F.least(part, p).alias("low"), F.greatest(part, p).alias("high")))
+    shared = F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(max(1, total // TASK_SHINGLES))).alias("bin"),
+                              F.lit(-1).alias("low"), F.lit(-1).alias("high")))
+    dealt = (members.join(sizes.withColumn("parts", parts), "family")
+             .select("id", F.inline(F.when(F.col("parts") > 1, pairs).otherwise(shared)))
+             .filter("low < high or low = -1"))
+    # Families grow with the corpus, so they are never broadcast to its texts.
+    return (dealt.hint("merge").join(texts, "id").groupBy("bin", "low", "high", "id", "text").agg(F.lit(1))
+            .groupBy("bin", "low", "high").applyInArrow(search, "a long, b long"))
+
+
 def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
@@ -209,22 +246,13 @@ def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: s
             flat = np.concatenate(found) if found else np.empty(0, np.int64)
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))
 
-    def search(table: pa.Table) -> pa.Table:
-        sets = shingle_sets(table["text"].combine_chunks(), size)
-        ids = table["id"].to_pylist()
-        links = linked_sets(sets, percent)
-        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
-                         "b": pa.array([ids[j] for _, j in links], pa.int64())})
-
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     measured = scratch.write(texts.select("id", measure("text").alias("m")).select("id", "m.*"), "shingle-sets")
 
     keyed = texts.filter("id is not null").select("id", F.explode(keys("text")).alias("key"))
     # The smallest id of a key stands for it, so a key adds one edge per document.
-    edges = keyed.withColumn("first", F.min("id").over(Window.partitionBy("key"))).filter("id <> first")
-    families = connected_components(edges.select("id", "first").distinct()).toDF("id", "family")
-    families = families.unionByName(families.select(F.col("family").alias("id"), "family").distinct())
+    families = key_families(keyed)
 
     # Equal sets link without a search; the smallest id of each stands for all.
     members = measured.filter("n > 0").join(families, "id")
@@ -232,21 +260,7 @@ def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: s
     copies = (members.join(equal.withColumnRenamed("id", "first"), ["family", "digest", "n"])
               .select(F.col("id").alias("a"), F.col("first").alias("b")))
 
-    sizes = equal.groupBy("family").agg(F.sum("n").alias("shingles"), F.count("*").alias("sets")).filter("sets > 1")
-    total = sizes.agg(F.sum("shingles")).first()[0] or 0
-    tasks = max(1, total // TASK_SHINGLES)
-    parts = F.ceil(F.col("shingles") / TASK_SHINGLES).cast("int")
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
-        F.col("family").alias("bin"), F.least(part, p).alias("low"), F.greatest(part, p).alias("high")))
-    alone = F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(tasks)).alias("bin"),
-                             F.lit(-1).alias("low"), F.lit(-1).alias("high")))
-    dealt = (equal.join(sizes.withColumn("parts", parts), "family")
-             .select("id", F.inline(F.when(F.col("parts") > 1, others).otherwise(alone)))
-             .filter("low < high or low = -1"))
-    found = (dealt.join(texts, "id")
-             .groupBy("bin", "low", "high").applyInArrow(search, "a long, b long"))
-
+    found = search_families(equal, texts, size, percent)
     components = connected_components(copies.unionByName(found)).toDF("id", "component")
     return (measured.join(components, "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),

@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supplymart.llm import line_dedup, ngram_join, sampled_pieces, token_counts, toxicity
+from supplymart.llm import (decontamination, html_extract, line_dedup, ngram_join, paragraph_dedup, quality_filter,
+                            sampled_pieces, token_counts, toxicity)
 from supplymart.session import ship_package
 
 
@@ -53,3 +55,28 @@ def sampled_document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = sampled_pieces.encode_documents(docs, model)
     restored = sampled_pieces.decode_pieces(pieces["pieces"], model).eqNullSafe(pieces["text"])
     return pieces.select("doc_id", "n_pieces", "pieces", restored.alias("restored"))
+
+
+def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of every document that an earlier one holds, exactly or nearly."""
+    return paragraph_dedup.repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base rules and n-gram verdict for every document; those labelled good set the target."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    trusted = _table(spark, base_dir, "labels").filter("quality = 1")
+    return quality_filter.judge_quality(docs, quality_filter.ngram_ratios(docs, trusted)).drop("text")
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every stored page."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
+    return html_extract.extract_pages(pages).drop("html")
+
+
+def documents_with_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items that every document holds, and whether there are any."""
+    found = decontamination.leaked_items(_table(spark, base_dir, "documents").select("doc_id", "text"),
+                                         _table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "leaked_items", (F.size("leaked_items") > 0).alias("contaminated"))

@@ -32,7 +32,7 @@ SPACE_MARK = 0x2581
 LITERAL_MARK = 0x110001
 
 # Characters worked on at once; longer texts are worked on alone.
-BATCH_CHARS = 6_000_000
+BATCH_CHARS = 3_000_000
 
 def _uniform(seed: np.ndarray, place: np.ndarray, step: int) -> np.ndarray:
     """Numbers in [0, 1) that depend on nothing but the arguments (SplitMix64)."""
@@ -63,7 +63,7 @@ class PieceSampler:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self._bytes, spelled = [0] * 256, []
-        by_length: dict[int, list] = {}
+        by_length: dict[int, dict] = {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -72,19 +72,22 @@ class PieceSampler:
                 continue
             spelled.append(piece.replace("▁", " ").encode())
             if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or "▁" in piece[1:]):
-                by_length.setdefault(len(piece), []).append((piece, i, -alpha * np.log1p(-model.get_score(i))))
+                # Known at each length: the pieces, and the beginnings of longer ones (-1 until a piece is found).
+                for n in range(1, len(piece)):
+                    known = by_length.setdefault(n, {})
+                    known[piece[:n]] = (*known.get(piece[:n], (-1, 0.0))[:2], True)
+                known = by_length.setdefault(len(piece), {})
+                known[piece] = (i, -alpha * np.log1p(-model.get_score(i)), known.get(piece, (0, 0, False))[2])
         self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self._spelled_size = np.array([len(x) for x in spelled])
         self._spelled_at = np.cumsum(self._spelled_size) - self._spelled_size
         self._unknown_weight = -4 * alpha * np.log1p(model.get_piece_size())
         self._tables = []
-        for length, pieces in sorted(by_length.items()):
-            hashes = table_hashes([p for p, _, _ in pieces], length)
+        for length, known in sorted(by_length.items()):
+            hashes = table_hashes(list(known), length)
             order = np.argsort(hashes)
-            present = np.zeros(1 << 18, dtype=bool)
-            present[hashes >> np.uint64(46)] = True
-            self._tables.append((length, hashes[order], present, np.array([i for _, i, _ in pieces], np.int64)[order],
-                                 np.array([w for _, _, w in pieces])[order]))
+            ids, weights, longer = (np.array(x)[order] for x in zip(*known.values()))
+            self._tables.append((length, hashes[order], ids, weights, longer))
 
     def _lattice(self, words: list[str]) -> _Lattice:
         """The lattices of all words, with the chance of each edge to be the last of a path to its end."""
@@ -92,13 +95,15 @@ class PieceSampler:
         chars, word, lengths, starts = text.chars, text.word, text.lengths, text.starts
         begin, end, piece, weight = [], [], [], []
         single = np.zeros(len(chars), dtype=bool)
-        for length, hashes, present, ids, weights in self._tables:
-            at, found = text.substrings(length)
-            likely = present[found >> np.uint64(46)]
-            at, found = at[likely], found[likely]
+        places = None
+        for length, hashes, ids, weights, longer in self._tables:
+            at, found = text.substrings(length, places)
             slot = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             hit = hashes[slot] == found
             at, slot = at[hit], slot[hit]
+            places = at[longer[slot]]  # only there can a longer piece begin
+            whole = ids[slot] >= 0
+            at, slot = at[whole], slot[whole]
             if length == 1:
                 single[at] = True
             begin.append(at), end.append(at + length), piece.append(ids[slot]), weight.append(weights[slot])
@@ -232,7 +237,11 @@ def decode_pieces(pieces: Column, model_path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sampler = _sampler(model_path, 0.5)
         for pieces in batches:
-            yield sampler.decode(pieces).cast(pa.string())
+            ends = pieces.offsets.to_numpy()[1:]
+            cuts = np.flatnonzero(np.diff(ends // (BATCH_CHARS // 4), prepend=0)).tolist()
+            parts = [sampler.decode(pieces[a:b]).cast(pa.string())
+                     for a, b in zip([0, *cuts], [*cuts, len(pieces)]) if a < b]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(pieces)
 

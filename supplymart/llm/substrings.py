@@ -45,7 +45,8 @@ class WordChars:
         self._sums = np.concatenate([np.zeros(1, np.uint64), sums])
         self._inverse = powers(pow(_BASE, -1, 1 << 64), len(self.chars))
 
-    def substrings(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where substrings of this length begin, and their hashes; none crosses a word's end."""
-        at = np.flatnonzero(self._left >= length)
+    def substrings(self, length: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Where substrings of this length begin (if given, only ``among`` some places),
+        and their hashes; none crosses a word's end."""
+        at = np.flatnonzero(self._left >= length) if among is None else among[self._left[among] >= length]
         return at, (self._sums[at + length] - self._sums[at]) * self._inverse[at]
