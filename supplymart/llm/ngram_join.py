@@ -125,6 +125,15 @@ def family_keys(shingles: np.ndarray, percent: int, starts: list[int]) -> np.nda
     return np.concatenate(keys)
 
 
+def _counted(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values below n, and how often each occurs."""
+    if len(values) < n // 8:  # few enough to sort, which spares a pass over all n
+        return np.unique(values, return_counts=True)
+    counts = np.bincount(values, minlength=n)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
 class _Index:
     """Inverted lists over sets, searched by DivideSkip."""
 
@@ -138,8 +147,8 @@ class _Index:
         self.frequency = np.bincount(self.shingle)
         self.begin = np.cumsum(self.frequency) - self.frequency
 
-    def overlaps(self, i: int, least: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Wanted sets that share at least ``least`` shingles with set i, and how many."""
+    def overlaps(self, i: int, least: int, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sets of other components that share at least ``least`` shingles with set i, and how many."""
         lists = self.shingle[self.bounds[i]:self.bounds[i + 1]]
         lists = lists[self.frequency[lists] > 1]
         if len(lists) < least:
@@ -151,9 +160,9 @@ class _Index:
         # Merge the short lists and count each member's occurrences.
         sizes = self.frequency[short]
         offset = np.repeat(self.begin[short] - (np.cumsum(sizes) - sizes), sizes)
-        counts = np.bincount(self.owners[offset + np.arange(len(offset))], minlength=len(self.sizes))
-        found = np.flatnonzero((counts >= least - n_long) & wanted)
-        counts = counts[found]
+        found, counts = _counted(self.owners[offset + np.arange(len(offset))], len(self.sizes))
+        likely = (counts >= least - n_long) & (component[found] != component[i])
+        found, counts = found[likely], counts[likely]
         # Look the candidates up in the long lists by binary search.
         if len(found) and n_long:
             sought = long[:, None] * len(self.sizes) + found
@@ -168,16 +177,19 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     if len(sets) < 2:
         return []
     index, component, links = _Index(sets), np.arange(len(sets)), []
+    members = {i: [i] for i in range(len(sets))}
     for i, n in enumerate(index.sizes.tolist()):
         if not n:
             continue
         least = -(-percent * n // 100)
-        found, shared = index.overlaps(i, least, component != component[i])
+        found, shared = index.overlaps(i, least, component)
         union = n + index.sizes[found] - shared
         for j in found[100 * shared >= percent * union].tolist():
             if component[i] != component[j]:
                 links.append((i, j))
-                component[component == component[j]] = component[i]
+                large, small = sorted((component[i], component[j]), key=lambda c: -len(members[c]))
+                component[members[small]] = large
+                members[large] += members.pop(small)
     return links
 
 
