@@ -262,7 +262,8 @@ def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: s
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     measured = scratch.write(texts.select("id", measure("text").alias("m")).select("id", "m.*"), "shingle-sets")
 
-    keyed = texts.filter("id is not null").select("id", F.explode(keys("text")).alias("key"))
+    keyed = texts.filter("id is not null").select("id", F.explode_outer(keys("text")).alias("key"))
+    keyed = keyed.filter("key is not null")
     # The smallest id of a key stands for it, so a key adds one edge per document.
     families = key_families(keyed)
 

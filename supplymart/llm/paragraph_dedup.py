@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,22 +72,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     empty texts hold no passages. Rows with a null id are left out; texts of
     rows that share an id count one after the other. Other columns are left out.
     """
-    places = "array<struct<start:int,end:int,paragraph:long,text:string>>"
-
-    @F.arrow_udf(places)
+    @F.arrow_udf("array<struct<start:int,end:int,paragraph:long,text:string>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from pandas.util import hash_array
-
         for texts in batches:
-            rows = []
+            counts, starts, ends, said = [0], [], [], []
             for t in texts.to_pylist():
-                spans = paragraphs(t) if t else []
-                said = np.array([" ".join(t[a:b].split()) for a, b in spans], dtype=object)
-                ids = hash_array(said, categorize=False).view(np.int64).tolist() if spans else []
-                rows.append([{"start": a, "end": b, "paragraph": p, "text": s}
-                             for (a, b), p, s in zip(spans, ids, said)])
-            yield pa.array(rows, pa.list_(pa.struct(
-                [("start", pa.int32()), ("end", pa.int32()), ("paragraph", pa.int64()), ("text", pa.string())])))
+                for a, b in paragraphs(t) if t else ():
+                    starts.append(a), ends.append(b), said.append(t[a:b])
+                counts.append(len(starts))
+            ids = hash_array(np.array(said, dtype=object), categorize=False) if said else np.empty(0, np.uint64)
+            yield pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(ids.view(np.int64)),
+                 pa.array(said, pa.string())], ["start", "end", "paragraph", "text"]))
 
     @F.arrow_udf("array<long>")
     def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -96,13 +93,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     scratch = Scratch(docs.sparkSession)
     whole = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).filter("doc is not null")
-    placed = (whole.withColumn("places", cut("text"))
-              .select("doc", F.explode_outer("places").alias("p")).filter("p is not null"))
-    texts = placed.select(F.col("p.paragraph").alias("id"), "p.text")
-    first = F.struct("doc", "start", "end")
-    spots = scratch.write(placed.select("doc", "p.start", "p.end", "p.paragraph"), "paragraphs")
+    # The outer form keeps the optimizer from running the function once more in a filter.
+    placed = scratch.write(whole.select("doc", F.explode_outer(cut("text")).alias("p")).filter("p is not null")
+                           .select("doc", "p.*"), "paragraphs")
+    texts = placed.select(F.col("paragraph").alias("id"), "text")
+    spots, first = placed.select("doc", "start", "end", "paragraph"), F.struct("doc", "start", "end")
 
-    keyed = texts.withColumn("keys", bands("text")).select("id", F.posexplode("keys").alias("band", "key"))
+    keyed = texts.select("id", F.posexplode_outer(bands("text")).alias("band", "key"))
     members = key_families(keyed.select("id", F.xxhash64("band", "key").alias("key"))).withColumn("n", F.lit(2 * MIN_WORDS))
     links = connected_components(search_families(members, texts, SHINGLE, PERCENT)).toDF("paragraph", "cluster")
     links = scratch.write(links, "passage-clusters")

@@ -32,7 +32,7 @@ SPACE_MARK = 0x2581
 LITERAL_MARK = 0x110001
 
 # Characters worked on at once; longer texts are worked on alone.
-BATCH_CHARS = 3_000_000
+BATCH_CHARS = 1_000_000
 
 def _uniform(seed: np.ndarray, place: np.ndarray, step: int) -> np.ndarray:
     """Numbers in [0, 1) that depend on nothing but the arguments (SplitMix64)."""

@@ -30,7 +30,7 @@ HIDDEN = 8
 NGRAMS = range(3, 9)
 TABLE_BITS = 19
 WINDOWS_AT_ONCE = 4096
-BATCH_BYTES = 6_000_000
+BATCH_BYTES = 3_000_000
 FOLDS = 4
 # Texts that must share a feature before its leaning outweighs chance.
 SMOOTHING = 3.0
