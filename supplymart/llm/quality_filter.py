@@ -91,15 +91,15 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000)
     # The outer form keeps the optimizer from copying the arrays into a filter below it.
     counts = (_with_words(marked, "text").select("_trusted", F.explode_outer(buckets).alias("bucket"))
               .filter("bucket is not null").groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("n_trusted"))).collect()
-    whole, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    whole, target = np.full(BUCKETS, 0.01), np.zeros(BUCKETS)
     for bucket, n, n_trusted in counts:
         whole[bucket] += n
         target[bucket] += n_trusted
-    if target.sum() == BUCKETS:  # nothing trusted: no n-gram speaks for or against a text
+    if not target.any():  # nothing trusted: no n-gram speaks for or against a text
         return np.zeros(BUCKETS)
-    # Smoothed in proportion, so an n-gram that neither side has is neutral.
-    share = whole / whole.sum()
-    return np.log((target - 1 + BUCKETS * share) / (target.sum()) / share)
+    # The target is mixed with 2 % of the corpus, so an n-gram it lacks costs the same at any size.
+    share, prior = whole / whole.sum(), target.sum() / 50
+    return np.log((target + prior * share) / (target.sum() + prior) / share)
 
 
 def judge_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = -0.2, text: str = "text") -> DataFrame:
