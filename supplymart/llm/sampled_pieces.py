@@ -226,6 +226,8 @@ def sample_pieces(text: Column, key: Column, model_path: str, alpha: float = 0.5
             keys = keys.to_numpy(zero_copy_only=False)
             parts = [sampler.encode(texts[a:b], keys[a:b]) for a, b in _slices(texts)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            del parts
+            pa.default_memory_pool().release_unused()
 
     return encode(text, key)
 
