@@ -19,7 +19,7 @@ def html_unescape(col: Column) -> Column:
     return F.when(
         col.isNotNull(),
         F.call_function("try_reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
-                        F.lit("unescapeHtml4"), col),
+                        F.lit("unescapeHtml4"), F.replace(col, F.lit("&apos;"), F.lit("&#39;"))),
     )
 
 

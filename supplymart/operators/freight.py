@@ -66,7 +66,7 @@ def freight_by_route_reconciliation(invoices: DataFrame, deliveries: DataFrame)
     An invoice's route is the number in a route code of the exact form
     ``RT<digits>``; other codes drop out. Fuel counts once per delivery id.
     """
-    route_pattern = r"^RT(\d+)$"
+    route_pattern = r"^RT(\d+)\z"
     billed = (invoices
               .filter(F.col("route_code").rlike(route_pattern))
               .withColumn("route_id",

@@ -7,6 +7,8 @@ reports.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def price_gap(matches: DataFrame, products: DataFrame, tolerance: float = MRP_TO
     theirs, our = F.col("mrp_inr"), F.col("our_mrp_inr")
     diff_pct = F.when(our != 0, (F.abs(theirs - our).cast("double") / our.cast("double")) * 100)
     flag = (F.when(our == 0, F.coalesce(theirs != 0, F.lit(False)))
-            .otherwise(F.coalesce(diff_pct > tolerance, F.lit(False))))
+            .otherwise(F.coalesce(F.abs(theirs - our) * 100 > our * F.lit(Decimal(str(tolerance))), F.lit(False))))
     gap = (F.col("price_inr") - our).cast("decimal(18,2)")
     return (matches.filter(F.col("matched_product_id").isNotNull())
             .join(ours, "matched_product_id", "left")

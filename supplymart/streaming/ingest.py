@@ -51,6 +51,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     """
     schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{table_files_glob(name)}").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", table_files_glob(name))
+    # By default a file a week older than the newest is passed over without a word.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return conform(reader.parquet(base_dir), name)

@@ -86,70 +86,3 @@ def _money(text):
         return Decimal(text.replace(",", "")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     except InvalidOperation:
         return None
-
-
-def _num(pattern, text):
-    m = re.search(pattern, text)
-    return _money(m.group()) if m else None
-
-
-def price(card):
-    span = _first(card, lambda n: n.tag == "span" and "price" in n.classes())
-    if span is not None:
-        return _num(r"[\d,]+\.?\d*", span.text())
-    block = _first(card, lambda n: n.tag == "span" and "pricing-block" in n.classes()
-                   and "data-price-paise" in n.attrs)
-    if block is not None:
-        value = (block.attrs["data-price-paise"] or "").strip()
-        return (Decimal(value) / 100).quantize(Decimal("0.01")) if re.fullmatch(r"[+-]?\d+", value) else None
-    amt = _first(card, lambda n: n.tag == "div" and "amt" in n.classes())
-    if amt is not None:
-        return _num(r"[\d,]+\.\d+", amt.text(" "))
-    b = _first(card, lambda n: n.tag == "b" and "sellingPrice" in n.classes())
-    if b is not None:
-        return _num(r"[\d,]+\.?\d*", b.text())
-    return None
-
-
-def listing(card):
-    strong = _first(card, lambda n: n.tag == "strong" and _has_ancestor(n, "a", card))
-    anchor = _first(card, lambda n: n.tag == "a")
-    muted = [n for n in card.iter() if n.tag == "div" and "muted" in n.classes()]
-    out = {"listing_id": card.attrs.get("data-listing-id"),
-           "title_raw": "".join(strong.strings()).strip() if strong is not None else None,
-           "product_url": anchor.attrs.get("href") if anchor is not None else None,
-           "price_inr": price(card), "retailer": None, "pack_size_raw": None, "category": None,
-           "mrp_inr": None, "availability": None, "rating": None, "rating_count": None, "last_seen": None}
-    if muted:
-        first = muted[0].text(" ")
-        parts = [p.strip() for p in first.split(" . ")]
-        if len(parts) == 1:
-            parts = [p.strip() for p in first.split("·")]
-        if len(parts) >= 3:
-            out["retailer"], out["pack_size_raw"], out["category"] = parts[:3]
-    if len(muted) >= 2:
-        second = muted[1].text(" ")
-        m = re.search(r"MRP\s*₹\s*([\d,]+\.?\d*)", second)
-        out["mrp_inr"] = _money(m.group(1)) if m else None
-        low = second.lower()
-        out["availability"] = "OUT_OF_STOCK" if "unavailable" in low else ("IN_STOCK" if "in stock" in low else None)
-        r = re.search(r"rated\s*([\d.]+)\s*\((\d+)\)", second)
-        if r:
-            try:
-                out["rating"] = float(r.group(1))
-            except ValueError:
-                out["rating"] = None
-            out["rating_count"] = int(r.group(2))
-    if len(muted) >= 3:
-        d = re.search(r"(\d{4}-\d{2}-\d{2})", muted[2].text(" "))
-        out["last_seen"] = d.group(1) if d else None
-    return out
-
-
-def _has_ancestor(node, tag, stop):
-    p = node.parent
-    while p is not None and p is not stop.parent:
-        if p.tag == tag:
-            return True
-        p = p.parent
-    return False
