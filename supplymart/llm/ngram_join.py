@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
@@ -77,7 +77,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in runs of about BATCH_BYTES."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     cuts = np.flatnonzero(np.diff(sizes // BATCH_BYTES, prepend=0)).tolist()
@@ -194,10 +194,17 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def key_families(keyed: DataFrame) -> DataFrame:
-    """(``id``, ``family``): components of ids that share a ``key``. Ids that share none are left out."""
-    # The smallest id of a key stands for it, so a key adds one edge per id.
-    edges = keyed.withColumn("first", F.min("id").over(Window.partitionBy("key"))).filter("id <> first")
-    families = connected_components(edges.select("id", "first").distinct()).toDF("id", "family")
+    """(``id``, ``family``): components of ids that share a ``key``. Ids that share none are left out.
+
+    ``keyed`` is read twice, so what costs time should be done and written before.
+    """
+    # The smallest id of a key stands for it, so a key adds one edge per id. Written out,
+    # shared keys meet their ids in a plain join, which splits a key that very many ids have.
+    shared = Scratch(keyed.sparkSession).write(
+        keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .filter("first < last").select("key", "first"), "shared-keys")
+    edges = keyed.join(shared, "key").filter("id <> first").select("id", "first")
+    families = connected_components(edges).toDF("id", "family")
     return families.unionByName(families.select(F.col("family").alias("id"), "family").distinct())
 
 
@@ -244,7 +251,7 @@ def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: s
     @F.arrow_udf("n long, digest long")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sets = [s for part in _slices(texts) for s in shingle_sets(part, size)]
+            sets = [s for part in text_slices(texts) for s in shingle_sets(part, size)]
             digests = [int(_mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             yield pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array(digests, pa.int64())], ["n", "digest"])
@@ -252,7 +259,7 @@ def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: s
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [family_keys(s, percent, starts).view(np.int64) for part in _slices(texts)
+            found = [family_keys(s, percent, starts).view(np.int64) for part in text_slices(texts)
                      for s in shingle_sets(part, size)]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in found])])
             flat = np.concatenate(found) if found else np.empty(0, np.int64)
@@ -263,9 +270,7 @@ def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: s
     measured = scratch.write(texts.select("id", measure("text").alias("m")).select("id", "m.*"), "shingle-sets")
 
     keyed = texts.filter("id is not null").select("id", F.explode_outer(keys("text")).alias("key"))
-    keyed = keyed.filter("key is not null")
-    # The smallest id of a key stands for it, so a key adds one edge per document.
-    families = key_families(keyed)
+    families = key_families(scratch.write(keyed.filter("key is not null"), "shingle-keys"))
 
     # Equal sets link without a search; the smallest id of each stands for all.
     members = measured.filter("n > 0").join(families, "id")

@@ -5,7 +5,7 @@ words, so that a passage is found inside another text's paragraph too. Its
 MinHash values over five-word shingles are grouped into bands. Paragraphs that
 agree on a band are joined into families and verified by exact Jaccard
 similarity. With BANDS bands of ROWS values, a pair at similarity 0.8 meets
-with probability 1 - (1 - 0.8 ** ROWS) ** BANDS, over 99 %, and closer pairs
+with probability 1 - (1 - 0.8 ** ROWS) ** BANDS, over 98 %, and closer pairs
 more surely. Connected components of verified links are clusters of copies; the
 first place of each (by id, then position) stays and the others are removed.
 """
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
 from supplymart.functions.lineage import Scratch
-from supplymart.llm.ngram_join import key_families, search_families, shingle_sets
+from supplymart.llm.ngram_join import key_families, search_families, shingle_sets, text_slices
 
 MIN_WORDS = 12
 SHINGLE, PERCENT = 5, 80
-BANDS, ROWS = 5, 2
+BANDS, ROWS = 6, 3
 
 _SENTENCE = re.compile(r"[^\n]*?(?:[.!?](?=\s)|(?=\n)|\Z)")
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -63,6 +63,22 @@ def _band_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _cut(texts: pa.Array) -> pa.ListArray:
+    """Paragraphs of each text: place, hash, band keys and text."""
+    counts, starts, ends, said = [0], [], [], []
+    for t in texts.to_pylist():
+        for a, b in paragraphs(t) if t else ():
+            starts.append(a), ends.append(b), said.append(t[a:b])
+        counts.append(len(starts))
+    ids = hash_array(np.array(said, dtype=object), categorize=False) if said else np.empty(0, np.uint64)
+    said = pa.array(said, pa.string())
+    bands = _band_keys(shingle_sets(said, SHINGLE)).ravel() if len(said) else np.empty(0, np.int64)
+    bands = pa.ListArray.from_arrays(pa.array(np.arange(len(said) + 1) * BANDS, pa.int32()), pa.array(bands))
+    return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(
+        [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(ids.view(np.int64)), bands, said],
+        ["start", "end", "paragraph", "bands", "text"]))
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document its passages that an earlier place holds: ``doc_id``, ``spans``
     (character offsets, end exclusive), ``copied_from`` (ids with the first
@@ -72,41 +88,29 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     empty texts hold no passages. Rows with a null id are left out; texts of
     rows that share an id count one after the other. Other columns are left out.
     """
-    @F.arrow_udf("array<struct<start:int,end:int,paragraph:long,text:string>>")
+    @F.arrow_udf("array<struct<start:int,end:int,paragraph:long,bands:array<long>,text:string>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            counts, starts, ends, said = [0], [], [], []
-            for t in texts.to_pylist():
-                for a, b in paragraphs(t) if t else ():
-                    starts.append(a), ends.append(b), said.append(t[a:b])
-                counts.append(len(starts))
-            ids = hash_array(np.array(said, dtype=object), categorize=False) if said else np.empty(0, np.uint64)
-            yield pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(ids.view(np.int64)),
-                 pa.array(said, pa.string())], ["start", "end", "paragraph", "text"]))
-
-    @F.arrow_udf("array<long>")
-    def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            keys = _band_keys(shingle_sets(texts, SHINGLE)).ravel() if len(texts) else np.empty(0, np.int64)
-            yield pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(keys))
+            yield pa.concat_arrays([_cut(part) for part in text_slices(texts)] or [_cut(texts)])
 
     scratch = Scratch(docs.sparkSession)
     whole = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).filter("doc is not null")
     # The outer form keeps the optimizer from running the function once more in a filter.
     placed = scratch.write(whole.select("doc", F.explode_outer(cut("text")).alias("p")).filter("p is not null")
                            .select("doc", "p.*"), "paragraphs")
-    texts = placed.select(F.col("paragraph").alias("id"), "text")
     spots, first = placed.select("doc", "start", "end", "paragraph"), F.struct("doc", "start", "end")
 
-    keyed = texts.select("id", F.posexplode_outer(bands("text")).alias("band", "key"))
-    members = key_families(keyed.select("id", F.xxhash64("band", "key").alias("key"))).withColumn("n", F.lit(2 * MIN_WORDS))
+    keyed = placed.select(F.col("paragraph").alias("id"), F.explode("bands").alias("key"))
+    members = key_families(keyed).withColumn("n", F.lit(2 * MIN_WORDS))
+    # Equal paragraphs are merged before they are shuffled.
+    texts = placed.select(F.col("paragraph").alias("id"), "text").dropDuplicates(["id"])
     links = connected_components(search_families(members, texts, SHINGLE, PERCENT)).toDF("paragraph", "cluster")
     links = scratch.write(links, "passage-clusters")
 
     clustered = spots.join(links, "paragraph", "left").withColumn("cluster", F.coalesce("cluster", "paragraph"))
-    originals = (clustered.groupBy("cluster").agg(F.min(first).alias("first"), F.max(first).alias("last"))
-                 .filter("first <> last").select("cluster", "first"))
+    # Written out, they meet their copies in a plain join, which splits a cluster with very many.
+    originals = scratch.write(clustered.groupBy("cluster").agg(F.min(first).alias("first"), F.max(first).alias("last"))
+                              .filter("first <> last").select("cluster", "first"), "first-copies")
     removed = (clustered.join(originals, "cluster").filter(first != F.col("first"))
                .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
                                    F.array_sort(F.collect_set("first.doc")).alias("copied_from")))
