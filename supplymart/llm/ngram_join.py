@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
-from supplymart.functions.lineage import Scratch
+from supplymart.functions.lineage import Scratch, broadcast_if_small
 
-# Shingles that one search task holds.
+# Shingles that one search task holds of a large family, and of small ones together.
 TASK_SHINGLES = 1_500_000
+SHARED_SHINGLES = 300_000
 BATCH_BYTES = 8_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -47,13 +48,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """Sorted 64-bit hashes of each text's distinct word shingles.
-
-    Words lie between ASCII white space; A-Z count as a-z. A text with fewer
-    than ``size`` words has one shingle of all its words, one without words none.
-    """
-    plain = pc.ascii_trim_whitespace(texts.fill_null("").cast(pa.large_string()))
+def _word_windows(plain: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of trimmed texts, each text's bounds among them, and a hash of
+    the ``size`` words from each place on, across the ends of texts too."""
     words = pc.ascii_split_whitespace(plain)
     coded = words.flatten().dictionary_encode()
     known = pd.util.hash_array(pc.ascii_lower(coded.dictionary).to_numpy(zero_copy_only=False), categorize=False)
@@ -62,7 +59,38 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     joined = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
     for i in range(size):
         joined = joined * _MIX + hashes[i:len(hashes) - size + 1 + i]
-    joined = _mixed(joined)
+    return hashes, bounds, _mixed(joined)
+
+
+def least_shingles(texts: pa.Array, size: int, factors: np.ndarray) -> np.ndarray:
+    """MinHash values: for each text (row) and factor, the least mixed hash of its shingles,
+    which are those of ``shingle_sets``. Every text needs a word."""
+    _, bounds, joined = _word_windows(pc.ascii_trim_whitespace(texts.cast(pa.large_string())), size)
+    long = np.flatnonzero(np.diff(bounds) >= size)
+    # Every second range is the gap up to the next text.
+    ranges = np.stack([bounds[long], bounds[long + 1] - size + 1], axis=1).ravel()
+    ranges = ranges[:-1] if len(ranges) and ranges[-1] == len(joined) else ranges
+    short = np.setdiff1d(np.arange(len(texts)), long)
+    single = [s[0] for s in shingle_sets(texts.take(pa.array(short)), size)] if len(short) else []
+    least = np.empty((len(texts), len(factors)), np.uint64)
+    for i, factor in enumerate(factors):
+        if len(long):
+            mixed = joined * factor
+            least[long, i] = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(32)), ranges)[::2]
+        if len(short):
+            mixed = np.array(single, np.uint64) * factor
+            least[short, i] = mixed ^ (mixed >> np.uint64(32))
+    return least
+
+
+def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """Sorted 64-bit hashes of each text's distinct word shingles.
+
+    Words lie between ASCII white space; A-Z count as a-z. A text with fewer
+    than ``size`` words has one shingle of all its words, one without words none.
+    """
+    plain = pc.ascii_trim_whitespace(texts.fill_null("").cast(pa.large_string()))
+    hashes, bounds, joined = _word_windows(plain, size)
     sets = []
     for start, end, empty in zip(bounds[:-1].tolist(), bounds[1:].tolist(), pc.equal(plain, "").to_pylist()):
         if empty:
@@ -203,7 +231,7 @@ def key_families(keyed: DataFrame) -> DataFrame:
     shared = Scratch(keyed.sparkSession).write(
         keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .filter("first < last").select("key", "first"), "shared-keys")
-    edges = keyed.join(shared, "key").filter("id <> first").select("id", "first")
+    edges = keyed.join(broadcast_if_small(shared), "key").filter("id <> first").select("id", "first")
     families = connected_components(edges).toDF("id", "family")
     return families.unionByName(families.select(F.col("family").alias("id"), "family").distinct())
 
@@ -227,7 +255,7 @@ def search_families(members: DataFrame, texts: DataFrame, size: int, percent: in
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
         F.col("family").alias("bin"), F.least(part, p).alias("low"), F.greatest(part, p).alias("high")))
-    shared = F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(max(1, total // TASK_SHINGLES))).alias("bin"),
+    shared = F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(max(1, total // SHARED_SHINGLES))).alias("bin"),
                               F.lit(-1).alias("low"), F.lit(-1).alias("high")))
     dealt = (members.join(sizes.withColumn("parts", parts), "family")
              .select("id", F.inline(F.when(F.col("parts") > 1, pairs).otherwise(shared)))

@@ -22,44 +22,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
-from supplymart.functions.lineage import Scratch
-from supplymart.llm.ngram_join import key_families, search_families, shingle_sets, text_slices
+from supplymart.functions.lineage import Scratch, broadcast_if_small
+from supplymart.llm.ngram_join import key_families, least_shingles, search_families, text_slices
 
 MIN_WORDS = 12
 SHINGLE, PERCENT = 5, 80
 BANDS, ROWS = 6, 3
 
-_SENTENCE = re.compile(r"[^\n]*?(?:[.!?](?=\s)|(?=\n)|\Z)")
+# One character class in front lets the search run over other characters fast.
+_END = re.compile(r"[\n.!?](?:(?<=\n)|(?=\s))")
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
 def paragraphs(text: str) -> list[tuple[int, int]]:
     """Where each paragraph of MIN_WORDS words or more begins and ends."""
-    found, start, words = [], None, 0
-    for match in _SENTENCE.finditer(text):
-        a, b = match.span()
-        if a == b:
-            continue
-        if start is None:
-            start = a
-        words += len(text[a:b].split())
-        if words >= MIN_WORDS:
-            found.append((start, b))
-            start, words = None, 0
-        elif text[b:b + 1] == "\n":
-            start, words = None, 0
+    found, start = [], 0
+    for match in _END.finditer(text + "\n"):
+        line_ends = match[0] == "\n"
+        end = match.start() if line_ends else match.end()
+        said = text[start:end]
+        if len(said) >= 2 * MIN_WORDS - 1 and len(said.split(None, MIN_WORDS - 1)) == MIN_WORDS:
+            found.append((end - len(said.lstrip()), end))
+            start = end
+        if line_ends:
+            start = match.end()
     return found
 
 
-def _band_keys(sets: list[np.ndarray]) -> np.ndarray:
+def _band_keys(texts: pa.Array) -> np.ndarray:
     """A key per paragraph (row) and band."""
-    bounds = np.cumsum([0, *map(len, sets)])[:-1]
-    shingles = np.concatenate(sets)
-    keys = np.zeros((len(sets), BANDS), np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        mixed = shingles * factor
-        least = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(32)), bounds)
-        keys[:, i // ROWS] = (keys[:, i // ROWS] + np.uint64(i + 1)) * np.uint64(0x9E3779B97F4A7C15) ^ least
+    least = least_shingles(texts, SHINGLE, _FACTORS)
+    keys = np.zeros((len(texts), BANDS), np.uint64)
+    for i in range(BANDS * ROWS):
+        keys[:, i // ROWS] = (keys[:, i // ROWS] + np.uint64(i + 1)) * np.uint64(0x9E3779B97F4A7C15) ^ least[:, i]
     return keys.view(np.int64)
 
 
@@ -72,7 +67,7 @@ def _cut(texts: pa.Array) -> pa.ListArray:
         counts.append(len(starts))
     ids = hash_array(np.array(said, dtype=object), categorize=False) if said else np.empty(0, np.uint64)
     said = pa.array(said, pa.string())
-    bands = _band_keys(shingle_sets(said, SHINGLE)).ravel() if len(said) else np.empty(0, np.int64)
+    bands = _band_keys(said).ravel() if len(said) else np.empty(0, np.int64)
     bands = pa.ListArray.from_arrays(pa.array(np.arange(len(said) + 1) * BANDS, pa.int32()), pa.array(bands))
     return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(
         [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(ids.view(np.int64)), bands, said],
@@ -101,9 +96,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     spots, first = placed.select("doc", "start", "end", "paragraph"), F.struct("doc", "start", "end")
 
     keyed = placed.select(F.col("paragraph").alias("id"), F.explode("bands").alias("key"))
-    members = key_families(keyed).withColumn("n", F.lit(2 * MIN_WORDS))
+    members = scratch.write(key_families(keyed).withColumn("n", F.lit(2 * MIN_WORDS)), "passage-families")
     # Equal paragraphs are merged before they are shuffled.
-    texts = placed.select(F.col("paragraph").alias("id"), "text").dropDuplicates(["id"])
+    texts = (placed.select(F.col("paragraph").alias("id"), "text")
+             .join(broadcast_if_small(members.select("id")), "id", "left_semi").dropDuplicates(["id"]))
     links = connected_components(search_families(members, texts, SHINGLE, PERCENT)).toDF("paragraph", "cluster")
     links = scratch.write(links, "passage-clusters")
 
