@@ -3,9 +3,9 @@
 Alternating star contraction: each step links every node's larger neighbours
 (then its smaller ones) to the smallest node it knows. Long chains fold up, so
 the number of steps grows with the logarithm of a chain's length. Every step
-is a grouped minimum, combined before the shuffle, and an equi-join that
-adaptive execution can split; a node with very many neighbours is never
-gathered in one task.
+is a grouped minimum, combined before the shuffle, and an equi-join on the node.
+The links of one node meet in one task of that join as pairs of ids, which are
+streamed and can spill; they are never held as a group.
 """
 
 from __future__ import annotations
