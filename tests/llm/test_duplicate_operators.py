@@ -26,6 +26,14 @@ def test_later_copies_of_line_runs_go(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_that_several_documents_hold_go(spark):
+    texts = {1: "All rights reserved.\none\n}\n}\n}", 2: "two\nAll rights reserved.\n}\n}\n}", 3: "Home\nNews\nAbout us\nthree",
+             4: "Home\nNews\nAbout us\nfour", 5: "la la la\nfive\nla la la", 6: "版权所有不得转载\n六", 7: "七\n版权所有不得转载"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == texts | {2: "two\n}\n}\n}", 4: "four", 7: "七"}
+
+
 def test_components_equal_brute_force(spark):
     rng = random.Random(5)
     texts = []
