@@ -36,14 +36,21 @@ BATCH_BYTES = 4_000_000
 
 _TRIMMED = ".,;:!?\"'()[]{}<>*_-#$%&|=+~^@/\\…“”„«»"
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
+
 
 def _plain(words: pa.Array) -> pa.Array:
     """Words in lower case without punctuation around them."""
     return pc.utf8_trim(pc.utf8_lower(words), characters=_TRIMMED)
 
 
-def _split(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("").cast(pa.large_string())))
+def _split(texts: pa.Array, unspaced: bool) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Each text's bounds among the words, and the words; with ``unspaced``, every sign of
+    a script without spaces is a word."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    if unspaced:
+        texts = pc.replace_substring_regex(texts, pattern=_UNSPACED, replacement=r" \0 ")
+    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     return words.offsets.to_numpy() - words.offsets[0].as_py(), words.flatten().dictionary_encode()
 
 
@@ -55,7 +62,9 @@ class BenchmarkIndex:
     """BM25 impacts of up to ITEMS_PER_INDEX items, in postings and block maxima."""
 
     def __init__(self, item_ids: list[int], texts: list[str], threshold: float):
-        bounds, coded = _split(pa.array(texts, pa.string()))
+        # Documents are cut like the items, and only where an item needs it.
+        self.unspaced = pc.any(pc.match_substring_regex(pa.array(texts, pa.string()), _UNSPACED)).as_py()
+        bounds, coded = _split(pa.array(texts, pa.string()), self.unspaced)
         plain = _plain(coded.dictionary).dictionary_encode()
         unit = plain.indices.to_numpy()[coded.indices.to_numpy()]
         self.terms = plain.dictionary
@@ -107,7 +116,7 @@ class BenchmarkIndex:
 
     def search(self, texts: pa.Array) -> list[list[int]]:
         """Ids of the items that leaked into each text."""
-        bounds, coded = _split(texts)
+        bounds, coded = _split(texts, self.unspaced)
         known = pc.index_in(_plain(coded.dictionary), value_set=self.terms).fill_null(len(self.terms)).to_numpy()
         unit = known[coded.indices.to_numpy()].astype(np.int64) if len(coded) else np.empty(0, np.int64)
         blank = pc.equal(_plain(coded.dictionary), "").to_numpy(zero_copy_only=False)
@@ -167,7 +176,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
     """
     spark = docs.sparkSession
     items = (benchmark.select(F.col("item_id").cast("long"), "text")
-             .filter(F.col("item_id").isNotNull() & F.col("text").rlike(r"\w")).distinct())
+             .filter(F.col("item_id").isNotNull() & F.col("text").rlike(r"[\p{L}\p{N}]")).distinct())
     n = items.count()
     shards = -(-n // (ITEMS_PER_INDEX // 2))  # by hash, so a shard stays well below the bound
     found = F.array().cast("array<long>")

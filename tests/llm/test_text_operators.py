@@ -157,3 +157,12 @@ def test_leaked_items(spark):
     got = {r.doc_id: r.leaked_items for r in decontamination.leaked_items(docs, items).collect()}
     assert got == {1: [1], 2: [], 3: [], 4: []}
     assert all(not r.leaked_items for r in decontamination.leaked_items(docs, items.limit(0)).collect())
+
+
+def test_leaked_items_of_other_scripts(spark):
+    items = [(1, "Какая река протекает через старый город у самого моря и как она называется сегодня"),
+             (2, "哪一条河流经过这座古老的城市并且最后流入大海"), (3, "-- _ --")]
+    docs = spark.createDataFrame([(i, f"prose before {t} and after") for i, t in items], "doc_id long, text string")
+    joined = spark.createDataFrame([(4, f"他问：{items[1][1]}？没有人回答。")], "doc_id long, text string")
+    found = decontamination.leaked_items(docs.union(joined), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: r.leaked_items for r in found.collect()} == {1: [1], 2: [2], 3: [], 4: [2]}
