@@ -117,9 +117,11 @@ class BenchmarkIndex:
     def search(self, texts: pa.Array) -> list[list[int]]:
         """Ids of the items that leaked into each text."""
         bounds, coded = _split(texts, self.unspaced)
-        known = pc.index_in(_plain(coded.dictionary), value_set=self.terms).fill_null(len(self.terms)).to_numpy()
-        unit = known[coded.indices.to_numpy()].astype(np.int64) if len(coded) else np.empty(0, np.int64)
-        blank = pc.equal(_plain(coded.dictionary), "").to_numpy(zero_copy_only=False)
+        plain, words = _plain(coded.dictionary), coded.indices.to_numpy()
+        known = pc.index_in(plain, value_set=self.terms).fill_null(len(self.terms)).to_numpy().astype(np.int64)
+        # Bare symbols go first, as in the items, so that a stride holds as many words as an item.
+        said = pc.not_equal(plain, "").to_numpy(zero_copy_only=False)[words]
+        unit, bounds = known[words[said]], np.concatenate([[0], np.cumsum(said)])[bounds]
         size = np.diff(bounds)
         # Strides of each text; a passage is a stride with the next one.
         n = np.maximum(1, -(-size // self.stride))
@@ -146,8 +148,7 @@ class BenchmarkIndex:
             for item in self._score(terms, block):
                 if shingles is None:
                     a = bounds[own] + (passage - start[own]) * self.stride
-                    part = slice(a, min(a + 2 * self.stride, bounds[own + 1]))
-                    words = unit[part][~blank[coded.indices.to_numpy()[part]]].tolist()
+                    words = unit[a:min(a + 2 * self.stride, bounds[own + 1])].tolist()
                     shingles = _shingles(words)
                 if self._leaked(item, shingles, words):
                     found[own].add(self.item_ids[item])

@@ -166,3 +166,11 @@ def test_leaked_items_of_other_scripts(spark):
     joined = spark.createDataFrame([(4, f"他问：{items[1][1]}？没有人回答。")], "doc_id long, text string")
     found = decontamination.leaked_items(docs.union(joined), spark.createDataFrame(items, "item_id long, text string"))
     assert {r.doc_id: r.leaked_items for r in found.collect()} == {1: [1], 2: [2], 3: [], 4: [2]}
+
+
+def test_items_full_of_symbols_are_found_at_every_place():
+    # Made-up formula: every third token is a bare symbol.
+    item = " ".join(f"x{i} y{i} =" for i in range(60))
+    index = decontamination.BenchmarkIndex([1], [item], 0.6)
+    texts = [" ".join([*(f"fill{i}" for i in range(before)), item, "end " * 200]) for before in range(0, 260, 5)]
+    assert index.search(pa.array(texts)) == [[1]] * len(texts)
