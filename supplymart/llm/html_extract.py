@@ -3,8 +3,9 @@
 Every paragraph passes points to the elements around it: one, one more per
 comma, up to three for its length, all lessened by the share of its text inside
 links. The parent gets them whole, the next ancestors a half, a third and so
-on. The element with the most points holds the article; its siblings are kept
-when they score nearly as well or read as prose.
+on. The element with the most points, or the outermost article or main element
+around it, is kept whole. Around that, headings and every text that isn't mostly
+links are kept too, since titles, leads and short sections often stand outside.
 
 Parts that are never article text are left out before scoring: menus, headers,
 footers, asides, forms, scripts, styles, and elements whose class or id names
@@ -38,7 +39,7 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[-_ ])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|respond|replies|disqus|cookies?|consent|"
     r"gdpr|notice|disclaimer|popup|modal|overlay|footer|header|masthead|menu|navbar|nav|navigation|newsletter|subscribe|"
     r"signup|login|promo\w*|sponsor\w*|related|recommended|share|sharing|social|sidebar|side|skip|toolbar|widget)(?:$|[-_ ])")
-SIBLING_SHARE = 0.2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class _Element:
@@ -142,12 +143,10 @@ def _blocks(root: _Element) -> list[tuple[_Block, str]]:
     return [(b, text) for b in blocks if (text := b.text())]
 
 
-def _inside(element: _Element, kept: set[int]) -> bool:
-    while element:
-        if id(element) in kept:
-            return True
+def _within(element: _Element | None, outer: _Element) -> bool:
+    while element and element is not outer:
         element = element.parent
-    return False
+    return element is outer
 
 
 def main_text(html: str | None) -> str:
@@ -170,14 +169,11 @@ def main_text(html: str | None) -> str:
     if not scored:
         return ""
     best = max(scored.values(), key=lambda e: e.score)
-    kept = {id(best)}
-    if best.parent:
-        prose = {id(b.element) for b, text in blocks if len(text) > 80 and b.linked < 0.25 * len(text)}
-        for sibling in best.parent.children:
-            if isinstance(sibling, _Element) and (sibling.score >= SIBLING_SHARE * best.score or (
-                    sibling.tag == "p" and id(sibling) in prose)):
-                kept.add(id(sibling))
-    return "\n".join(text for block, text in blocks if _inside(block.element, kept))
+    article, at = best, best
+    while at:
+        article, at = at if at.tag in ("article", "main") else article, at.parent
+    return "\n".join(text for block, text in blocks if block.element.tag in HEADINGS or 2 * block.linked <= len(text)
+                     or _within(block.element, article))
 
 
 def extract_text(html: Column) -> Column:

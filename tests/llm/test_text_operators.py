@@ -141,6 +141,10 @@ TEXT = " ".join(("A long paragraph, with commas, and enough words to read as pro
      f"<h2>T &amp;  x</h2>{PROSE}<div class='ad'>buy</div>{PROSE}<ul><li>one<li>two</ul></div>"
      f"<section id=comments>{PROSE}</section><aside>{PROSE}</aside><footer>f</footer>", f"T & x\n{TEXT}\n{TEXT}\none\ntwo"),
     (f"<article><script>var t='</p>'</script><p><b>bold<br>on{PROSE}</article>", f"bold on\n{TEXT}"),
+    (f"<article><h1>T</h1><p>Lead.</p><div>{PROSE}{PROSE}</div><section><p>Short.</p></section><ul><li><a>source</a></ul></article>",
+     f"T\nLead.\n{TEXT}\n{TEXT}\nShort.\nsource"),
+    (f"<div><h1><a>T</a></h1><div><p>Lead.</p><div>{PROSE}{PROSE}</div></div><ul><li><a>other page</a></ul></div>",
+     f"T\nLead.\n{TEXT}\n{TEXT}"),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<p>open", "open"),
 ])
 def test_main_text(html, text):
