@@ -34,7 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
     ship_package(spark)
-    groups = ngram_join.link_components(docs)
+    groups = ngram_join.link_components(docs, size=5, percent=80)
     return docs.join(groups.filter("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
         docs.columns)
 

@@ -58,7 +58,7 @@ def _word_windows(plain: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, n
     bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
     joined = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
     for i in range(size):
-        joined = joined * _MIX + hashes[i:len(hashes) - size + 1 + i]
+        joined = joined * _MIX + hashes[i:i + len(joined)]
     return hashes, bounds, _mixed(joined)
 
 
@@ -138,6 +138,8 @@ def family_keys(shingles: np.ndarray, percent: int, starts: list[int]) -> np.nda
             keys.append(_mixed(shingles.sum(dtype=np.uint64, keepdims=True) + np.uint64(g)))
             continue
         parts, deal = differ + 2 + differ * 35 // 100, 0
+        # This set's own partners are no larger than n / t, so they may differ in fewer.
+        differ = (n + min(starts[g + 1] - 1, 100 * n // percent)) * (100 - percent) // (100 + percent)
         while True:
             salted = _mixed(shingles + np.uint64((deal * 1_000_003 + g) * 0x9E3779B97F4A7C15 % (1 << 64)))
             part = (salted % np.uint64(parts)).astype(np.int64)

@@ -34,7 +34,8 @@ def test_short_lines_that_several_documents_hold_go(spark):
     assert got == texts | {2: "two\n}\n}\n}", 4: "four", 7: "七"}
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+def test_components_equal_brute_force(spark, size, percent):
     rng = random.Random(5)
     texts = []
     for _ in range(12):
@@ -50,14 +51,14 @@ def test_components_equal_brute_force(spark):
     sets = []
     for t in texts:
         words = re.findall(r"\S+", (t or "").lower())
-        sets.append({tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     component = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_components(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_components(docs, size, percent).collect()}
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
 
 
