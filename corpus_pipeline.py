@@ -32,11 +32,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One row of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a key of their own, so of rows that repeat an id or have none
+    one stays as well. Texts without words are copies if they share the id.
+    """
     ship_package(spark)
-    groups = ngram_join.link_components(docs, size=5, percent=80)
-    return docs.join(groups.filter("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
-        docs.columns)
+    # Written out, so that every later read sees the same keys.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "document-rows")
+    groups = ngram_join.link_components(rows, size=5, percent=80, doc_id="_row").withColumnRenamed("doc_id", "_row")
+    has_words = F.col("n_shingles") > 0
+    first = (groups.join(rows.select("_row", "doc_id"), "_row")
+             .groupBy(F.when(has_words, F.col("component_id")), F.when(~has_words, F.col("doc_id")))
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")).select("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,10 @@ def test_near_copies_of_four_fifths_go(spark):
     nearer_to_the_limit = [*words[:30], "other", *words[31:60], "words", *words[61:]]  # 86 of 106, or 81 %
     texts = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(nearer_to_the_limit)), (4, "something else")]
     assert [i for i, _ in _kept(spark, texts)] == [1, 4]
+
+
+def test_one_of_repeated_rows_stays(spark):
+    batch = [(7, "a text that was loaded twice with its id"), (None, "a text without any id, loaded twice too"),
+             (8, None), (None, None), (9, "one id"), (9, "but two quite different texts")]
+    later_copy = [(3, "a text that was loaded twice with its id")]
+    assert _kept(spark, batch * 2 + later_copy) == sorted([*later_copy, *batch[1:]], key=str)
