@@ -2,17 +2,20 @@
 
 Base rules count words, symbols, repeated lines and repeated five-word windows.
 The verdict on the rest compares two multinomials over hashed n-grams: one of
-trusted documents, one of the whole corpus. A text's score is its mean
-log-likelihood ratio per n-gram, so long and short texts meet one threshold and
+trusted documents, one of the whole corpus. A text's score is made of mean
+log-likelihood ratios per n-gram, so long and short texts meet one threshold and
 every text gets the same answer each time.
 
-The n-grams are single word endings and pairs of them. Endings of three
-characters hold the punctuation, symbols and inflection that tell prose from
-tables, debris and shouting, and are few enough to count reliably.
+The n-grams are single words and pairs of them, each counted in three forms:
+whole, and by its first and its last three characters. Whole words tell what a
+text speaks of. Their edges hold the punctuation, symbols and inflection that tell
+prose from tables, debris and shouting, in rare and unknown words too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +24,35 @@ SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]+"
 BUCKETS = 1 << 15
-ENDING = 3
+EDGE = 3
+# Hashes of the words in each form; every form has BUCKETS of its own.
+FORMS = ("_hashes", "_starts", "_endings")
 WINDOW = 5
 
 
 def _with_words(docs: DataFrame, text: str) -> DataFrame:
-    """Add the words, their hashes and those of their endings. Each is a column of its
-    own because an expression used twice would be computed twice."""
+    """Add the words and their hashes. Each is a column of its own because an expression
+    used twice would be computed twice."""
     return (docs.withColumn("_words", F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != ""))
-            .withColumn("_endings", F.transform("_words", lambda w: F.xxhash64(F.right(w, F.lit(ENDING))))))
+            .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w))))
+
+
+def _with_edges(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"_starts": F.transform("_words", lambda w: F.xxhash64(F.left(w, F.lit(EDGE)))),
+                             "_endings": F.transform("_words", lambda w: F.xxhash64(F.right(w, F.lit(EDGE))))})
+
+
+def _single(form: str, word: Column) -> Column:
+    return word.bitwiseAND(F.lit(BUCKETS - 1)).cast("int") + FORMS.index(form) * BUCKETS
 
 
-def _single(ending: Column) -> Column:
-    return ending.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+def _pair(form: str, word: Column, i: Column) -> Column:
+    """Bucket of a word with the next one; for the last, of the word alone."""
+    return _single(form, F.xxhash64(word, F.get(form, i + 1)))
 
 
-def _pair(ending: Column, i: Column) -> Column:
-    """Bucket of an ending with the next one; for the last, of the ending alone."""
-    return _single(F.xxhash64(ending, F.get("_endings", i + 1)))
+def _both(form: str) -> Callable[[Column, Column], Column]:
+    return lambda word, i: F.array(_single(form, word), _pair(form, word, i))
 
 
 def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -46,7 +60,7 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text has no words. Input columns with these names are replaced.
     """
-    return _counted(_with_words(docs, text), text).drop("_words", "_endings")
+    return _counted(_with_words(docs, text), text).drop("_words", "_hashes")
 
 
 def _counted(docs: DataFrame, text: str) -> DataFrame:
@@ -55,7 +69,6 @@ def _counted(docs: DataFrame, text: str) -> DataFrame:
     windows = F.transform(F.sequence(F.lit(0), F.size("_hashes") - WINDOW),
                           lambda i: F.xxhash64(*[word(i + k) for k in range(WINDOW)]))
     df = (docs.withColumn("_lines", F.filter(F.split(whole, "\n"), lambda s: F.btrim(s, F.lit(SPACES)) != ""))
-          .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
           .withColumn("_windows", F.when(F.size("_hashes") >= WINDOW, windows)))
     # Windows that occur twice lie side by side once sorted; most texts have none and skip this.
     df = df.withColumn("_sorted", F.when(
@@ -74,7 +87,7 @@ def _counted(docs: DataFrame, text: str) -> DataFrame:
         "n_symbols": (F.length(whole) - F.length(F.regexp_replace(whole, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
-    }).drop("_lines", "_hashes", "_windows", "_sorted", "_repeated")
+    }).drop("_lines", "_windows", "_sorted", "_repeated")
 
 
 def ngram_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000) -> np.ndarray:
@@ -87,16 +100,16 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000)
     ids = (trusted.select("doc_id").filter("doc_id is not null").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("_trusted", F.lit(1)))
     marked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
-    buckets = F.concat(F.transform("_endings", _single), F.transform("_endings", _pair))
+    buckets = F.flatten(F.array(*[F.flatten(F.transform(form, _both(form))) for form in FORMS]))
     # The outer form keeps the optimizer from copying the arrays into a filter below it.
-    counts = (_with_words(marked, "text").select("_trusted", F.explode_outer(buckets).alias("bucket"))
+    counts = (_with_edges(_with_words(marked, "text")).select("_trusted", F.explode_outer(buckets).alias("bucket"))
               .filter("bucket is not null").groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("n_trusted"))).collect()
-    whole, target = np.full(BUCKETS, 0.01), np.zeros(BUCKETS)
+    whole, target = np.full(len(FORMS) * BUCKETS, 0.01), np.zeros(len(FORMS) * BUCKETS)
     for bucket, n, n_trusted in counts:
         whole[bucket] += n
         target[bucket] += n_trusted
     if not target.any():  # nothing trusted: no n-gram speaks for or against a text
-        return np.zeros(BUCKETS)
+        return np.zeros(len(FORMS) * BUCKETS)
     # The target is mixed with 2 % of the corpus, so an n-gram it lacks costs the same at any size.
     share, prior = whole / whole.sum(), target.sum() / 50
     return np.log((target + prior * share) / (target.sum() + prior) / share)
@@ -107,13 +120,13 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = -0.2,
 
     A text fails the base rules with under 10 words or over 20 % of its words in
     repeated windows; null and empty texts fail. Others are kept when ``score``,
-    the mean log-ratio of their n-grams, reaches ``threshold``.
+    the mean log-ratios of their n-grams in each form added up, reaches ``threshold``.
     """
     table = F.lit(ratios)
-    ratio = F.transform("_endings", lambda e, i: table[_single(e)] + table[_pair(e, i)])
-    total = F.aggregate(ratio, F.lit(0.0), lambda so_far, x: so_far + x)
-    return (_counted(_with_words(docs, text), text)
+    ratios_of = lambda form: F.transform(form, lambda w, i: table[_single(form, w)] + table[_pair(form, w, i)])
+    total = F.aggregate(F.concat(*map(ratios_of, FORMS)), F.lit(0.0), lambda so_far, x: so_far + x)
+    return (_with_edges(_counted(_with_words(docs, text), text))
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .withColumn("score", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(False)))
-            .drop("_words", "_endings"))
+            .drop("_words", *FORMS))

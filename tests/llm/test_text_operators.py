@@ -132,6 +132,16 @@ def test_quality_verdict(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_quality_sees_whole_words(spark):
+    # Made-up junk: symbols before words, and spam whose words end like those of the good texts.
+    good = [(i, f"the river runs past the old stone bridge near town number {i % 9}") for i in range(40)]
+    marked = [(100 + i, " ".join(f"$$${w}" for w in t.split())) for i, t in good[:10]]
+    spam = [(200 + i, f"bathe deliver buns repast bathe bold touchstone cartridge linear downtown cucumber {i}") for i in range(10)]
+    docs = spark.createDataFrame([*good, *marked, *spam], "doc_id long, text string")
+    ratios = quality_filter.ngram_ratios(docs, docs.filter("doc_id < 30"))
+    assert {r.doc_id for r in quality_filter.judge_quality(docs, ratios).filter("kept").collect()} == {i for i, _ in good}
+
+
 PROSE = "<p>" + "A long paragraph, with commas, and enough words to read as prose. " * 3 + "</p>"
 TEXT = " ".join(("A long paragraph, with commas, and enough words to read as prose. " * 3).split())
 
