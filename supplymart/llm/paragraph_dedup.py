@@ -1,7 +1,8 @@
 """Passages that repeat across documents, found by MinHash banding of paragraphs.
 
-A paragraph is a line, cut further at sentence ends once it has ``MIN_WORDS``
-words, so that a passage is found inside another text's paragraph too. Its
+A paragraph begins at every sentence and every line and runs on, over short lines
+too, to the first end of one where it has ``MIN_WORDS`` words. So paragraphs overlap,
+and a passage is cut the same way whatever stands before it. A paragraph's
 MinHash values over five-word shingles are grouped into bands. Paragraphs that
 agree on a band are joined into families and verified by exact Jaccard
 similarity. With BANDS bands of ROWS values, a pair at similarity 0.8 meets
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
@@ -36,16 +37,22 @@ _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * ROWS, dtype=np
 
 def paragraphs(text: str) -> list[tuple[int, int]]:
     """Where each paragraph of MIN_WORDS words or more begins and ends."""
-    found, start = [], 0
+    parts, start = [], 0  # sentences and lines: begin, end, number of words
     for match in _END.finditer(text + "\n"):
-        line_ends = match[0] == "\n"
-        end = match.start() if line_ends else match.end()
+        end = match.start() if match[0] == "\n" else match.end()
         said = text[start:end]
-        if len(said) >= 2 * MIN_WORDS - 1 and len(said.split(None, MIN_WORDS - 1)) == MIN_WORDS:
-            found.append((end - len(said.lstrip()), end))
-            start = end
-        if line_ends:
-            start = match.end()
+        if n := len(said.split(None, MIN_WORDS)):
+            parts.append((end - len(said.lstrip()), end, n))
+        start = match.end()
+    found, words, after = [], 0, 0
+    for begin, _, n in parts:
+        while words < MIN_WORDS and after < len(parts):
+            words += parts[after][2]
+            after += 1
+        if words < MIN_WORDS:
+            break
+        found.append((begin, parts[after - 1][1]))
+        words -= n
     return found
 
 
@@ -74,6 +81,14 @@ def _cut(texts: pa.Array) -> pa.ListArray:
         ["start", "end", "paragraph", "bands", "text"]))
 
 
+def _joined(spans: str) -> Column:
+    """Sorted spans with overlapping ones made one."""
+    parted = lambda left, right: F.coalesce(left["end"] <= right["start"], F.lit(True))
+    begins = F.filter(spans, lambda s, i: parted(F.get(spans, i - 1), s))
+    ends = F.filter(spans, lambda s, i: parted(s, F.get(spans, i + 1)))
+    return F.zip_with(begins, ends, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document its passages that an earlier place holds: ``doc_id``, ``spans``
     (character offsets, end exclusive), ``copied_from`` (ids with the first
@@ -107,9 +122,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Written out, they meet their copies in a plain join, which splits a cluster with very many.
     originals = scratch.write(clustered.groupBy("cluster").agg(F.min(first).alias("first"), F.max(first).alias("last"))
                               .filter("first <> last").select("cluster", "first"), "first-copies")
-    removed = (clustered.join(originals, "cluster").filter(first != F.col("first"))
+    # What overlaps the first copy is no copy of it.
+    apart = (F.col("doc") != F.col("first.doc")) | (F.col("start") >= F.col("first.end"))
+    removed = (clustered.join(originals, "cluster").filter(apart)
                .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
-                                   F.array_sort(F.collect_set("first.doc")).alias("copied_from")))
+                                   F.array_sort(F.collect_set("first.doc")).alias("copied_from"))
+               .withColumn("spans", _joined("spans")))
     return (whole.select("doc").distinct().join(removed, "doc", "left").select(
         F.col("doc").alias("doc_id"),
         F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),

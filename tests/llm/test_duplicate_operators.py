@@ -78,3 +78,15 @@ def test_repeated_passages(spark):
     got = {r.doc_id: r for r in paragraph_dedup.repeated_passages(docs).collect()}
     assert got[2].copied_from == [1] and got[2].n_repeated_chars >= len(passage) - 5
     assert all(not got[i].spans for i in (1, 3, 4, 5))
+
+
+def test_passages_are_found_however_they_are_cut(spark):
+    verse = "\n".join(f"v{i} w{i} x{i}" for i in range(12))
+    eights = " ".join(" ".join(f"e{i}x{k}" for k in range(8)) + "." for i in range(7))
+    long_end = "Only three words. " + " ".join(f"n{i}" for i in range(60)) + "."
+    texts = [(1, f"one\n{verse}\nends"), (2, f"quite another start\n{verse}\nstops"), (3, eights),
+             (4, f"These eight words stand before all the others. {eights}"), (5, long_end)]
+    got = {r.doc_id: r for r in paragraph_dedup.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    said = {i: [t[s.start:s.end] for s in got[i].spans] for i, t in texts}
+    assert said == {1: [], 2: [verse], 3: [], 4: [eights], 5: []}
+    assert got[4].n_repeated_chars == len(eights) and got[4].copied_from == [3]
