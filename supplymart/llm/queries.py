@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.llm import (decontamination, html_extract, line_dedup, ngram_join, paragraph_dedup, quality_filter,
-                            sampled_pieces, token_counts, toxicity)
+from supplymart.llm import (decontamination, html_extract, importance_sampling, line_dedup, ngram_join,
+                            paragraph_dedup, prefix_trie, quality_filter, sampled_pieces, token_counts, toxicity,
+                            vector_search)
 from supplymart.session import ship_package
 
 
@@ -80,3 +81,24 @@ def documents_with_benchmark_items(spark: SparkSession, base_dir: str) -> DataFr
     found = decontamination.leaked_items(_table(spark, base_dir, "documents").select("doc_id", "text"),
                                          _table(spark, base_dir, "benchmark"))
     return found.select("doc_id", "leaked_items", (F.size("leaked_items") > 0).alias("contaminated"))
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prefixes that conversations share, after those of one group have got common first turns."""
+    turns = _table(spark, base_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return prefix_trie.prefix_nodes(prefix_trie.shared_heads(turns))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return vector_search.top_matches(vectors.filter("vec_id % 50 = 0"), vectors)
+
+
+def documents_drawn_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn in favour of n-grams that the benchmark's texts hold."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    gains = importance_sampling.bucket_gains(importance_sampling.bucket_counts(docs),
+                                             importance_sampling.bucket_counts(_table(spark, base_dir, "benchmark")))
+    weighed = importance_sampling.add_weights(docs, gains).drop("text")
+    return importance_sampling.draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
