@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from supplymart.session import checkpoint_root
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The path and its file system, of whatever kind the checkpoint folder is."""
     context = spark.sparkContext
     target = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,7 +39,7 @@ class Scratch:
     def write(self, df: DataFrame, label: str = "scratch") -> DataFrame:
         path = f"{checkpoint_root(self._spark)}/supplymart-tables/{label}-{uuid.uuid4().hex}"
         df.write.parquet(path)
-        target, files = _hadoop_path(self._spark, path)
+        target, files = hadoop_path(self._spark, path)
         files.deleteOnExit(target)
         table = self._spark.read.schema(df.schema).parquet(path)
         self._paths[id(table)] = (table, path)
@@ -48,7 +48,7 @@ class Scratch:
     def release(self, *tables: DataFrame) -> None:
         for table in tables:
             _, path = self._paths.pop(id(table))
-            target, files = _hadoop_path(self._spark, path)
+            target, files = hadoop_path(self._spark, path)
             files.delete(target, True)
 
 

@@ -80,38 +80,38 @@ def check_return_signs(returns: DataFrame) -> DataFrame:
                                   rate=F.coalesce(ratio(failed, total), F.lit(0.0))))
 
 
-def check_price_coverage(priced: DataFrame, threshold: float = PRICE_WINDOW_MISSING_SHARE) -> DataFrame:
+def price_window_counts(lines: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """One row of totals: dated order lines (``lines``), rows they give when joined to the price
+    windows in force (``priced``), and those without a window (``missing``).
+
+    Lines are counted per product and order date before the windows are joined, so
+    that join has a row for each product and day, however many lines a product has.
+    """
+    days = (lines.select("order_id", "product_id").join(orders.select("order_id", "order_date"), "order_id")
+            .groupBy("product_id", "order_date").agg(F.count(F.lit(1)).alias("_n")))
+    windows = history.select(F.col("product_id").alias("_product"), "effective_from", "effective_to")
+    in_force = ((F.col("product_id") == F.col("_product")) & (F.col("effective_from") <= F.col("order_date"))
+                & (F.col("effective_to").isNull() | (F.col("order_date") <= F.col("effective_to"))))
+    per_day = (days.join(windows, in_force, "left").groupBy("product_id", "order_date")
+               .agg(F.first("_n").alias("_n"), F.count("_product").alias("_windows")))
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    return per_day.agg(total(F.col("_n")).alias("lines"),
+                       total(F.col("_n") * F.greatest("_windows", F.lit(1))).alias("priced"),
+                       total(F.when(F.col("_windows") == 0, F.col("_n"))).alias("missing"))
+
+
+def check_price_coverage(counts: DataFrame, threshold: float = PRICE_WINDOW_MISSING_SHARE) -> DataFrame:
     """Priced rows without a price window; warns above the threshold share."""
-    failed = F.count_if(F.col("price_history_id").isNull())
-    total = F.count(F.lit(1))
-    return priced.agg(*check_row("price_window_missing", "all", failed, total,
-                                 warn=ratio(failed, total) > threshold))
+    failed, total = F.col("missing"), F.col("priced")
+    return counts.select(*check_row("price_window_missing", "all", failed, total,
+                                    warn=ratio(failed, total) > threshold))
 
 
-def check_price_overlap(priced: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+def check_price_overlap(counts: DataFrame) -> DataFrame:
     """Extra priced rows created by lines that fall into overlapping windows."""
-    dated = lines.join(orders.select("order_id"), "order_id", "left_semi")
-    parts = (priced.agg(F.count(F.lit(1)).alias("_priced"), F.lit(None).cast("bigint").alias("_lines"))
-             .unionByName(dated.agg(F.lit(None).cast("bigint").alias("_priced"),
-                                    F.count(F.lit(1)).alias("_lines"))))
-    counts = parts.agg(F.max("_priced").alias("_priced"), F.max("_lines").alias("_lines"))
-    return counts.select(*check_row("price_window_overlap", "all", F.col("_priced") - F.col("_lines"),
-                                    F.col("_lines")))
-
-
-def check_price_windows(priced: DataFrame, lines: DataFrame, orders: DataFrame,
-                        threshold: float = PRICE_WINDOW_MISSING_SHARE) -> DataFrame:
-    """Both price-window checks (missing and overlapping windows) from one pass over the priced rows."""
-    dated = lines.join(orders.select("order_id"), "order_id", "left_semi")
-    parts = (priced.agg(F.count(F.lit(1)).alias("_priced"),
-                        F.count_if(F.col("price_history_id").isNull()).alias("_missing"),
-                        F.lit(None).cast("bigint").alias("_lines"))
-             .unionByName(dated.agg(F.lit(None).cast("bigint").alias("_priced"),
-                                    F.lit(None).cast("bigint").alias("_missing"),
-                                    F.count(F.lit(1)).alias("_lines"))))
-    counts = parts.agg(*[F.max(c).alias(c) for c in ("_priced", "_missing", "_lines")])
-    missing = counts.select(*check_row("price_window_missing", "all", F.col("_missing"), F.col("_priced"),
-                                       warn=ratio(F.col("_missing"), F.col("_priced")) > threshold))
-    overlap = counts.select(*check_row("price_window_overlap", "all", F.col("_priced") - F.col("_lines"),
-                                       F.col("_lines")))
-    return union_checks(missing, overlap)
+    return counts.select(*check_row("price_window_overlap", "all", F.col("priced") - F.col("lines"), F.col("lines")))
+
+
+def check_price_windows(counts: DataFrame) -> DataFrame:
+    """Both price-window checks: missing and overlapping windows."""
+    return union_checks(check_price_coverage(counts), check_price_overlap(counts))

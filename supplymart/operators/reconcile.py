@@ -91,35 +91,26 @@ def return_sign_profile(returns: DataFrame) -> DataFrame:
         ratio(F.col("negative_rows"), F.col("rows")).alias("negative_share"))
 
 
-# Strings longer than this are counted by their SHA-256 digest, so long texts
-# (page HTML, API bodies) are never shuffled whole for a distinct count.
-DIGEST_ABOVE = 64
-
-
-def _distinct_key(df: DataFrame, col: str):
-    c = F.col(f"`{col}`")
-    if dict(df.dtypes)[col] != "string":
-        return c
-    # Tagged, so a short raw value can never equal the digest of a long one.
-    return F.when(F.length(c) > DIGEST_ABOVE, F.concat(F.lit("h:"), F.sha2(c, 256))) \
-        .otherwise(F.concat(F.lit("r:"), c))
-
-
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """Row, null and distinct counts for every column of one table, one aggregation pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, col in enumerate(df.columns):
-        aggs.append(F.count(F.col(f"`{col}`")).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(_distinct_key(df, col)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(col).alias("column_name"), F.col(f"_nn{i}").alias("_nn"),
-                 F.col(f"_d{i}").alias("distinct_count"))
-        for i, col in enumerate(df.columns)]))
-    return (wide.select(F.col("_rows").alias("row_count"), stacked.alias("_c"))
-            .select(F.lit(name).alias("table_name"), F.col("_c.column_name").alias("column_name"),
-                    "row_count", (F.col("row_count") - F.col("_c._nn")).alias("null_count"),
-                    F.col("_c.distinct_count").alias("distinct_count")))
+    """Row, null and distinct counts for every column of one table.
+
+    Each value becomes a narrow pair of its column's number and a 128-bit digest,
+    whatever its type and length; equal pairs are counted together before they are
+    shuffled, and the counts per column follow from the distinct pairs.
+    """
+    value = lambda i, c: F.struct(F.lit(i).alias("i"), F.when(c.isNotNull(), F.xxhash64(F.lit(1), c)).alias("a"),
+                                  F.when(c.isNotNull(), F.xxhash64(F.lit(2), c)).alias("b"))
+    values = df.select(F.inline(F.array(*[value(i, F.col(f"`{c}`")) for i, c in enumerate(df.columns)])))
+    known = F.col("a").isNotNull()
+    found = (values.groupBy("i", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("i").agg(F.sum("n").alias("rows"), F.sum(F.when(~known, F.col("n"))).alias("nulls"),
+                               F.count_if(known).alias("distinct_count")))
+    # An empty table has no values, but its columns are reported all the same.
+    columns = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "i int, column_name string")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return columns.join(found, "i", "left").select(
+        F.lit(name).alias("table_name"), "column_name", count("rows").alias("row_count"),
+        count("nulls").alias("null_count"), count("distinct_count"))
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

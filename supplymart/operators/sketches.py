@@ -2,7 +2,7 @@
 
 All three rely on mergeable sketches that Spark combines map-side, so a hot
 key (a route or month holding a third of the rows) never lands whole in one
-task: HyperLogLog++ for distinct counts, Greenwald-Khanna quantile summaries
+task: HyperLogLog for distinct counts, Greenwald-Khanna quantile summaries
 for percentiles, and the Misra-Gries style frequent-items counter.
 """
 
@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Months whose estimate is under this are recounted exactly, so small counts are exact.
-EXACT_BELOW = 200
+# Size of the distinct-count sketch: 2 ** 14 registers, a standard error of about 0.8 %.
+# Up to some hundred values it holds their hashes themselves, so small counts are exact.
+SKETCH_BITS = 14
 # Accuracy of the quantile summaries (rank error about 1/accuracy of the count).
 PERCENTILE_ACCURACY = 10000
 DELAY_QUANTILES = [0.5, 0.9, 0.95]
@@ -25,22 +24,10 @@ CANDIDATE_SUPPORT = 0.009
 
 
 def approx_ordering_outlets_by_month(orders: DataFrame) -> DataFrame:
-    """Per order month: exact order count and an estimate of distinct ordering outlets.
-
-    Estimates come from HyperLogLog++; months whose estimate is small are
-    recounted exactly (only their orders are read again), so counts under 100
-    are exact while large months never need an exact distinct pass.
-    """
-    monthly = orders.withColumn("month", F.trunc("order_date", "month"))
-    estimate = monthly.groupBy("month").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("outlet_id", DISTINCT_RSD).alias("_approx"))
-    small = estimate.filter(F.col("_approx") < EXACT_BELOW).select("month")
-    exact = (monthly.join(small, "month", "left_semi")
-             .groupBy("month").agg(F.count_distinct("outlet_id").alias("_exact")))
-    return (estimate.join(exact, "month", "left")
-            .select("month", "orders",
-                    F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_outlets")))
+    """Per order month: exact order count and an estimate of distinct ordering outlets."""
+    outlets = F.hll_sketch_estimate(F.hll_sketch_agg("outlet_id", F.lit(SKETCH_BITS)))
+    return (orders.groupBy(F.trunc("order_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), outlets.alias("approx_outlets")))
 
 
 def delay_percentiles_by_route(deliveries: DataFrame) -> DataFrame:

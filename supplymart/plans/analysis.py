@@ -13,8 +13,8 @@ from supplymart.plans import listings as listing_jobs
 from supplymart.sources.tables import RAW_TABLES, Tables
 
 
-def _priced(t: Tables) -> DataFrame:
-    return temporal.price_as_of_order(t.order_lines, t.order_headers, t.product_price_history)
+def _window_counts(t: Tables) -> DataFrame:
+    return quality.price_window_counts(t.order_lines, t.order_headers, t.product_price_history)
 
 
 def check_outlets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,31 +40,22 @@ def check_return_signs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_price_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines without a price window on their order date."""
-    return quality.check_price_coverage(_priced(Tables(spark, base_dir)))
+    return quality.check_price_coverage(_window_counts(Tables(spark, base_dir)))
 
 
 def check_price_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extra priced rows from overlapping price windows."""
-    t = Tables(spark, base_dir)
-    return quality.check_price_overlap(_priced(t), t.order_lines, t.order_headers)
+    return quality.check_price_overlap(_window_counts(Tables(spark, base_dir)))
 
 
 def core_checks(t: Tables) -> DataFrame:
     """Every check of the core build, from the raw tables."""
-    return core_checks_of(clean_outlets(t.outlets), t.order_lines, t.order_headers, t.deliveries,
-                          t.returns_credit_notes, _priced(t))
-
-
-def core_checks_of(outlets: DataFrame, lines: DataFrame, orders: DataFrame, deliveries: DataFrame,
-                   returns: DataFrame, priced: DataFrame) -> DataFrame:
-    """Every check of the core build over given (raw or mart) tables; the price
-    windows are joined once for both price checks."""
     return union_checks(
-        quality.check_outlets(outlets),
-        quality.check_unit_coverage(lines),
-        quality.check_time_parsing(orders, deliveries),
-        quality.check_return_signs(returns),
-        quality.check_price_windows(priced, lines, orders),
+        quality.check_outlets(clean_outlets(t.outlets)),
+        quality.check_unit_coverage(t.order_lines),
+        quality.check_time_parsing(t.order_headers, t.deliveries),
+        quality.check_return_signs(t.returns_credit_notes),
+        quality.check_price_windows(_window_counts(t)),
     )
 
 

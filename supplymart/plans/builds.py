@@ -1,7 +1,7 @@
 """Mart builds: core, freight, competitor listings and price gap, and the full rebuild.
 
-Each build reads the raw tables of a source folder, writes its marts (each
-replaced whole), publishes its views and logs its data checks, then returns a
+Each build reads the raw tables of a source folder, writes its marts, publishes
+them together, publishes its views and logs its data checks, then returns a
 DataFrame: the table counts for the core and full builds, the main table for
 the others. Later steps read the marts just written, which cuts the lineage
 and means a step never recomputes an earlier one.
@@ -19,8 +19,8 @@ from supplymart.operators import cleaning, freight, matching, metrics, pricing,
 from supplymart.plans import listings as listing_jobs
 from supplymart.plans.freight import DATE_FROM, DATE_TO, check_freight_coverage_rows
 from supplymart.sources import api_pages
-from supplymart.sources.marts import (counts_frame, mart_root, read_mart, register_views, report_checks,
-                                      write_mart)
+from supplymart.sources.marts import (MartBuild, counts_frame, mart_root, read_mart, register_views,
+                                      report_checks)
 from supplymart.sources.tables import Tables
 
 log = logging.getLogger("supplymart")
@@ -34,8 +34,13 @@ CORE_MARTS = ["dim_outlets", "fact_orders_clean", "fact_order_lines_clean", "fac
 
 
 def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
-    t = Tables(spark, base_dir)
-    root = mart_root(spark, base_dir)
+    with MartBuild(spark, mart_root(spark, base_dir)) as build:
+        counts = _write_core(Tables(spark, base_dir), build)
+    _publish_core_views(build)
+    return counts
+
+
+def _write_core(t: Tables, build: MartBuild) -> list[tuple[str, int]]:
     # Plans are built inside the worker threads, so their analysis overlaps too.
     marts = {
         "dim_outlets": lambda: cleaning.clean_outlets(t.outlets),
@@ -55,21 +60,20 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
     # (small dimension copies no longer wait behind the large facts). Each check
     # reads the marts it needs as soon as they are written (times already
     # parsed, price windows already joined), while the other writes go on.
-    def mart(name: str) -> DataFrame:
-        return read_mart(spark, root, name)
-
+    mart = build.read
     checks = {
         ("dim_outlets",): lambda: quality.check_outlets(mart("dim_outlets")),
         ("order_lines",): lambda: quality.check_unit_coverage(mart("order_lines")),
         ("fact_orders_clean", "fact_deliveries_clean"): lambda: quality.check_time_parsing(
             mart("fact_orders_clean"), mart("fact_deliveries_clean")),
         ("fact_returns_clean",): lambda: quality.check_return_signs(mart("fact_returns_clean")),
-        ("fact_order_lines_priced", "order_lines", "fact_orders_clean"): lambda: quality.check_price_windows(
-            mart("fact_order_lines_priced"), mart("order_lines"), mart("fact_orders_clean")),
+        ("order_lines", "fact_orders_clean"): lambda: quality.check_price_windows(
+            quality.price_window_counts(mart("order_lines"), mart("fact_orders_clean"), t.product_price_history)),
     }
+
     def write(name: str) -> int:
         partition_by, range_keys = PARTITIONING.get(name, (None, None))
-        return write_mart(marts[name](), root, name, partition_by, range_keys)
+        return build.write(name, marts[name](), partition_by, range_keys)
 
     with ThreadPoolExecutor(max_workers=len(marts) + len(checks)) as pool:
         writes = {name: pool.submit(write, name) for name in marts}
@@ -83,9 +87,13 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
         counts = [(name, writes[name].result()) for name in marts]
         for r in reports:
             r.result()
+    return counts
+
+
+def _publish_core_views(build: MartBuild) -> None:
     # The metric views read the marts (each read once); their plans are analysed in parallel.
     with ThreadPoolExecutor(max_workers=len(CORE_MARTS)) as pool:
-        m = dict(zip(CORE_MARTS, pool.map(mart, CORE_MARTS)))
+        m = dict(zip(CORE_MARTS, pool.map(build.read, CORE_MARTS)))
     views = {
         "fill_rate_by_outlet": lambda: metrics.fill_rate_by_outlet(
             m["fact_order_lines_clean"], m["fact_orders_clean"], m["dim_outlets"]),
@@ -105,7 +113,6 @@ def _core(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
     with ThreadPoolExecutor(max_workers=len(views)) as pool:
         for future in [pool.submit(publish, name) for name in views]:
             future.result()
-    return counts
 
 
 def build_core_marts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,12 +122,12 @@ def build_core_marts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _freight(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
     t = Tables(spark, base_dir)
-    root = mart_root(spark, base_dir)
     invoices = freight.freight_invoices(t.api_pages, DATE_FROM, DATE_TO).select(
         *freight.FREIGHT_INVOICE_COLUMNS)
-    counts = [("fact_freight_invoices", write_mart(invoices, root, "fact_freight_invoices")),
-              ("dim_carriers", write_mart(api_pages.read_carriers(t.api_pages), root, "dim_carriers"))]
-    billed = metrics.freight_cost_by_warehouse(t.warehouses, read_mart(spark, root, "fact_freight_invoices"),
+    with MartBuild(spark, mart_root(spark, base_dir)) as build:
+        counts = [("fact_freight_invoices", build.write("fact_freight_invoices", invoices)),
+                  ("dim_carriers", build.write("dim_carriers", api_pages.read_carriers(t.api_pages)))]
+    billed = metrics.freight_cost_by_warehouse(t.warehouses, build.read("fact_freight_invoices"),
                                                t.deliveries, t.order_lines)
     register_views({"freight_cost_real_by_warehouse": billed})
     report_checks(check_freight_coverage_rows(billed), "freight")
@@ -135,11 +142,9 @@ def build_freight_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _listings(spark: SparkSession, base_dir: str) -> list[tuple[str, int]]:
     t = Tables(spark, base_dir)
-    root = mart_root(spark, base_dir)
-    rows = listing_jobs.competitor_listings(t.site_pages)
-    count = write_mart(rows, root, "raw_competitor_listings")
-    report_checks(listing_jobs.listing_field_checks(read_mart(spark, root, "raw_competitor_listings")),
-                  "listings")
+    with MartBuild(spark, mart_root(spark, base_dir)) as build:
+        count = build.write("raw_competitor_listings", listing_jobs.competitor_listings(t.site_pages))
+    report_checks(listing_jobs.listing_field_checks(build.read("raw_competitor_listings")), "listings")
     return [("raw_competitor_listings", count)]
 
 
@@ -151,22 +156,20 @@ def build_competitor_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _price_gap(spark: SparkSession, base_dir: str, listings: DataFrame | None = None) -> list[tuple[str, int]]:
     t = Tables(spark, base_dir)
-    root = mart_root(spark, base_dir)
     if listings is None:
         listings = listing_jobs.materialized_listings(t)
-    counts = [("competitor_listings_matched_all",
-               write_mart(matching.match_listings(listings, t.products), root,
-                          "competitor_listings_matched_all"))]
-    matches = read_mart(spark, root, "competitor_listings_matched_all")
-    counts.append(("competitor_price_gap",
-                   write_mart(pricing.price_gap(matches, t.products), root, "competitor_price_gap")))
-    gaps = read_mart(spark, root, "competitor_price_gap")
-    position = pricing.price_position(pricing.top_skus_by_value(t.order_lines), t.products,
-                                      pricing.lowest_observed_price(gaps))
-    counts.append(("top20_skus_price_position_mumbai",
-                   write_mart(position, root, "top20_skus_price_position_mumbai")))
-    report_checks(listing_jobs.match_quality_checks(
-        matches, gaps, read_mart(spark, root, "top20_skus_price_position_mumbai")), "price_gap")
+    with MartBuild(spark, mart_root(spark, base_dir)) as build:
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            counts.append((name, build.write(name, rows)))
+            return build.read(name)
+
+        counts: list[tuple[str, int]] = []
+        matches = write("competitor_listings_matched_all", matching.match_listings(listings, t.products))
+        gaps = write("competitor_price_gap", pricing.price_gap(matches, t.products))
+        position = write("top20_skus_price_position_mumbai", pricing.price_position(
+            pricing.top_skus_by_value(t.order_lines), t.products, pricing.lowest_observed_price(gaps)))
+    report_checks(listing_jobs.match_quality_checks(matches, gaps, position), "price_gap")
     return counts
 
 
@@ -183,7 +186,7 @@ class BuildFailed(RuntimeError):
 def rebuild_all_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the core, freight, listing and price-gap builds in order, stopping at the first failure.
 
-    Every table is replaced whole, so a rerun, or a rerun after a stop,
+    Each build publishes its tables together, so a rerun, or a rerun after a stop,
     rebuilds everything with no manual cleanup.
     """
     root = mart_root(spark, base_dir)
