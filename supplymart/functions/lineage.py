@@ -26,6 +26,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return target, target.getFileSystem(context._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a storage fault raises instead of passing for "no"."""
+    target, files = hadoop_path(spark, path)
+    return files.exists(target)
+
+
 class Scratch:
     """Intermediate tables of one job, each in a new folder under the checkpoint folder.
 

@@ -14,24 +14,6 @@ def unicode_trim(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-def html_unescape(col: Column) -> Column:
-    """Decode HTML entities (named and numeric) on the JVM; null stays null."""
-    return F.when(
-        col.isNotNull(),
-        F.call_function("try_reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
-                        F.lit("unescapeHtml4"), F.replace(col, F.lit("&apos;"), F.lit("&#39;"))),
-    )
-
-
-def strip_tags(col: Column) -> Column:
-    return F.regexp_replace(col, r"<[^>]*>", " ")
-
-
-def class_token(token: str) -> str:
-    """Regex fragment matching a ``class`` attribute whose token list holds ``token``."""
-    return r"""class\s*=\s*["'](?:[^"']*\s)?""" + token + r"""(?:\s[^"']*)?["']"""
-
-
 def nullif_empty(col: Column) -> Column:
     return F.when(col != "", col)
 

@@ -1,18 +1,24 @@
 """Competitor listings from product cards: price cascade and listing fields.
 
-Cards come from ``sources.site_pages.extract_cards``. Every field is a
-regular-expression extraction on the card's markup, with HTML entities decoded
-before any number is read (otherwise ``&#8377;88`` would read as 8377). All
-work is JVM-side expressions, one card per row.
+Cards come from ``sources.site_pages.extract_cards``. One Arrow-batched function
+finds a card's elements and returns their texts, with entities decoded (otherwise
+``&#8377;88`` would read as 8377). Numbers, dates and parts are read from those
+texts by JVM-side expressions.
 """
 
 from __future__ import annotations
 
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from supplymart.functions.arith import to_decimal
-from supplymart.functions.text import class_token, html_unescape, nullif_empty, strip_tags, unicode_trim
+from supplymart.functions.markup import elements
+from supplymart.functions.text import nullif_empty, unicode_trim
 
 LISTING_COLUMNS = ["url", "position", "listing_id", "city", "title_raw", "retailer", "pack_size_raw",
                    "category", "price_inr", "mrp_inr", "availability", "rating", "rating_count",
@@ -22,17 +28,36 @@ LISTING_COLUMNS = ["url", "position", "listing_id", "city", "title_raw", "retail
 OUT_OF_STOCK_PHRASE = "unavailable"
 IN_STOCK_PHRASE = "in stock"
 
-_ANY = r"(?s)"
+# Where a card may show its price. The first that is present decides, even when it yields no number.
+PRICE_MARKUPS = {
+    "span": lambda e: e.tag == "span" and e.has_class("price"),
+    "paise": lambda e: e.tag == "span" and e.has_class("pricing-block") and e.attribute("data-price-paise") is not None,
+    "amount": lambda e: e.tag == "div" and e.has_class("amt"),
+    "selling": lambda e: e.tag == "b" and e.has_class("sellingPrice"),
+}
+
+
+def read_card(card_html: str) -> dict:
+    """Texts of a card's parts; those that it lacks are None."""
+    found = elements(card_html)
+    anchors = [e for e in found if e.tag == "a"]
+    title = next((e for e in found if e.tag == "strong" and any(a.start < e.start < a.end for a in anchors)), None)
+    kind, price = next(((k, e) for k, fits in PRICE_MARKUPS.items() for e in found if fits(e)), (None, None))
+    return {
+        "title": title and title.text(),
+        "href": anchors[0].attribute("href") if anchors else None,
+        "price_markup": kind,
+        "price": price and (price.attribute("data-price-paise") if kind == "paise" else price.text()),
+        "muted": [e.text() for e in found if e.tag == "div" and e.has_class("muted")][:3],
+    }
 
 
-def _element(tag: str, token: str) -> str:
-    """Regex capturing the inner markup of the first ``<tag class="… token …">``."""
-    return _ANY + r"<" + tag + r"\b[^>]*\b" + class_token(token) + r"[^>]*>(.*?)</" + tag + r"\s*>"
+_PARTS = pa.struct([(c, pa.string()) for c in ("title", "href", "price_markup", "price")] + [("muted", pa.list_(pa.string()))])
 
 
-def _text(fragment: Column) -> Column:
-    """Visible text of a fragment: tags become spaces, entities are decoded, ends trimmed."""
-    return unicode_trim(html_unescape(strip_tags(fragment)))
+@F.arrow_udf(from_arrow_type(_PARTS))
+def card_parts(card_html: pa.Array) -> pa.Array:
+    return pa.array([read_card(card or "") for card in card_html.to_pylist()], _PARTS)
 
 
 def _first_number(text: Column, pattern: str) -> Column:
@@ -40,14 +65,17 @@ def _first_number(text: Column, pattern: str) -> Column:
     return to_decimal(nullif_empty(F.regexp_replace(found, ",", "")))
 
 
-_PRICE_SPAN = _element("span", "price")
-_AMT_DIV = _element("div", "amt")
-_SELLING_B = _element("b", "sellingPrice")
-_PAISE_SPAN = (r"<span\b(?=[^>]*\b" + class_token("pricing-block") + r")"
-               r"(?=[^>]*\bdata-price-paise\s*=)[^>]*>")
-_PAISE_VALUE = r"""data-price-paise\s*=\s*["']([^"']*)["']"""
-_NUMBER = r"[\d,]+\.?\d*"
-_DECIMAL_NUMBER = r"[\d,]+\.\d+"
+_NUMBER = r"[0-9,]+\.?[0-9]*"
+_DECIMAL_NUMBER = r"[0-9,]+\.[0-9]+"
+
+
+def _price(parts: Column) -> Column:
+    text, markup = parts["price"], parts["price_markup"]
+    paise = F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"),
+                   (unicode_trim(text).try_cast("decimal(20,0)") / 100).cast("decimal(18,2)"))
+    return (F.when(markup == "paise", paise)
+            .when(markup == "amount", _first_number(text, _DECIMAL_NUMBER))
+            .otherwise(_first_number(text, _NUMBER)))
 
 
 def card_price(card: Column) -> Column:
@@ -57,18 +85,8 @@ def card_price(card: Column) -> Column:
     2. ``span.pricing-block`` with ``data-price-paise``: that integer / 100.
     3. ``div.amt``: the first number with a decimal point in its text.
     4. ``b.sellingPrice``: the first number in its text.
-    The first markup present decides, even when it yields no number.
     """
-    span_text = _text(F.regexp_extract(card, _PRICE_SPAN, 1))
-    paise = F.regexp_extract(F.regexp_extract(card, _PAISE_SPAN, 0), _PAISE_VALUE, 1)
-    paise_value = F.when(paise.rlike(r"^\s*[+-]?\d+\s*$"),
-                         (unicode_trim(paise).try_cast("decimal(20,0)") / 100).cast("decimal(18,2)"))
-    amt_text = _text(F.regexp_extract(card, _AMT_DIV, 1))
-    b_text = _text(F.regexp_extract(card, _SELLING_B, 1))
-    return (F.when(card.rlike(_PRICE_SPAN), _first_number(span_text, _NUMBER))
-            .when(card.rlike(_PAISE_SPAN), paise_value)
-            .when(card.rlike(_AMT_DIV), _first_number(amt_text, _DECIMAL_NUMBER))
-            .when(card.rlike(_SELLING_B), _first_number(b_text, _NUMBER)))
+    return _price(card_parts(card))
 
 
 def extract_prices(cards: DataFrame) -> DataFrame:
@@ -76,45 +94,27 @@ def extract_prices(cards: DataFrame) -> DataFrame:
     return cards.withColumn("price_inr", card_price(F.col("card_html")))
 
 
-_TITLE = _ANY + r"<a\b[^>]*>(?:(?!</a\s*>).)*?<strong\b[^>]*>(.*?)</strong\s*>"
-_FIRST_ANCHOR = r"<a\b[^>]*>"
-_HREF = r"""\bhref\s*=\s*["']([^"']*)["']"""
-_MUTED = _element("div", "muted")
-_MRP = r"MRP\s*₹\s*([\d,]+\.?\d*)"
-_RATING = r"rated\s*([\d.]+)\s*\((\d+)\)"
-_ISO_DATE = r"(\d{4}-\d{2}-\d{2})"
-
+_MRP = r"(?U)MRP\s*₹\s*([0-9,]+\.?[0-9]*)"
+_RATING = r"(?U)rated\s*([0-9.]+)\s*\(([0-9]+)\)"
+_ISO_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
-def _title(card: Column) -> Column:
-    inner = F.regexp_extract(card, _TITLE, 1)
-    text = unicode_trim(html_unescape(F.regexp_replace(inner, r"<[^>]*>", "")))
-    return F.when(card.rlike(_TITLE), text)
 
-
-def _product_url(card: Column) -> Column:
-    anchor = F.regexp_extract(card, _FIRST_ANCHOR, 0)
-    return F.when(anchor.rlike(_HREF), html_unescape(F.regexp_extract(anchor, _HREF, 1)))
-
-
-def extract_listings(cards: DataFrame) -> DataFrame:
+def extract_listings(cards: DataFrame, keep_card: bool = False) -> DataFrame:
     """The listing of each card: ids, title, URL, price and the three muted blocks.
 
     First muted block: retailer, pack size and category, split on ``" . "`` or,
     failing that, on ``·`` (all null with fewer than three parts). Second: MRP,
     availability and rating. Third: the last-seen date.
     """
-    card = F.col("card_html")
     keep = [c for c in cards.columns if c in ("page_id", "fetched_at")]
-    # Stage the projection so that each intermediate (the muted blocks and their
-    # decoded text) is computed once per card; Spark does not collapse projects
-    # that would repeat such expressions.
-    staged = cards.select(
-        "url", "position", "listing_id", "city", *keep,
-        _title(card).alias("title_raw"), card_price(card).alias("price_inr"),
-        _product_url(card).alias("product_url"),
-        F.regexp_extract_all(card, F.lit(_MUTED), 1).alias("_muted"))
-    staged = staged.select(
-        "*", *[_text(F.try_element_at(F.col("_muted"), F.lit(i))).alias(f"_b{i}") for i in (1, 2, 3)])
+    if keep_card:
+        keep.append("card_html")
+    # Stage the projection so that each intermediate is computed once per card.
+    parts = F.col("_card")
+    staged = (cards.withColumn("_card", card_parts("card_html")).select(
+        "url", "position", "listing_id", "city", *keep, parts["title"].alias("title_raw"),
+        _price(parts).alias("price_inr"), parts["href"].alias("product_url"),
+        *[F.try_element_at(parts["muted"], F.lit(i)).alias(f"_b{i}") for i in (1, 2, 3)]))
     dotted = F.split(F.col("_b1"), r" \. ")
     middot = F.split(F.col("_b1"), "·")
     parts = F.transform(F.when(F.size(dotted) > 1, dotted).otherwise(middot), lambda p: unicode_trim(p))
@@ -141,3 +141,6 @@ def extract_listings(cards: DataFrame) -> DataFrame:
         F.when(has_rating, F.col("_rating_count").try_cast("int")).alias("rating_count"),
         last_seen.alias("last_seen"), "product_url", *keep,
     )
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

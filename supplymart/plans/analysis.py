@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.functions.checks import union_checks
-from supplymart.operators import clusters, quality, reconcile, risk, sketches, temporal
+from supplymart.operators import clusters, quality, reconcile, risk, sketches
 from supplymart.operators.cleaning import clean_outlets
 from supplymart.plans import core
 from supplymart.plans import freight as freight_jobs
 from supplymart.plans import listings as listing_jobs
+from supplymart.sources.marts import MartBuild, mart_root
 from supplymart.sources.tables import RAW_TABLES, Tables
 
 
@@ -60,15 +61,22 @@ def core_checks(t: Tables) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every check of the core, freight, listing and matching builds in one report."""
+    """Every check of the core, freight, listing and matching builds in one report.
+
+    The report is published as mart ``data_quality_report``. Warnings are values in it
+    and never fail the run.
+    """
     t = Tables(spark, base_dir)
     run = listing_jobs.PriceGapRun(t)
-    return union_checks(
+    report = union_checks(
         core_checks(t),
         freight_jobs.check_freight_coverage_rows(freight_jobs.freight_cost_by_warehouse(spark, base_dir)),
         listing_jobs.listing_field_checks(run.listings),
         listing_jobs.match_quality_checks(run.matches, run.gaps, run.position),
     )
+    with MartBuild(spark, mart_root(spark, base_dir)) as build:
+        build.write("data_quality_report", report)
+    return build.read("data_quality_report")
 
 
 def outlet_collisions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -165,7 +165,7 @@ def _price_gap(spark: SparkSession, base_dir: str, listings: DataFrame | None =
             return build.read(name)
 
         counts: list[tuple[str, int]] = []
-        matches = write("competitor_listings_matched_all", matching.match_listings(listings, t.products))
+        matches = write(listing_jobs.MATCHES, matching.match_listings(listings, t.products))
         gaps = write("competitor_price_gap", pricing.price_gap(matches, t.products))
         position = write("top20_skus_price_position_mumbai", pricing.price_position(
             pricing.top_skus_by_value(t.order_lines), t.products, pricing.lowest_observed_price(gaps)))

@@ -11,39 +11,40 @@ from supplymart.functions.ranking import top_n
 from supplymart.operators import listings as listing_ops
 from supplymart.operators import matching, pricing
 from supplymart.sources import site_pages
+from supplymart.sources.marts import MartBuild, mart_root, report_checks
 from supplymart.sources.tables import Tables
 
+MATCHES = "competitor_listings_matched_all"
+
 
 # ---------------------------------------------------------------- operators on DataFrames
 
+def readable_pages(pages: DataFrame) -> DataFrame:
+    """City pages that were fetched, have no query string and are allowed by the robots rules."""
+    fetched = pages.filter((F.col("http_status") == 200) & F.col("city").isNotNull() & ~F.col("url").contains("?"))
+    return site_pages.keep_allowed(fetched, site_pages.robots_rules(pages))
+
+
 def crawlable_pages(pages: DataFrame) -> DataFrame:
-    """Listing pages a polite crawl reads: latest fetch of each allowed listing URL.
+    """Listing pages that a polite crawl reads (``url``, ``page_id``): the latest fetch of each.
 
-    A page qualifies when it was fetched successfully, belongs to a city, has
-    no query string, is allowed by the robots rules, and is either a first
-    listing page or one of the page URLs listed from a first page. The choice
-    is made on page metadata only; the pages themselves (with their HTML) are
-    picked by id at the end, so no HTML travels through the shuffles.
+    A readable page qualifies when it is a first listing page or one of the page URLs
+    listed from a first page. No HTML is shuffled.
     """
-    meta = pages.select("page_id", "url", "city", "fetched_at", "http_status")
-    ok = meta.filter((F.col("http_status") == 200) & F.col("city").isNotNull() & ~F.col("url").contains("?"))
-    allowed = (site_pages.url_allowed(ok.select("url"), site_pages.robots_rules(pages))
-               .filter(F.col("allowed")).select("url"))
     listed = site_pages.expand_page_urls(pages).select("url").distinct().withColumn("_listed", F.lit(True))
-    chosen = (ok.join(allowed, "url", "left_semi")
-              .join(listed, "url", "left")
-              .filter(F.col("url").endswith("index.html") | F.col("_listed").isNotNull())
-              .drop("_listed"))
-    return pages.join(site_pages.latest_per_url(chosen).select("page_id"), "page_id", "left_semi")
+    chosen = (readable_pages(pages).select("url", "page_id", "fetched_at").join(listed, "url", "left")
+              .filter(F.col("url").endswith("index.html") | F.col("_listed").isNotNull()))
+    return site_pages.latest_per_url(chosen).select("url", "page_id")
+
 
+def competitor_listings(pages: DataFrame) -> DataFrame:
+    """One listing per product card of the crawlable pages, keyed by (url, position).
 
-def competitor_listings(pages: DataFrame, keep_card: bool = False) -> DataFrame:
-    """One listing per product card of the crawlable pages, keyed by (url, position)."""
-    cards = site_pages.extract_cards(crawlable_pages(pages))
-    out = listing_ops.extract_listings(cards)
-    if keep_card:
-        return out.join(cards.select("url", "position", "card_html"), ["url", "position"])
-    return out.select(*listing_ops.LISTING_COLUMNS)
+    Listings are extracted where their page lies; only these small rows are then
+    joined to the chosen pages.
+    """
+    listings = listing_ops.extract_listings(site_pages.extract_cards(readable_pages(pages)))
+    return listings.join(crawlable_pages(pages), ["url", "page_id"], "left_semi").select(*listing_ops.LISTING_COLUMNS)
 
 
 def listing_field_checks(listings: DataFrame) -> DataFrame:
@@ -63,9 +64,8 @@ def listing_field_checks(listings: DataFrame) -> DataFrame:
     return union_checks(titles, prices)
 
 
-def match_quality_checks(matches: DataFrame, gaps: DataFrame, position: DataFrame,
-                         city: str = pricing.PRICE_CITY) -> DataFrame:
-    """Match rate, unmatched listings by reason, MRP mismatches, top SKUs without a city price."""
+def match_rate_checks(matches: DataFrame) -> DataFrame:
+    """Match rate, and unmatched listings by reason."""
     unmatched = F.col("matched_product_id").isNull()
     overall = matches.agg(*check_row("unmatched", "all", F.count_if(unmatched), F.count(F.lit(1))))
     # One row per match reason (matched rows share one): a window over these few
@@ -76,17 +76,25 @@ def match_quality_checks(matches: DataFrame, gaps: DataFrame, position: DataFram
                   .withColumn("_total", F.sum("_n").over(Window.partitionBy())))
     by_reason = (per_reason.filter("_unmatched")
                  .select(*check_row("unmatched", F.col("_reason"), F.col("_n"), F.col("_total"))))
+    return union_checks(overall, by_reason)
+
+
+def match_quality_checks(matches: DataFrame, gaps: DataFrame, position: DataFrame,
+                         city: str = pricing.PRICE_CITY) -> DataFrame:
+    """Match rate, unmatched listings by reason, MRP mismatches, top SKUs without a city price."""
     mismatch = gaps.agg(*check_row("mrp_mismatch", "all", F.count_if(F.col("mrp_mismatch_flag")),
                                    F.count(F.lit(1))))
     no_price = position.agg(*check_row("top_sku_without_city_price", city,
                                        F.count_if(F.col("lowest_observed_price_inr").isNull()),
                                        F.count(F.lit(1))))
-    return union_checks(overall, by_reason, mismatch, no_price)
+    return union_checks(match_rate_checks(matches), mismatch, no_price)
 
 
-def sample_failing_cards(listings_with_cards: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` cards (by url, position) whose listing has no price."""
-    failing = listings_with_cards.filter(F.col("price_inr").isNull())
+def sample_failing_cards(pages: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` cards (by url, position) of the crawlable pages whose listing has no price."""
+    listings = listing_ops.extract_listings(site_pages.extract_cards(readable_pages(pages)), keep_card=True)
+    failing = (listings.filter(F.col("price_inr").isNull())
+               .join(crawlable_pages(pages), ["url", "page_id"], "left_semi"))
     ranked = top_n(failing, [F.col("url").asc(), F.col("position").asc()], n)
     return ranked.select("rank", "url", "position", "listing_id", "card_html")
 
@@ -174,9 +182,16 @@ def score_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def match_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Best catalogue product (or the reason for none) for every listing."""
+    """Best catalogue product (or the reason for none) for every listing.
+
+    The matches are published as mart ``competitor_listings_matched_all``, and the match
+    rate and the reasons for failures are logged.
+    """
     t = Tables(spark, base_dir)
-    return matching.match_listings(materialized_listings(t), t.products).select(
+    with MartBuild(spark, mart_root(spark, base_dir)) as build:
+        build.write(MATCHES, matching.match_listings(materialized_listings(t), t.products))
+    report_checks(match_rate_checks(build.read(MATCHES)), "match_listings")
+    return build.read(MATCHES).select(
         "url", "position", "listing_id", "city", "matched_product_id", "matched_sku_code",
         "matched_product_name", "match_score", "match_reason")
 
@@ -215,7 +230,7 @@ def check_match_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_failing_card_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first few raw cards whose listing has no price."""
-    return sample_failing_cards(competitor_listings(Tables(spark, base_dir).site_pages, keep_card=True), n)
+    return sample_failing_cards(Tables(spark, base_dir).site_pages, n)
 
 
 # ---------------------------------------------------------------------------

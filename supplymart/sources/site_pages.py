@@ -3,22 +3,29 @@
 Nothing here fetches anything: the input is the table of stored pages
 (``page_id, url, city, fetched_at, http_status, html``). Robots rules, the
 listing-page list and the split of a page into product cards are all
-DataFrame jobs, so they run per page, in parallel, on the JVM.
+DataFrame jobs, so they run per page, in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from supplymart.functions.text import class_token, explode_prefixes, prefix_lengths, unicode_trim
+from supplymart.functions.markup import elements
+from supplymart.functions.text import unicode_trim
 
 ROBOTS_URL = "/robots.txt"
 
-# Opening tag of a product card: a div whose class list holds ``product-item``.
-CARD_OPEN = r"<(?i:div)\b[^>]*\b" + class_token("product-item")
-# "Page X of N" on a listing page (any case, any white space between words).
-PAGE_COUNT = r"(?i)page\s+(\d+)\s+of\s+(\d+)"
+# A product card is a div whose class list holds this token.
+CARD_CLASS = "product-item"
+# "Page X of N" on a listing page (any case, any white space between words, also as an entity).
+_SPACE = r"(?:\s|&nbsp;|&#160;|&#xA0;)+"
+PAGE_COUNT = rf"(?iU)page{_SPACE}[0-9]+{_SPACE}of{_SPACE}([0-9]+)"
 
 
 def latest_per_url(pages: DataFrame) -> DataFrame:
@@ -32,24 +39,24 @@ def latest_per_url(pages: DataFrame) -> DataFrame:
         .drop("_fetch_rank")
 
 
-RULE_TYPE = "array<struct<rule_order:int,allow:boolean,value:string>>"
+RULE_TYPE = "array<struct<allow:boolean,value:string>>"
 
 
-def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
+def robots_rules(pages: DataFrame, agent: str = "*") -> Column:
     """Allow and Disallow rules of the group for ``agent`` in the latest robots page.
 
-    One row per rule: ``rule_order`` (file order), ``allow`` and ``value``.
-    An empty Disallow value is dropped. A group starts at a User-agent line
-    that does not follow another User-agent line; blank and comment-only lines
-    are ignored. The robots file is one row, so its lines are folded with one
-    ``aggregate`` over the line array instead of windows and joins.
+    One array in file order, as a subquery that any query over URLs can use: the
+    rules come from a single file, so every task holds them and tests its URLs in
+    place. Null without a robots page. An empty Disallow value is dropped. A group
+    starts at a User-agent line that does not follow another User-agent line; blank
+    and comment-only lines are ignored.
     """
-    robots = latest_per_url(pages.filter((F.col("url") == ROBOTS_URL) & (F.col("http_status") == 200)))
+    robots = (pages.filter((F.col("url") == ROBOTS_URL) & (F.col("http_status") == 200))
+              .agg(F.max_by("html", F.struct("fetched_at", "page_id")).alias("html")))
 
-    def parse(line, i):
+    def parse(line):
         text = unicode_trim(F.regexp_replace(line, r"#.*$", ""))
-        return F.struct((i + 1).cast("int").alias("line_no"),
-                        F.lower(unicode_trim(F.regexp_extract(text, r"^([^:]*):", 1))).alias("field"),
+        return F.struct(F.lower(unicode_trim(F.regexp_extract(text, r"^([^:]*):", 1))).alias("field"),
                         unicode_trim(F.regexp_extract(text, r"^[^:]*:(.*)$", 1)).alias("value"),
                         (text != "").alias("used"))
 
@@ -59,8 +66,7 @@ def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
         star = F.when(x["used"] & is_agent, starts_or_joins).otherwise(acc["star"])
         keep = (x["used"] & x["field"].isin("allow", "disallow") & acc["star"]
                 & ~((x["field"] == "disallow") & (x["value"] == "")))
-        rule = F.struct(x["line_no"].alias("rule_order"), (x["field"] == "allow").alias("allow"),
-                        x["value"].alias("value"))
+        rule = F.struct((x["field"] == "allow").alias("allow"), x["value"].alias("value"))
         return F.struct(F.when(x["used"], is_agent).otherwise(acc["in_agents"]).alias("in_agents"),
                         star.alias("star"),
                         F.when(keep, F.array_append(acc["rules"], rule)).otherwise(acc["rules"]).alias("rules"))
@@ -68,74 +74,77 @@ def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
     start = F.struct(F.lit(False).alias("in_agents"), F.lit(False).alias("star"),
                      F.array().cast(RULE_TYPE).alias("rules"))
     lines = F.transform(F.split("html", r"\r?\n|\r"), parse)
-    return (robots.select(F.explode(F.aggregate(lines, start, step)["rules"]).alias("r"))
-            .select("r.rule_order", "r.allow", "r.value"))
-
+    return robots.select(F.aggregate(lines, start, step)["rules"]).scalar()
 
-def url_allowed(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per distinct URL, ``allowed`` by the first rule (in file order) that prefixes it.
 
-    Rule matching is an equi-join: the URL's prefixes at each distinct rule
-    length are looked up among the rule values, so the cost grows with URLs ×
-    distinct rule lengths, not with URLs × rules. A bare row per URL keeps URLs
-    that no rule can prefix, and one aggregation per URL both deduplicates and
-    picks the first matching rule (no match means allowed).
-    """
-    prefixes = explode_prefixes(urls.select("url"), "url", prefix_lengths(rules, "value"), "value")
-    rows = prefixes.unionByName(urls.select("url", F.lit(None).cast("string").alias("value")))
-    return (rows.join(rules, "value", "left")
-            .groupBy("url")
-            .agg(F.coalesce(F.min_by("allow", "rule_order"), F.lit(True)).alias("allowed")))
+def keep_allowed(pages: DataFrame, rules: Column) -> DataFrame:
+    """Rows whose URL the rules allow: the first rule that begins it, in file order, decides."""
+    matching = F.filter("_rules", lambda rule: F.startswith(F.col("url"), rule["value"]))
+    allowed = F.coalesce(F.try_element_at(matching, F.lit(1))["allow"], F.lit(True))
+    return pages.withColumn("_rules", rules).filter(allowed).drop("_rules")
 
 
 def filter_allowed_urls(pages: DataFrame) -> DataFrame:
     """Distinct stored URLs (other than the robots page) that the rules allow."""
     urls = pages.filter(F.col("url") != ROBOTS_URL).select("url")
-    return url_allowed(urls, robots_rules(pages)).filter(F.col("allowed")).select("url")
+    return keep_allowed(urls, robots_rules(pages)).distinct()
 
 
-def first_listing_pages(pages: DataFrame) -> DataFrame:
-    """Latest successful fetch of each city's first listing page (``…/index.html``)."""
-    first = pages.filter((F.col("http_status") == 200) & F.col("city").isNotNull()
-                         & F.col("url").endswith("/index.html") & ~F.col("url").contains("?"))
-    return latest_per_url(first)
+def page_count(html: Column) -> Column:
+    """N of the first "page X of N"; 1 when absent."""
+    return F.coalesce(F.regexp_extract(html, PAGE_COUNT, 1).try_cast("int"), F.lit(1))
 
 
 def expand_page_urls(pages: DataFrame) -> DataFrame:
     """One row per first listing page and page number 1..N, with the page's URL.
 
-    N is read from "page X of N" on the first page (1 when absent); page k > 1
-    lives at ``index_p<k>.html`` beside ``index.html``.
+    First pages are the latest successful fetches of each city's ``…/index.html``. N is
+    read from "page X of N" on the first page; page k > 1 lives at
+    ``index_p<k>.html`` beside ``index.html``.
     """
-    first = first_listing_pages(pages).select(
-        "city", F.col("url").alias("first_url"),
-        F.coalesce(F.regexp_extract("html", PAGE_COUNT, 2).try_cast("int"), F.lit(1)).alias("_n"),
-        F.col("html").rlike(PAGE_COUNT).alias("_has"))
-    n = F.when(F.col("_has"), F.col("_n")).otherwise(F.lit(1))
-    expanded = first.select("city", "first_url",
-                            F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).alias("page"))
+    first = pages.filter((F.col("http_status") == 200) & F.col("city").isNotNull()
+                         & F.col("url").endswith("/index.html") & ~F.col("url").contains("?"))
+    # The count is read before pages are compared, so no HTML is shuffled.
+    counted = latest_per_url(first.select("url", "page_id", "fetched_at", "city", page_count(F.col("html")).alias("_n")))
+    expanded = counted.select("city", F.col("url").alias("first_url"),
+                              F.explode(F.sequence(F.lit(1), F.greatest("_n", F.lit(1)))).alias("page"))
     base = F.regexp_replace("first_url", r"index\.html$", "")
     url = F.when(F.col("page") == 1, F.col("first_url")).otherwise(
         F.concat(base, F.lit("index_p"), F.col("page").cast("string"), F.lit(".html")))
     return expanded.select("city", "first_url", F.col("page").cast("int"), url.alias("url"))
 
 
-def extract_cards(pages: DataFrame) -> DataFrame:
-    """One row per product card of every successful page, in document order.
+def split_cards(html: str) -> list[dict]:
+    """Product cards of a page in document order: ``listing_id`` and ``card_html``.
 
-    A page is split on the opening tag of each card; the text before the first
-    card is dropped. ``card_html`` runs from the card's opening tag to the next
-    card (the last card also carries the page's tail).
+    A card ends at its own closing tag. One inside another is a card of its own and
+    is left out of the outer one's markup.
     """
-    # A page that starts with a card has no preamble part, so its positions shift by one.
-    parts = (pages.filter(F.col("http_status") == 200)
-             .select("page_id", "url", "city",
-                     F.col("html").rlike("^" + CARD_OPEN).cast("int").alias("_lead"),
-                     F.posexplode(F.split("html", "(?=" + CARD_OPEN + ")")).alias("_pos", "card_html")))
-    cards = (parts.filter(F.col("card_html").rlike("^" + CARD_OPEN))
-             .withColumn("position", (F.col("_pos") + F.col("_lead")).cast("int")))
-    id_pattern = r"""^<[^>]*?\bdata-listing-id\s*=\s*["']([^"']*)["']"""
-    listing_id = F.when(F.col("card_html").rlike(id_pattern),
-                        F.regexp_extract("card_html", id_pattern, 1))
-    return cards.select("page_id", "url", "city", "position", listing_id.alias("listing_id"),
-                        "card_html")
+    cards = [e for e in elements(html) if e.tag == "div" and e.has_class(CARD_CLASS)]
+    found = []
+    for i, card in enumerate(cards, start=1):
+        markup, at = "", card.start
+        while i < len(cards) and cards[i].start < card.end and at < card.end:
+            if cards[i].start >= at:
+                markup, at = markup + html[at:cards[i].start], cards[i].end
+            i += 1
+        found.append({"listing_id": card.attribute("data-listing-id"), "card_html": markup + html[at:card.end]})
+    return found
+
+
+_CARDS = pa.list_(pa.struct([("listing_id", pa.string()), ("card_html", pa.string())]))
+
+
+@F.arrow_udf(from_arrow_type(_CARDS))
+def _cards(html: pa.Array) -> pa.Array:
+    return pa.array([split_cards(page or "") for page in html.to_pylist()], _CARDS)
+
+
+def extract_cards(pages: DataFrame) -> DataFrame:
+    """One row per product card of every successful page, in document order."""
+    cards = (pages.filter(F.col("http_status") == 200)
+             .select("page_id", "url", "city", F.posexplode(_cards("html")).alias("_pos", "_card")))
+    return cards.select("page_id", "url", "city", (F.col("_pos") + 1).alias("position"), "_card.*")
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,6 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplymart.functions.lineage import path_exists
 from supplymart.functions.timeparse import parse_ymd_hms
 from supplymart.operators import listings as listing_ops
 from supplymart.operators.cleaning import clean_outlets, normalize_invoices
@@ -92,11 +93,10 @@ def run_until_caught_up(updates: DataFrame, query: str, checkpoint: str, sink: s
 
 def latest_versions(spark: SparkSession, sink: str, keys: list[str], schema_df: DataFrame) -> DataFrame:
     """Current value of every key: its row from the highest batch that updated it."""
-    try:
-        rows = spark.read.parquet(sink)
-    except Exception:
+    if not path_exists(spark, sink):
         # Nothing has been committed yet: an empty result with the update schema.
         return spark.createDataFrame([], schema_df.schema)
+    rows = spark.read.parquet(sink)
     latest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return rows.join(latest, [*keys, "batch_id"]).drop("batch_id")
 
@@ -170,9 +170,8 @@ def stream_invoice_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     run_until_caught_up(updates, "stream_invoice_ingest", checkpoint, sink)
 
     bad_checkpoint, bad_sink = stream_paths(spark, base_dir, "stream_invoice_ingest_quarantine")
-    parsed = F.from_json("body", "invoices ARRAY<STRING>, results ARRAY<STRING>, data ARRAY<STRING>")
-    malformed = (pages.filter((F.col("endpoint") == INVOICE_ENDPOINT) & (F.col("http_status") == 200))
-                 .filter(parsed.isNull()))
+    malformed = pages.filter((F.col("endpoint") == INVOICE_ENDPOINT) & (F.col("http_status") == 200)
+                             & F.try_parse_json("body").isNull())
     run_until_caught_up(malformed, "stream_invoice_ingest_quarantine", bad_checkpoint, bad_sink,
                         output_mode="append")
 
@@ -193,15 +192,9 @@ def _listing_batch(source_dir: str, sink: str):
         spark = batch.sparkSession
         pages = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{table_files_glob('site_pages')}"),
                         "site_pages")
-        rules = site_pages.robots_rules(pages)
-        fresh = batch.filter((F.col("http_status") == 200) & F.col("city").isNotNull()
-                             & ~F.col("url").contains("?"))
-        allowed = site_pages.url_allowed(fresh.select("url"), rules).filter("allowed")
-        fresh = fresh.join(allowed.select("url"), "url", "left_semi")
-        manifest = fresh.select(
-            "url", "page_id", "fetched_at",
-            F.when(F.col("html").rlike(site_pages.PAGE_COUNT),
-                   F.regexp_extract("html", site_pages.PAGE_COUNT, 2).try_cast("int")).alias("page_count"))
+        fresh = batch.filter((F.col("http_status") == 200) & F.col("city").isNotNull() & ~F.col("url").contains("?"))
+        fresh = site_pages.keep_allowed(fresh, site_pages.robots_rules(pages))
+        manifest = fresh.select("url", "page_id", "fetched_at", site_pages.page_count(F.col("html")).alias("page_count"))
         manifest.write.mode("overwrite").parquet(f"{sink}/pages/batch_id={batch_id}")
         cards = site_pages.extract_cards(fresh)
         listings = listing_ops.extract_listings(cards)
@@ -214,9 +207,9 @@ def stream_listing_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Competitor listings kept current from stored pages arriving as a stream.
 
     Only successful city pages without a query string that the robots rules
-    allow are extracted. A page seen again replaces its earlier listings; the
-    current table keeps each URL's latest fetch, limited to first pages and the
-    page URLs they list.
+    allow are extracted, and pages that later rules forbid leave the result. A page
+    seen again replaces its earlier listings; the current table keeps each URL's
+    latest fetch, limited to first pages and the page URLs they list.
     """
     checkpoint, sink = stream_paths(spark, base_dir, "stream_listing_extract")
     pages = stream_table(spark, base_dir, "site_pages")
@@ -224,13 +217,13 @@ def stream_listing_extract(spark: SparkSession, base_dir: str) -> DataFrame:
          .foreachBatch(_listing_batch(base_dir, sink))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    try:
-        seen = spark.read.parquet(f"{sink}/pages")
-        rows = spark.read.parquet(f"{sink}/listings")
-    except Exception:
+    if not path_exists(spark, f"{sink}/pages"):
         return spark.createDataFrame([], "url string, position int, listing_id string, city string, "
                                          "title_raw string, price_inr decimal(18,2), "
                                          "mrp_inr decimal(18,2), availability string")
+    stored = conform(spark.read.parquet(f"{base_dir.rstrip('/')}/{table_files_glob('site_pages')}"), "site_pages")
+    rows = spark.read.parquet(f"{sink}/listings")
+    seen = site_pages.keep_allowed(spark.read.parquet(f"{sink}/pages"), site_pages.robots_rules(stored))
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     # One row per page URL: the window runs over the fetches of a single page.
     latest = (seen.withColumn("_r", F.row_number().over(w)).filter("_r = 1")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplymart.functions.lineage import path_exists
 from supplymart.operators.cleaning import normalize_invoices
 from supplymart.session import output_root, source_tag
 from supplymart.sources.api_pages import INVOICE_COLUMNS, invoice_records
@@ -28,10 +29,7 @@ _STORED = [*INVOICE_COLUMNS, "last_fetched_at", "last_response_id", "last_record
 
 
 def _commits(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/_commits")
-    except Exception:
-        return None
+    return spark.read.parquet(f"{table}/_commits") if path_exists(spark, f"{table}/_commits") else None
 
 
 def current_state(spark: SparkSession, table: str) -> tuple[int, object, object]:

@@ -5,8 +5,6 @@ Used only by the tests as an independent way to read product cards.
 
 from __future__ import annotations
 
-import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from html.parser import HTMLParser
 
 VOID = {"img", "br", "meta", "link", "input", "hr", "source", "area", "base", "col", "embed", "wbr"}
@@ -70,19 +68,3 @@ def parse(html: str) -> Node:
 
 def cards(html: str) -> list[Node]:
     return [n for n in parse(html).iter() if n.tag == "div" and "product-item" in n.classes()]
-
-
-def _first(card, pred):
-    for n in card.iter():
-        if pred(n):
-            return n
-    return None
-
-
-def _money(text):
-    if text is None:
-        return None
-    try:
-        return Decimal(text.replace(",", "")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    except InvalidOperation:
-        return None

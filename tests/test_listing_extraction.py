@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from supplymart.functions.markup import elements
 from supplymart.operators import listings as listing_ops
 from supplymart.sources import site_pages
 from supplymart.sources.tables import read_table
@@ -33,6 +34,11 @@ PRICE_CASES = [
     ('<div class="card product-item"><b class="sellingPrice">INR 229.86</b></div>', "229.86"),
     ('<div class="card product-item"><span class="price">,</span></div>', None),
     ('<div class="card product-item"><p>no price</p></div>', None),
+    ('<div class="card product-item"><span class="price"><span>R</span>88.50</span></div>', "88.50"),
+    ('<div class="card product-item"><span class="price">1<b>0</b>9</span></div>', "109.00"),
+    ('<div class="card product-item"><div class="amt"><div>Rs.</div><div>7.25</div></div></div>', "7.25"),
+    ('<div class="card product-item"><span data-class="price">5</span></div>', None),
+    ('<div class="card product-item"><!-- <span class="price">5</span> --></div>', None),
 ]
 
 
@@ -58,3 +64,25 @@ def test_availability_and_muted_separators(spark):
     assert [g["availability"] for g in got] == ["OUT_OF_STOCK", "IN_STOCK", None]
     assert got[0]["title_raw"] == "Acme Oats 400G" and got[0]["pack_size_raw"] == "400 g"
     assert str(got[0]["mrp_inr"]) == "1150.00" and got[0]["rating_count"] == 31
+
+
+def test_cards_end_at_their_own_closing_tag():
+    card = '<div class="card product-item" data-listing-id="{}"><div><div>{}</div></div></div>'
+    page = (f'<div><!-- {card.format(0, "x")} --><div data-class="product-item">no</div>{card.format(1, "a")} between '
+            f'{card.format("2&amp;3", "b")}</div><span class="price">5.00</span>')
+    assert site_pages.split_cards(page) == [{"listing_id": "1", "card_html": card.format(1, "a")},
+                                            {"listing_id": "2&3", "card_html": card.format("2&amp;3", "b")}]
+
+
+def test_cards_inside_cards_and_without_closing_tags():
+    page = '<div class="product-item">a<div class=product-item>b</div>c</div><DIV class="x product-item">d<p>e'
+    assert [c["card_html"] for c in site_pages.split_cards(page)] == [
+        '<div class="product-item">ac</div>', "<div class=product-item>b</div>", '<DIV class="x product-item">d<p>e']
+    many = site_pages.split_cards('<div class="product-item">' * 3000)
+    assert len(many) == 3000 and {c["card_html"] for c in many} == {'<div class="product-item">'}
+    assert site_pages.split_cards("") == site_pages.split_cards("</div><p") == []
+
+
+def test_markup_of_any_length_is_read_in_linear_time():
+    found = elements("<div>" * 80_000 + "</b>" * 80_000)
+    assert len(found) == 80_000 and {e.end for e in found} == {80_000 * 9}

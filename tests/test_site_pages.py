@@ -49,13 +49,16 @@ def test_expand_page_urls_and_crawlable(spark):
                            ("/city/x/s00/index.html?p=2", "x", 200, first),
                            ("/city/x/archive/s00/index.html", "x", 200, first),
                            ("/city/y/s00/index.html", "y", 200, "no count here"),
-                           ("/city/y/s00/index_p2.html", "y", 404, "")])
+                           ("/city/y/s00/index_p2.html", "y", 404, ""),
+                           ("/city/z/s00/index.html", "z", 200, "Page\u00a01 of&nbsp;2")])
     urls = {(r.first_url, r.page, r.url) for r in site_pages.expand_page_urls(pages).collect()}
     assert ("/city/x/s00/index.html", 3, "/city/x/s00/index_p3.html") in urls
     assert ("/city/y/s00/index.html", 1, "/city/y/s00/index.html") in urls
     assert len([u for u in urls if u[0] == "/city/x/s00/index.html"]) == 3
+    assert len([u for u in urls if u[0] == "/city/z/s00/index.html"]) == 2
     crawl = {r.url for r in crawlable_pages(pages).collect()}
-    assert crawl == {"/city/x/s00/index.html", "/city/x/s00/index_p2.html", "/city/y/s00/index.html"}
+    assert crawl == {"/city/x/s00/index.html", "/city/x/s00/index_p2.html", "/city/y/s00/index.html",
+                     "/city/z/s00/index.html"}
 
 
 def test_cards_positions_and_ids(spark):
