@@ -1,12 +1,14 @@
 """Matching against a brute-force implementation of the same rules, and unit edge cases."""
 
 import os
+import random
 import re
 from difflib import SequenceMatcher
 
 import pytest
 from pyspark.sql import functions as F
 
+from supplymart.functions import similarity
 from supplymart.functions.similarity import ratcliff_obershelp
 from supplymart.operators import matching, pricing
 from supplymart.plans.listings import competitor_listings
@@ -134,3 +136,18 @@ def test_price_gap_mrp_check(spark):
     flags = sorted(pricing.price_gap(matches, zero).collect(), key=lambda r: r.position)
     assert [r.mrp_mismatch_flag for r in flags] == [True, True, False, True]
     assert all(r.mrp_diff_pct is None and r.price_gap_pct is None for r in flags)
+
+
+def test_best_match_equals_scoring_all_and_scores_few(monkeypatch):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("ABCDEFG") for _ in range(rng.randrange(2, 6)))
+    names = [" ".join(word() for _ in range(3)) for _ in range(60)] + ["", "AB", "ab"]
+    candidates = [{"id": i, "name": n} for i, n in enumerate(names + names[:10])]
+    scored, exact = [], similarity.ratcliff_obershelp
+    monkeypatch.setattr(similarity, "ratcliff_obershelp", lambda a, b: scored.append(b) or exact(a, b))
+    titles = [names[3], names[5] + " X", "AB", "", "ZZZ", *(f"{word()} {word()}" for _ in range(30))]
+    for title in titles:
+        best = max(((exact(title, c["name"].upper()), -c["id"]) for c in candidates))
+        assert similarity.best_match(title, candidates) == {"score": best[0], "score_3dp": round(best[0], 3), "id": -best[1]}
+    assert len(scored) < len(titles) * len(candidates) / 2
+    assert similarity.best_match("A", []) is None
