@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside a folder; none if it doesn't exist."""
+    target, files = hadoop_path(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(target) if f.isDirectory()] if files.exists(target) else []
+
+
 class Scratch:
     """Intermediate tables of one job, each in a new folder under the checkpoint folder.
 

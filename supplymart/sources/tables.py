@@ -55,9 +55,19 @@ REQUIRED_COLUMNS: dict[str, str] = {
     "site_pages": (
         "page_id BIGINT, url STRING, city STRING, fetched_at TIMESTAMP, http_status INT, html STRING"
     ),
+    "price_changes": (
+        "price_change_id BIGINT, product_id BIGINT, effective_from DATE, mrp DECIMAL(18,2), "
+        "currency STRING, change_reason STRING"
+    ),
+    "delivery_feed": (
+        "record_id BIGINT, delivery_id BIGINT, order_id BIGINT, planned_arrival TIMESTAMP_NTZ, "
+        "received_at TIMESTAMP_NTZ, delay_minutes INT, delivery_status STRING"
+    ),
 }
 
-RAW_TABLES = tuple(REQUIRED_COLUMNS)
+# Logs that other departments keep beside the operational tables; most jobs don't read them.
+LOG_TABLES = ("price_changes", "delivery_feed")
+RAW_TABLES = tuple(name for name in REQUIRED_COLUMNS if name not in LOG_TABLES)
 
 
 def required_schema(name: str) -> StructType:

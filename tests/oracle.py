@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from supplymart.sources.tables import RAW_TABLES
+from supplymart.sources.tables import REQUIRED_COLUMNS
 
 
 def duck_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in REQUIRED_COLUMNS:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
