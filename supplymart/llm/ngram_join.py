@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
-from supplymart.functions.lineage import Scratch, broadcast_if_small
+from supplymart.functions.lineage import Scratch
 
 # Shingles that one search task holds of a large family, and of small ones together.
 TASK_SHINGLES = 1_500_000
@@ -233,7 +233,7 @@ def key_families(keyed: DataFrame) -> DataFrame:
     shared = Scratch(keyed.sparkSession).write(
         keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .filter("first < last").select("key", "first"), "shared-keys")
-    edges = keyed.join(broadcast_if_small(shared), "key").filter("id <> first").select("id", "first")
+    edges = keyed.hint("merge").join(shared, "key").filter("id <> first").select("id", "first")
     families = connected_components(edges).toDF("id", "family")
     return families.unionByName(families.select(F.col("family").alias("id"), "family").distinct())
 

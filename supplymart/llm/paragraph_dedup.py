@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
-from supplymart.functions.lineage import Scratch, broadcast_if_small
+from supplymart.functions.lineage import Scratch
 from supplymart.llm.ngram_join import key_families, least_shingles, search_families, text_slices
 
 MIN_WORDS = 12
@@ -114,7 +114,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     members = scratch.write(key_families(keyed).withColumn("n", F.lit(2 * MIN_WORDS)), "passage-families")
     # Equal paragraphs are merged before they are shuffled.
     texts = (placed.select(F.col("paragraph").alias("id"), "text")
-             .join(broadcast_if_small(members.select("id")), "id", "left_semi").dropDuplicates(["id"]))
+             .hint("merge").join(members.select("id"), "id", "left_semi").dropDuplicates(["id"]))
     links = connected_components(search_families(members, texts, SHINGLE, PERCENT)).toDF("paragraph", "cluster")
     links = scratch.write(links, "passage-clusters")
 
