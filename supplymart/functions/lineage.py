@@ -14,7 +14,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplymart.session import checkpoint_root
 
@@ -64,12 +63,6 @@ class Scratch:
             files.delete(target, True)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """A written table of a few numbers per row, to be broadcast if it has ``max_rows`` at
-    most; beyond that Spark shuffles it with the other side of a join."""
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared checkpoint folder and read it back."""
     return Scratch(df.sparkSession).write(df, label)
