@@ -12,11 +12,11 @@ import inspect
 import logging
 import sys
 
-from supplymart.plans import analysis, builds, core, freight, listings, reports
+from supplymart.plans import analysis, builds, changes, core, freight, listings, reports
 from supplymart.session import build_session
-from supplymart.streaming import ingest, upsert
+from supplymart.streaming import closed_days, ingest, upsert
 
-_MODULES = [core, freight, reports, listings, analysis, builds, ingest, upsert]
+_MODULES = [core, freight, reports, listings, analysis, changes, builds, ingest, closed_days, upsert]
 
 
 def jobs() -> dict:

@@ -36,7 +36,7 @@ def test_rebuild_is_idempotent_and_restarts_after_a_failed_step(spark):
     assert set(first) >= set(builds.CORE_MARTS) | {"fact_freight_invoices", "dim_carriers", "competitor_price_gap"}
     # The published views answer parameterised SQL.
     n = spark.sql("SELECT count(*) AS n FROM fill_rate_by_outlet WHERE region_id = :r", args={"r": 1}).first().n
-    assert n >= 0
+    assert n == core.fill_rate_by_outlet(spark, folder).filter("region_id = 1").count() > 0
 
 
 def _billed(spark, totals):

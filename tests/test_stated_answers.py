@@ -1,11 +1,13 @@
 """Metrics and price checks on a few hand-made rows with stated answers."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 
 from supplymart.functions.components import connected_components
-from supplymart.operators import pricing
+from supplymart.operators import metrics, pricing, quality, reports
+from supplymart.plans import listings
 
 
 def test_long_chains_are_one_component(spark):
@@ -24,3 +26,92 @@ def test_exactly_the_tolerance_is_no_mismatch(spark, ours, theirs, flag):
         f"match_score int, price_inr {money}, mrp_inr {money}")
     products = spark.createDataFrame([(1, Decimal(ours))], f"product_id long, mrp_inr {money}")
     assert pricing.price_gap(matches, products, 10.0).first().mrp_mismatch_flag is flag
+
+
+MONEY = "decimal(18,2)"
+
+
+def _rows(df):
+    return sorted((tuple(float(v) if isinstance(v, Decimal) else v for v in r) for r in df.collect()), key=str)
+
+
+def test_cold_chain_counts_delivery_rows_by_chilled_orders(spark):
+    products = spark.createDataFrame([(1, 1), (2, 0)], "product_id long, is_chilled int")
+    # Order 10 is chilled through one line; order 12 has only an unknown product and drops out.
+    lines = spark.createDataFrame([(10, 1), (10, 2), (11, 2), (12, 9)], "order_id long, product_id long")
+    deliveries = spark.createDataFrame([(10, 1), (10, 1), (10, None), (11, 0), (12, 1)],
+                                       "order_id long, temperature_excursion_flag int")
+    cold = metrics.cold_chain_excursions(deliveries, lines, products)
+    assert _rows(cold) == [(0, 1, 0, 0.0), (1, 3, 2, 200 / 3)]
+    assert _rows(reports.cold_chain_comparison(cold)) == [(3, 200 / 3, 1, 0.0)]
+    assert _rows(reports.cold_chain_comparison(cold.filter("has_chilled_item = 0"))) == [(None, None, 1, 0.0)]
+
+
+def test_returns_are_ranked_by_value_with_nulls_last(spark):
+    pairs = spark.createDataFrame([("A", "DAMAGED", 1, 2, Decimal(5)), (None, "EXPIRED", 1, 2, Decimal(9)), ("B", None, 1, 2, None),
+                                   ("A", None, 1, 2, Decimal(5)), ("B", "DAMAGED", 1, 2, None)],
+                                  f"abc_class string, return_reason_code string, return_count long, total_return_qty long, "
+                                  f"total_credit_note_value_inr {MONEY}")
+    got = [(r["rank"], r.abc_class, r.return_reason_code) for r in reports.returns_ranking(pairs).orderBy("rank").collect()]
+    assert got == [(1, None, "EXPIRED"), (2, "A", "DAMAGED"), (3, "A", None), (4, "B", "DAMAGED"), (5, "B", None)]
+
+
+@pytest.fixture
+def gaps(spark):
+    rows = [("/a", 1, "mumbai", 1, "90", "-10", -10.0, False), ("/a", 2, "mumbai", 1, "95", "-5", -5.0, False),
+            ("/a", 3, "mumbai", 1, "10", "-90", -90.0, True), ("/a", 4, "mumbai", 1, None, None, None, False),
+            ("/b", 1, "delhi", 1, "20", "-80", -80.0, False), ("/a", 5, "mumbai", 2, "60", "10", 20.0, False)]
+    money = lambda v: v and Decimal(v)
+    return spark.createDataFrame([(u, p, c, i, money(price), money(gap), pct, flag) for u, p, c, i, price, gap, pct, flag in rows],
+                                 f"url string, position int, city string, matched_product_id long, price_inr {MONEY}, "
+                                 f"price_gap_inr {MONEY}, price_gap_pct double, mrp_mismatch_flag boolean")
+
+
+def test_lowest_price_and_position_use_validated_prices_of_the_city(spark, gaps):
+    lowest = pricing.lowest_observed_price(gaps)
+    assert _rows(lowest) == [(1, 90.0, 2), (2, 60.0, 1)]
+    top = spark.createDataFrame([(1, 2, Decimal(500)), (2, 1, Decimal(400)), (3, 7, Decimal(300)), (4, 8, None)],
+                                f"rank int, product_id long, total_order_value_inr {MONEY}")
+    products = spark.createDataFrame([(1, "S1", "One", Decimal(100)), (2, "S2", "Two", Decimal(0)), (7, "S7", "Seven", Decimal(9))],
+                                     f"product_id long, sku_code string, product_name string, mrp_inr {MONEY}")
+    assert _rows(pricing.price_position(top, products, lowest)) == [
+        (1, 2, "S2", "Two", 500.0, 0.0, 60.0, 60.0, None), (2, 1, "S1", "One", 400.0, 100.0, 90.0, -10.0, -10.0),
+        (3, 7, "S7", "Seven", 300.0, 9.0, None, None, None), (4, 8, None, None, None, None, None, None, None)]
+
+
+def test_price_index_groups_by_city_and_category(spark, gaps):
+    categories = spark.createDataFrame([("/a", 1, "Dairy"), ("/a", 2, "Dairy"), ("/a", 5, "Dairy"), ("/b", 1, None)],
+                                       "url string, position int, category string")
+    assert _rows(pricing.competitor_price_index_by_city(gaps, categories)) == [
+        ("delhi", None, 1, -80.0, 1.0, 1), ("mumbai", "Dairy", 3, 5 / 3, 2 / 3, 2)]
+
+
+def test_listing_checks_and_failing_cards(spark):
+    rows = spark.createDataFrame([("delhi", "IN_STOCK", "", Decimal(1)), ("delhi", None, None, None), (None, "IN_STOCK", "t", None)],
+                                 f"city string, availability string, title_raw string, price_inr {MONEY}")
+    got = {(r.check, r.group): (r.failed, r.total) for r in listings.listing_field_checks(rows).collect()}
+    assert got == {("missing_title", "all"): (2, 3), ("missing_price", "all"): (2, 3), ("missing_price", "city:delhi"): (1, 2),
+                   ("missing_price", "city:null"): (1, 1), ("missing_price", "availability:IN_STOCK"): (1, 2),
+                   ("missing_price", "availability:null"): (1, 1)}
+    card = lambda i, price: f'<div class="product-item" data-listing-id="{i}"><b class="sellingPrice">{price}</b></div>'
+    pages = spark.createDataFrame(
+        [(1, "/city/x/b/index.html", "x", dt.datetime(2026, 1, 1), 200, card(1, "5") + card(2, "-")),
+         (2, "/city/x/a/index.html", "x", dt.datetime(2026, 1, 1), 200, card(3, "-")),
+         (3, "/city/x/a/index.html", "x", dt.datetime(2026, 1, 2), 200, card(4, "-")), (4, "/c.html", "x", dt.datetime(2026, 1, 1), 200, card(5, "-"))],
+        "page_id long, url string, city string, fetched_at timestamp, http_status int, html string")
+    assert _rows(listings.sample_failing_cards(pages)) == [(1, "/city/x/a/index.html", 1, "4", card(4, "-")),
+                                                           (2, "/city/x/b/index.html", 2, "2", card(2, "-"))]
+
+
+def test_price_windows_are_counted_without_joining_lines(spark):
+    day = lambda d: dt.date(2026, 1, d)
+    orders = spark.createDataFrame([(1, day(5)), (2, day(20))], "order_id long, order_date date")
+    lines = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (2, 8), (2, None), (9, 7)], "order_id long, product_id long")
+    history = spark.createDataFrame([(7, day(1), day(10)), (7, day(5), None), (8, day(21), None)],
+                                    "product_id long, effective_from date, effective_to date")
+    # Two lines in two windows, one line in one, two without any; the unknown order's line has no date.
+    counts = quality.price_window_counts(lines, orders, history)
+    assert _rows(counts) == [(5, 7, 2)]
+    assert [(r.check, r.failed, r.total) for r in quality.check_price_windows(counts).collect()] == [
+        ("price_window_missing", 2, 7), ("price_window_overlap", 2, 5)]
+    assert _rows(quality.price_window_counts(lines.limit(0), orders, history)) == [(0, 0, 0)]
