@@ -13,7 +13,7 @@ aggregation and adaptive skew-join splitting absorb them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.arith import money, ratio
@@ -26,8 +26,8 @@ MIN_ROUTE_DELIVERIES = 10
 OTIF_GRACE_MINUTES = 60
 
 
-def _eaches_per_order(lines: DataFrame) -> DataFrame:
-    """One row per order: summed ordered and delivered eaches and its line count.
+def _eaches_per_order(lines: DataFrame, **also: Column) -> DataFrame:
+    """One row per order: summed ordered and delivered eaches, its line count and ``also`` other aggregates.
 
     Sums ignore nulls and stay null when every value is null, so summing these
     per-order figures again equals summing the lines directly.
@@ -38,6 +38,7 @@ def _eaches_per_order(lines: DataFrame) -> DataFrame:
         F.sum("ordered_eaches").alias("ordered_eaches"),
         F.sum("delivered_eaches").alias("delivered_eaches"),
         F.count(F.lit(1)).alias("line_rows"),
+        *[total.alias(name) for name, total in also.items()],
     )
 
 
@@ -50,8 +51,9 @@ def _active_outlets(outlets: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fill rate
 
 def fill_rate_base(lines: DataFrame, orders: DataFrame, outlets: DataFrame,
-                   period: tuple[str, str] | None = None) -> DataFrame:
-    """Per-order eaches of kept orders joined to their active, non-test outlet.
+                   period: tuple[str, str] | None = None, **also: Column) -> DataFrame:
+    """Per-order eaches (and ``also`` other line aggregates) of kept orders joined to their
+    active, non-test outlet.
 
     Orders whose status is exactly ``CANCELLED`` or null are left out, as are
     test and deleted outlets. ``period`` is a half-open ``[start, end)`` range
@@ -62,7 +64,7 @@ def fill_rate_base(lines: DataFrame, orders: DataFrame, outlets: DataFrame,
         kept = kept.filter((F.col("order_date") >= F.lit(period[0]).cast("date"))
                            & (F.col("order_date") < F.lit(period[1]).cast("date")))
     outlet_dim = _active_outlets(outlets).filter(~F.col("is_test"))
-    return (_eaches_per_order(lines)
+    return (_eaches_per_order(lines, **also)
             .join(kept.select("order_id", "outlet_id", "order_date"), "order_id")
             .join(outlet_dim.select("outlet_id", "outlet_code", "outlet_name",
                                     F.col("city_clean").alias("city"), "region_id"),
@@ -91,14 +93,14 @@ def fill_rate_by_outlet(lines: DataFrame, orders: DataFrame, outlets: DataFrame,
 
 # ---------------------------------------------------------------- OTIF
 
-def _otif_per_delivery(deliveries: DataFrame, grace: int) -> DataFrame:
-    """One row per delivery id with its row count and on-time counts.
+def _otif_per_delivery(deliveries: DataFrame, grace: int, *keep: str) -> DataFrame:
+    """One row per delivery id with its row count, on-time counts and columns to ``keep``.
 
-    Rows sharing a delivery id are copies, so the id determines the order.
+    Rows sharing a delivery id are copies, so the id determines all other columns.
     """
     delivered = F.col("delivery_status") == "DELIVERED"
     delay = F.col("delay_minutes")
-    return deliveries.groupBy("delivery_id", "order_id").agg(
+    return deliveries.groupBy("delivery_id", "order_id", *keep).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delivered & (delay <= grace)).alias("otif_grace"),
         F.count_if(delivered & (delay <= 0)).alias("otif_strict"),
@@ -106,11 +108,12 @@ def _otif_per_delivery(deliveries: DataFrame, grace: int) -> DataFrame:
 
 
 def otif_base(deliveries: DataFrame, orders: DataFrame, outlets: DataFrame,
-              grace: int = OTIF_GRACE_MINUTES) -> DataFrame:
-    """Per-delivery on-time counts joined to the order and its active, non-test outlet."""
+              grace: int = OTIF_GRACE_MINUTES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-delivery on-time counts, with columns to ``keep``, joined to the order and its
+    active, non-test outlet."""
     outlet_dim = (_active_outlets(outlets).filter(~F.col("is_test"))
                   .select("outlet_id", "outlet_code", "region_id"))
-    return (_otif_per_delivery(deliveries, grace)
+    return (_otif_per_delivery(deliveries, grace, *keep)
             .join(orders.select("order_id", "outlet_id", "order_date"), "order_id")
             .join(outlet_dim, "outlet_id"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.arith import money
@@ -26,6 +26,11 @@ PRICE_GAP_COLUMNS = ["url", "position", "listing_id", "city", "matched_product_i
                      "mrp_mismatch_flag", "price_gap_inr", "price_gap_pct"]
 
 
+def mrp_difference(theirs: Column, ours: Column) -> Column:
+    """How far two MRPs are apart, in percent of ours; null if either is null or ours is 0."""
+    return F.when(ours != 0, (F.abs(theirs - ours).cast("double") / ours.cast("double")) * 100)
+
+
 def price_gap(matches: DataFrame, products: DataFrame, tolerance: float = MRP_TOLERANCE_PCT) -> DataFrame:
     """Matched listings with our current MRP, the MRP check and the price gap.
 
@@ -37,13 +42,12 @@ def price_gap(matches: DataFrame, products: DataFrame, tolerance: float = MRP_TO
     ours = products.select(F.col("product_id").alias("matched_product_id"),
                            F.col("mrp_inr").alias("our_mrp_inr"))
     theirs, our = F.col("mrp_inr"), F.col("our_mrp_inr")
-    diff_pct = F.when(our != 0, (F.abs(theirs - our).cast("double") / our.cast("double")) * 100)
     flag = (F.when(our == 0, F.coalesce(theirs != 0, F.lit(False)))
             .otherwise(F.coalesce(F.abs(theirs - our) * 100 > our * F.lit(Decimal(str(tolerance))), F.lit(False))))
     gap = (F.col("price_inr") - our).cast("decimal(18,2)")
     return (matches.filter(F.col("matched_product_id").isNotNull())
             .join(ours, "matched_product_id", "left")
-            .withColumn("mrp_diff_pct", diff_pct)
+            .withColumn("mrp_diff_pct", mrp_difference(theirs, our))
             .withColumn("mrp_mismatch_flag", flag)
             .withColumn("price_gap_inr", gap)
             .withColumn("price_gap_pct", F.when(our != 0, (F.col("price_gap_inr").cast("double")

@@ -49,7 +49,7 @@ def price_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
-_SERVICE_OUTLETS = "SELECT * FROM outlets WHERE is_deleted = 0 AND NOT starts_with(outlet_code, 'TST')"
+SERVICE_OUTLETS = "SELECT * FROM outlets WHERE is_deleted = 0 AND NOT starts_with(outlet_code, 'TST')"
 
 _LINE_EACHES = """
     SELECT order_id, product_id,
@@ -58,7 +58,7 @@ _LINE_EACHES = """
     FROM order_lines"""
 
 DAILY_OUTLET_SERVICE_SQL = f"""
-WITH kept AS ({_SERVICE_OUTLETS}),
+WITH kept AS ({SERVICE_OUTLETS}),
 fill AS (
   SELECT order_date, outlet_id, CAST(SUM(ordered) AS BIGINT) AS ordered, CAST(SUM(delivered) AS BIGINT) AS delivered
   FROM ({_LINE_EACHES}) JOIN order_headers USING (order_id) JOIN kept USING (outlet_id)
@@ -76,7 +76,7 @@ FILL_RATE_CHANGE_DRIVERS_SQL = f"""
 WITH sold AS (
   SELECT region_id, CAST(date_trunc('week', order_date) AS DATE) AS week, outlet_id, l.product_id, category,
          coalesce(ordered, 0) AS ordered, coalesce(delivered, 0) AS delivered
-  FROM ({_LINE_EACHES}) l JOIN order_headers USING (order_id) JOIN ({_SERVICE_OUTLETS}) USING (outlet_id)
+  FROM ({_LINE_EACHES}) l JOIN order_headers USING (order_id) JOIN ({SERVICE_OUTLETS}) USING (outlet_id)
   LEFT JOIN products p ON p.product_id = l.product_id WHERE order_status <> 'CANCELLED'),
 totals AS (SELECT region_id, week, SUM(ordered) AS ordered, SUM(delivered) AS delivered FROM sold GROUP BY ALL),
 weeks AS (
