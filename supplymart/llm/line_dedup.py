@@ -124,12 +124,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, doc_id: str = "d
     Rows that share id and text count as one document, and null ids come before
     all others. Columns of the input named ``n_removed_lines`` are replaced.
     """
-    removed = repeated_lines(docs, min_chars, doc_id, text).select(
-        F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("removed").alias("_removed"))
-    lines = F.split(text, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    return (docs.join(removed, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_digest")), "left")
-            .withColumn("n_removed_lines", F.coalesce(F.size("_removed"), F.lit(0)).cast("long"))
-            .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text))
-                        .otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")))
-            .drop("_id", "_digest", "_removed"))
+    removed = repeated_lines(docs, min_chars, doc_id, text)
+    # Named through their own table, these columns may also be columns of the input.
+    id_, digest, numbers = removed["id"], removed["digest"], removed["removed"]
+    lines = F.split(docs[text], "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    new = {"n_removed_lines": F.coalesce(F.size(numbers), F.lit(0)).cast("long"),
+           text: F.when(numbers.isNull(), docs[text])
+           .otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))}
+    names = [*docs.columns, *({"n_removed_lines"} - set(docs.columns))]
+    return (docs.join(removed, docs[doc_id].eqNullSafe(id_) & (F.xxhash64(docs[text]) == digest), "left")
+            .select(*[new[c].alias(c) if c in new else docs[f"`{c}`"] for c in names]))

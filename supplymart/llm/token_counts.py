@@ -29,6 +29,8 @@ REMEMBERED = 400_000
 # Characters of one slice of a long text; a slice's pre-tokens are held at once.
 SLICE = 1_000_000
 
+# White space as the library's patterns have it; Python's also counts U+001C to U+001F.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SLICE_END = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -88,7 +90,8 @@ class TokenCounter:
                 if len(split(known + chars[start])) == 1:
                     runs.append(f"{re.escape(chars[start])}-{re.escape(chars[end - 1])}")
         letter, digit = "".join(kinds["a"]), "".join(kinds["1"])
-        return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+")
+        return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{WHITE}{letter}{digit}]+"
+                          rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
     def count(self, text: str) -> int:
         if self._special and (found := self._special.findall(text)):

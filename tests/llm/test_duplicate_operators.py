@@ -26,6 +26,15 @@ def test_later_copies_of_line_runs_go(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_keeps_columns_with_any_name(spark):
+    line = "a line of text that is long enough to be a run of its own"
+    docs = spark.createDataFrame([(1, "p", line, 5, 7), (2, "q", f"{line}\nnew", 6, 8), (3, "r", None, 6, 8)],
+                                 "doc_id long, _id string, text string, removed int, n_removed_lines int")
+    got = line_dedup.remove_repeated_lines(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [(1, "p", line, 5, 0), (2, "q", "new", 6, 1), (3, "r", None, 6, 0)]
+
+
 def test_short_lines_that_several_documents_hold_go(spark):
     texts = {1: "All rights reserved.\none\n}\n}\n}", 2: "two\nAll rights reserved.\n}\n}\n}", 3: "Home\nNews\nAbout us\nthree",
              4: "Home\nNews\nAbout us\nfour", 5: "la la la\nfive\nla la la", 6: "版权所有不得转载\n六", 7: "七\n版权所有不得转载"}

@@ -14,7 +14,8 @@ from supplymart.session import ship_package
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD = ["", " ", "  two  spaces ", "it's 12 o'clock\n\n  x\t", "▁mark▁", "日本語 é 😀 ՘", "x" * 3000, "\x00 ￿",
-       "a<|endoftext|>b", "It's one. It's one. It's one. It's one. It's one."]
+       "a<|endoftext|>b", "It's one. It's one. It's one. It's one. It's one.",
+       "\x1c's \x1d\x1e a\x1f\x1f b \x85\xa0c\u2003 \u3000d"]
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -123,6 +124,14 @@ def test_quality_counts_equal_a_plain_count(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain(r.text or "")
 
 
+def test_quality_keeps_other_columns_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 9), (1, "a b", "x", 9), (None, "", "y", 9), (None, None, "z", 9)],
+                                 "doc_id long, text string, text_digest string, n_words int")
+    judged = quality_filter.judge_quality(docs, quality_filter.ngram_ratios(docs, docs.select("doc_id")))
+    assert sorted((r.text_digest, r.n_words, r.kept) for r in judged.collect()) == [
+        ("x", 2, False), ("x", 2, False), ("y", 0, False), ("z", 0, False)]
+
+
 def test_quality_verdict(spark):
     good = [(i, f"the river runs past the old stone bridge near town number {i}") for i in range(40)]
     bad = [(100 + i, f"xx$$$ yy%%% zz&&& qq$$$ ww%%% ee&&& rr$$$ tt%%% uu&&& ii$$$ {i}$$$") for i in range(20)]
