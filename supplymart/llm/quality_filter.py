@@ -44,7 +44,7 @@ def _words(text: Column) -> Column:
 def _digest(text: str) -> list[Column]:
     """Two hashes by which equal texts are known; a null text equals an empty one."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    return [F.xxhash64(whole), F.xxhash64(F.lit(WINDOW), whole)]
+    return [F.xxhash64(whole).alias("a"), F.xxhash64(F.lit(WINDOW), whole).alias("b")]
 
 
 def _by_word(texts: DataFrame) -> DataFrame:
@@ -71,18 +71,17 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _with_stats(docs: DataFrame, text: str, stats: DataFrame, names: list[str]) -> DataFrame:
     """Every row of ``docs`` with the statistics of its text."""
-    kept = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c not in names])
-    a, b = _digest(text)
-    stats = stats.select(F.struct("a", "b").alias("text_digest"), F.struct(*names).alias("text_stats"))
-    key, values = stats["text_digest"], stats["text_stats"]
-    return kept.join(stats, (a == key["a"]) & (b == key["b"])).select(
-        *[kept[f"`{c}`"] for c in kept.columns], *[values[name].alias(name) for name in names])
+    kept, key = [c for c in docs.columns if c not in names], "text_digest"
+    while key in kept:
+        key = f"_{key}"
+    # Rows travel with the digest, so the text itself only does where it is asked for.
+    keyed = docs.select(*[F.col(f"`{c}`") for c in kept], F.struct(*_digest(text)).alias(key))
+    return keyed.join(stats.select(F.struct("a", "b").alias(key), *names), key).select(*[f"`{c}`" for c in kept], *names)
 
 
 def _counted(docs: DataFrame, text: str) -> DataFrame:
     """Digest (``a``, ``b``), ``words`` and base counts of each row's text."""
-    a, b = _digest(text)
-    df = docs.select(a.alias("a"), b.alias("b"), F.coalesce(F.col(text), F.lit("")).alias("whole"))
+    df = docs.select(*_digest(text), F.coalesce(F.col(text), F.lit("")).alias("whole"))
     # Each step is a column of its own because an expression used twice would be computed twice.
     df = df.withColumn("words", _words(F.col("whole")))
     df = df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
