@@ -6,8 +6,8 @@ training sample, and its size. A gated recurrent layer reads windows of words
 in both directions, attention pools its states, and a text's score is that of
 its most toxic window. Windows overlap by half and cover the whole text.
 
-The network is trained in numpy on a bounded sample of labelled texts
-(``per_class`` of each class, chosen by a hash of the id). Only whole texts
+The network is trained in numpy, by one task, on a bounded sample of labelled
+texts (``per_class`` of each class, chosen by a hash of the id). Only whole texts
 carry labels, so each text teaches through its currently worst window. The
 leanings that a training text sees are taken from the other folds, as they
 would otherwise betray its own label.
@@ -15,6 +15,7 @@ would otherwise betray its own label.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -263,15 +264,20 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> ToxicityMo
 
     An id with several labels counts as toxic if one of them says so; null ids
     and labels are left out. Documents that repeat an id may all take part.
+    Only the model reaches the driver: training takes many times its memory.
     """
+    def learn(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        return pa.table({"model": [pickle.dumps(train(sample["text"].to_pylist(), sample["toxic"].to_pylist()))]})
+
     known = (labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
              .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     chosen = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
-    # At most 2 * per_class ids, so the broadcast is bounded; so is what reaches the driver.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return train(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    # At most 2 * per_class ids, so the broadcast is bounded; so is what the task gets.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    trained = sample.groupBy().applyInArrow(learn, "model binary").first()
+    return pickle.loads(trained["model"]) if trained else train([], [])
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -108,6 +109,23 @@ def test_toxicity_on_held_out_texts():
     assert toxicity.train(["a"], [0]).score(pa.array(["a"])).tolist() == [0.0]
 
 
+def test_toxicity_is_not_trained_in_the_driver(spark):
+    # Made-up texts: one invented rude word marks the toxic ones.
+    texts = [(i, f"sun tree{i} walk river{' blarghead' * (i % 2)}", i % 2) for i in range(200)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+        assert tracemalloc.get_traced_memory()[1] < 12_000_000
+    finally:
+        tracemalloc.stop()
+    taught = sorted((r.doc_id, r.text, r.toxic) for r in rows.filter(~toxicity.held_out(rows["doc_id"])).collect())
+    same = toxicity.train([t for _, t, _ in taught], [y for _, _, y in taught])
+    probe = pa.array(["sun walk", "river blarghead"])
+    assert model.score(probe).tolist() == pytest.approx(same.score(probe).tolist(), abs=1e-4)
+    assert toxicity.fit(rows.select("doc_id", "text"), rows.select("doc_id", "toxic").limit(0)).network is None
+
+
 def test_quality_counts_equal_a_plain_count(spark):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
