@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
@@ -38,6 +38,7 @@ from supplymart.functions.lineage import Scratch
 TASK_SHINGLES = 1_500_000
 SHARED_SHINGLES = 300_000
 BATCH_BYTES = 8_000_000
+BATCH_KEYS = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,13 +106,16 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def _runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Begin and end of runs of items whose sizes add up to about ``most``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=0)).tolist()
+    return ((a, b) for a, b in zip([0, *cuts], [*cuts, len(sizes)]) if a < b)
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in runs of about BATCH_BYTES."""
-    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
-    cuts = np.flatnonzero(np.diff(sizes // BATCH_BYTES, prepend=0)).tolist()
-    for a, b in zip([0, *cuts], [*cuts, len(texts)]):
-        if a < b:
-            yield texts[a:b]
+    for a, b in _runs(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), BATCH_BYTES):
+        yield texts[a:b]
 
 
 def _grade_starts(percent: int) -> list[int]:
@@ -223,18 +227,38 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _merged_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each key once, with the smallest of its ids in the batch; the key's other ids as links to that ``first`` one."""
+    for batch in batches:
+        counts = pc.list_value_length(batch["keys"]).fill_null(0).to_numpy(zero_copy_only=False)
+        for a, b in _runs(counts, BATCH_KEYS):
+            ids = np.repeat(batch["id"][a:b].to_numpy(), counts[a:b])
+            keys = batch["keys"][a:b].flatten().to_numpy()
+            order = np.lexsort((ids, keys))
+            ids, keys = ids[order], keys[order]
+            new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+            first = ids[new][np.cumsum(new) - 1]
+            links = np.unique(np.stack([ids, first])[:, ids != first], axis=1)
+            is_link = np.repeat([False, True], [new.sum(), links.shape[1]])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.append(ids[new], links[0])),
+                pa.array(np.append(keys[new], links[0]), mask=is_link),
+                pa.array(np.append(ids[new], links[1]), mask=~is_link)], ["id", "key", "first"])
+
+
 def key_families(keyed: DataFrame) -> DataFrame:
-    """(``id``, ``family``): components of ids that share a ``key``. Ids that share none are left out.
+    """(``id``, ``family``): components of ids that share a key. Ids that share none are left out.
 
-    ``keyed`` is read twice, so what costs time should be done and written before.
+    ``keyed`` has ``id``, never null, and ``keys``, an array.
     """
-    # The smallest id of a key stands for it, so a key adds one edge per id. Written out,
-    # shared keys meet their ids in a plain join, which splits a key that very many ids have.
-    shared = Scratch(keyed.sparkSession).write(
-        keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .filter("first < last").select("key", "first"), "shared-keys")
-    edges = keyed.hint("merge").join(shared, "key").filter("id <> first").select("id", "first")
-    families = connected_components(edges).toDF("id", "family")
+    # Batches merge their keys before the shuffle. So a key that very many ids have
+    # reaches its task with one row per batch, and no key is shuffled twice.
+    scratch = Scratch(keyed.sparkSession)
+    merged = scratch.write(keyed.select("id", "keys").mapInArrow(_merged_keys, "id long, key long, first long"), "merged-keys")
+    met = (merged.filter("key is not null").select("id", F.min("id").over(Window.partitionBy("key")).alias("first"))
+           .filter("id <> first"))
+    families = connected_components(met.unionByName(merged.filter("key is null").select("id", "first"))).toDF("id", "family")
+    scratch.release(merged)
     return families.unionByName(families.select(F.col("family").alias("id"), "family").distinct())
 
 
@@ -299,8 +323,7 @@ def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: s
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     measured = scratch.write(texts.select("id", measure("text").alias("m")).select("id", "m.*"), "shingle-sets")
 
-    keyed = texts.filter("id is not null").select("id", F.explode_outer(keys("text")).alias("key"))
-    families = key_families(scratch.write(keyed.filter("key is not null"), "shingle-keys"))
+    families = key_families(texts.filter("id is not null").select("id", keys("text").alias("keys")))
 
     # Equal sets link without a search; the smallest id of each stands for all.
     members = measured.filter("n > 0").join(families, "id")

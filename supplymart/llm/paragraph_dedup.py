@@ -110,7 +110,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                            .select("doc", "p.*"), "paragraphs")
     spots, first = placed.select("doc", "start", "end", "paragraph"), F.struct("doc", "start", "end")
 
-    keyed = placed.select(F.col("paragraph").alias("id"), F.explode("bands").alias("key"))
+    keyed = placed.select(F.col("paragraph").alias("id"), F.col("bands").alias("keys"))
     members = scratch.write(key_families(keyed).withColumn("n", F.lit(2 * MIN_WORDS)), "passage-families")
     # Equal paragraphs are merged before they are shuffled.
     texts = (placed.select(F.col("paragraph").alias("id"), "text")

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from supplymart.llm import line_dedup, ngram_join, paragraph_dedup
@@ -71,6 +72,16 @@ def test_components_equal_brute_force(spark, size, percent):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
 
 
+def test_a_common_key_is_merged_before_the_shuffle(spark):
+    rows = [(i, [7, 100 + i, 200 + i // 2]) for i in range(50)] + [(60, [300]), (61, [300, 300]), (61, [300]), (62, [301]), (63, [])]
+    batch = pa.RecordBatch.from_pylist([{"id": i, "keys": k} for i, k in rows])
+    merged = pa.Table.from_batches(ngram_join._merged_keys(iter([batch]))).to_pylist()
+    assert [r["id"] for r in merged if r["key"] == 7] == [0]
+    keyed = spark.createDataFrame(rows, "id long, keys array<long>")
+    got = sorted(map(tuple, ngram_join.key_families(keyed).collect()))
+    assert got == [*((i, 0) for i in range(50)), (60, 60), (61, 60)]
+
+
 def test_large_families_are_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TASK_SHINGLES", 100)
     base = [f"w{i}" for i in range(60)]
