@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +52,10 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
 def _slots(words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For whole words, then n-grams of each length: table slots, and the word of each."""
     text = WordChars([f"{w}\x03" for w in words], _START, _ESCAPED)
-    at = [text.substrings(n) for n in NGRAMS]
-    ends = np.array([hash_ for hash_ in _whole(text)], dtype=np.uint64)
-    found = [(ends, np.arange(len(words)))] + [(h, text.word[a]) for a, h in at]
-    return [((h ^ np.uint64(i * 0x5851F42D4C957F2D % (1 << 64))) * np.uint64(0xD1342543DE82EF95)
-             >> np.uint64(64 - TABLE_BITS), w) for i, (h, w) in enumerate(found)]
+    found = chain([(_whole(text), np.arange(len(words)))], ((h, text.word[at]) for at, h in map(text.substrings, NGRAMS)))
+    # One length at a time is held in full; slots and words fit 32 bits.
+    return [(((h ^ np.uint64(i * 0x5851F42D4C957F2D % (1 << 64))) * np.uint64(0xD1342543DE82EF95)
+              >> np.uint64(64 - TABLE_BITS)).astype(np.int32), w.astype(np.int32)) for i, (h, w) in enumerate(found)]
 
 
 def _whole(text: WordChars) -> np.ndarray:
@@ -210,7 +210,7 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 3, epochs: i
     slots = _slots(words)
     by_word = np.concatenate([w for _, w in slots])
     order = np.argsort(by_word, kind="stable")
-    slot = np.concatenate([s for s, _ in slots])[order].astype(np.int64)
+    slot = np.concatenate([s for s, _ in slots])[order]
     reach = np.searchsorted(by_word[order], np.arange(len(words) + 1))
     fold = np.random.default_rng(seed).permutation(len(labels)) % FOLDS
     counts, sizes = np.zeros((FOLDS, 2, 1 << TABLE_BITS), np.int32), np.zeros((FOLDS, 2))
