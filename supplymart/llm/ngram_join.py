@@ -22,7 +22,7 @@ and every pair of parts gets a task of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ from supplymart.functions.lineage import Scratch
 # Shingles that one search task holds of a large family, and of small ones together.
 TASK_SHINGLES = 1_500_000
 SHARED_SHINGLES = 300_000
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 1_000_000
 BATCH_KEYS = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -246,15 +246,23 @@ def _merged_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.append(ids[new], links[1]), mask=~is_link)], ["id", "key", "first"])
 
 
-def key_families(keyed: DataFrame) -> DataFrame:
+def _unchanged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return batches
+
+
+def key_families(rows: DataFrame,
+                 keyed: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = _unchanged) -> DataFrame:
     """(``id``, ``family``): components of ids that share a key. Ids that share none are left out.
 
-    ``keyed`` has ``id``, never null, and ``keys``, an array.
+    ``keyed`` turns batches of ``rows`` into batches of ``id``, never null, and ``keys``, an
+    array; rows that have these columns need none. It runs in the Python worker that merges
+    the keys, as a second function in the plan would take a second worker for every task.
     """
     # Batches merge their keys before the shuffle. So a key that very many ids have
     # reaches its task with one row per batch, and no key is shuffled twice.
-    scratch = Scratch(keyed.sparkSession)
-    merged = scratch.write(keyed.select("id", "keys").mapInArrow(_merged_keys, "id long, key long, first long"), "merged-keys")
+    scratch = Scratch(rows.sparkSession)
+    merged = scratch.write(rows.mapInArrow(lambda batches: _merged_keys(keyed(batches)), "id long, key long, first long"),
+                           "merged-keys")
     met = (merged.filter("key is not null").select("id", F.min("id").over(Window.partitionBy("key")).alias("first"))
            .filter("id <> first"))
     families = connected_components(met.unionByName(merged.filter("key is null").select("id", "first"))).toDF("id", "family")
@@ -305,25 +313,26 @@ def link_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: s
     @F.arrow_udf("n long, digest long")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sets = [s for part in text_slices(texts) for s in shingle_sets(part, size)]
-            digests = [int(_mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-            yield pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(digests, pa.int64())], ["n", "digest"])
-
-    @F.arrow_udf("array<long>")
-    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = [family_keys(s, percent, starts).view(np.int64) for part in text_slices(texts)
+            # Only the sets of one slice are held at a time.
+            found = [(len(s), int(_mixed(s).sum(dtype=np.uint64).view(np.int64)))
+                     for part in text_slices(texts) for s in shingle_sets(part, size)]
+            yield pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.int64()),
+                                              pa.array([digest for _, digest in found], pa.int64())], ["n", "digest"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [family_keys(s, percent, starts).view(np.int64) for part in text_slices(batch["text"])
                      for s in shingle_sets(part, size)]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in found])])
             flat = np.concatenate(found) if found else np.empty(0, np.int64)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))
+            keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["id"], keys], ["id", "keys"])
 
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     measured = scratch.write(texts.select("id", measure("text").alias("m")).select("id", "m.*"), "shingle-sets")
 
-    families = key_families(texts.filter("id is not null").select("id", keys("text").alias("keys")))
+    families = key_families(texts.filter("id is not null"), keyed)
 
     # Equal sets link without a search; the smallest id of each stands for all.
     members = measured.filter("n > 0").join(families, "id")

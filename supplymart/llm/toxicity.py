@@ -32,7 +32,7 @@ HIDDEN = 8
 NGRAMS = range(3, 9)
 TABLE_BITS = 19
 WINDOWS_AT_ONCE = 4096
-BATCH_BYTES = 3_000_000
+BATCH_BYTES = 500_000
 FOLDS = 4
 # Texts that must share a feature before its leaning outweighs chance.
 SMOOTHING = 3.0
@@ -194,6 +194,12 @@ class ToxicityModel:
         return _sigmoid(np.maximum.reduceat(logits, np.flatnonzero(np.diff(text, prepend=-1))).astype(float))
 
 
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each begin up to its end, end to end."""
+    sizes = ends - begins
+    return np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
+
+
 def _leaning(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Smoothed log-odds of a feature's presence in toxic against clean texts."""
     expected = SMOOTHING * sizes[:, None] / sizes.mean()
@@ -208,16 +214,14 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 3, epochs: i
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), None)
     bounds, unit, words = _split(pa.array(texts, pa.string()))
     slots = _slots(words)
-    by_word = np.concatenate([w for _, w in slots])
-    order = np.argsort(by_word, kind="stable")
-    slot = np.concatenate([s for s, _ in slots])[order]
-    reach = np.searchsorted(by_word[order], np.arange(len(words) + 1))
+    # Where each word's n-grams of one length begin and end; they lie in the order of the words.
+    reach = [np.searchsorted(w, np.arange(len(words) + 1)) for _, w in slots]
     fold = np.random.default_rng(seed).permutation(len(labels)) % FOLDS
     counts, sizes = np.zeros((FOLDS, 2, 1 << TABLE_BITS), np.int32), np.zeros((FOLDS, 2))
     for i, label in enumerate(labels):
         own = np.unique(unit[bounds[i]:bounds[i + 1]])
-        present = [slot[reach[w]:reach[w + 1]] for w in own]
-        counts[fold[i], label][np.unique(np.concatenate(present)) if present else []] += 1
+        present = [slot[_ranges(at[own], at[own + 1])] for (slot, _), at in zip(slots, reach)]
+        counts[fold[i], label][np.unique(np.concatenate(present))] += 1
         sizes[fold[i], label] += 1
 
     first, text = _windows(bounds)

@@ -82,6 +82,20 @@ def test_a_common_key_is_merged_before_the_shuffle(spark):
     assert got == [*((i, 0) for i in range(50)), (60, 60), (61, 60)]
 
 
+def test_a_task_needs_one_python_worker(spark, monkeypatch):
+    plans, write = [], ngram_join.Scratch.write
+
+    def noted(self, df, *label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, *label)
+
+    monkeypatch.setattr(ngram_join.Scratch, "write", noted)
+    docs = spark.createDataFrame([(1, "one text of six words here"), (2, "One text of six words here")], "doc_id long, text string")
+    assert {r.component_id for r in ngram_join.link_components(docs).collect()} == {1}
+    functions = [len(re.findall(r"(?:ArrowEvalPython|MapInArrow) ", p)) for p in plans]
+    assert max(functions) == 1 and sum(functions) >= 2
+
+
 def test_large_families_are_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TASK_SHINGLES", 100)
     base = [f"w{i}" for i in range(60)]
