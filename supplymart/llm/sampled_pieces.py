@@ -25,14 +25,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.llm.substrings import WordChars, table_hashes
+from supplymart.llm.substrings import code_points
 
 SPACE_MARK = 0x2581
 # Stands for a literal U+2581 of the text; no text can hold this number.
 LITERAL_MARK = 0x110001
 
 # Characters worked on at once; longer texts are worked on alone.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 300_000
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _longer(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """Hashes of strings that go on with one more character each."""
+    mixed = (hashes + chars + np.uint64(1)) * _BASE
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _hashes(strings: list[str]) -> np.ndarray:
+    """Hashes of strings of one length."""
+    hashes = np.zeros(len(strings), np.uint64)
+    for chars in code_points("".join(strings)).reshape(len(strings), -1).T:
+        hashes = _longer(hashes, chars.astype(np.uint64))
+    return hashes
+
 
 def _uniform(seed: np.ndarray, place: np.ndarray, step: int) -> np.ndarray:
     """Numbers in [0, 1) that depend on nothing but the arguments (SplitMix64)."""
@@ -43,14 +59,42 @@ def _uniform(seed: np.ndarray, place: np.ndarray, step: int) -> np.ndarray:
 
 
 class _Lattice(NamedTuple):
-    edges: np.ndarray  # first edge into each node; a node's edges lie together
+    """Ways to spell some words. The node before word w is w; behind character c of all, numbered
+    first by their place in their word and then by the word, lies node ``len(words) + c``."""
+
+    edges: np.ndarray  # first edge into the node behind each character; a node's edges lie together
     share: np.ndarray  # of each edge: its chance among those into the same node
     begin: np.ndarray  # of each edge: the node it comes from
     piece: np.ndarray  # of each edge: a piece id, or -1 - c for a character c spelled as bytes
-    first: np.ndarray  # of each word: its first node
     last: np.ndarray  # of each word: its last node
 
 
+class _Beginnings:
+    """Pieces of one length and beginnings of longer ones, found by hash."""
+
+    def __init__(self, known: dict[str, tuple[int, float, bool]]):
+        hashes = _hashes(list(known))
+        order = np.argsort(hashes)
+        self.ids, self.weights, self.longer = (np.array(x)[order] for x in zip(*known.values()))
+        # No hash lies behind the last one, and few share their leading bits.
+        self._hashes = np.append(hashes[order], np.uint64(2 ** 64 - 1))
+        bits = len(known).bit_length() + 3
+        self._shift = np.uint64(64 - bits)
+        self._first = np.searchsorted(hashes[order], np.arange(1 << bits, dtype=np.uint64) << self._shift)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are known, and the number of each of those."""
+        slot = self._first[hashes >> self._shift]
+        known = self._hashes[slot]
+        behind = np.flatnonzero(known < hashes)
+        while len(behind):
+            slot[behind] += 1
+            known[behind] = self._hashes[slot[behind]]
+            behind = behind[known[behind] < hashes[behind]]
+        found = np.flatnonzero(known == hashes)
+        return found, np.minimum(slot[found], len(self.ids) - 1)
+
+
 class PieceSampler:
     """The pieces of one SentencePiece model, with weights for sampling.
 
@@ -82,70 +126,78 @@ class PieceSampler:
         self._spelled_size = np.array([len(x) for x in spelled])
         self._spelled_at = np.cumsum(self._spelled_size) - self._spelled_size
         self._unknown_weight = -4 * alpha * np.log1p(model.get_piece_size())
-        self._tables = []
-        for length, known in sorted(by_length.items()):
-            hashes = table_hashes(list(known), length)
-            order = np.argsort(hashes)
-            ids, weights, longer = (np.array(x)[order] for x in zip(*known.values()))
-            self._tables.append((length, hashes[order], ids, weights, longer))
-
-    def _lattice(self, words: list[str]) -> _Lattice:
-        """The lattices of all words, with the chance of each edge to be the last of a path to its end."""
-        text = WordChars(words, SPACE_MARK, LITERAL_MARK)
-        chars, word, lengths, starts = text.chars, text.word, text.lengths, text.starts
+        self._tables = [_Beginnings(known) for _, known in sorted(by_length.items())]
+
+    def _lattice(self, words: pa.Array) -> _Lattice:
+        """The lattices of all words, longest first, with the chance of each edge to be the last of a path to its end."""
+        lengths = pc.utf8_length(words).to_numpy() + 1  # with the mark in front
+        n, size = len(words), int(lengths.sum())
+        # Words that have a character at each place, and the number of that place's first one.
+        width = np.append(np.searchsorted(-lengths, -np.arange(lengths[0])), 0)
+        level = np.cumsum(width) - width
+        place = np.arange(size) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at = level[place] + np.repeat(np.arange(n), lengths)
+        said = pc.binary_join(pa.ListArray.from_arrays([0, n], words), pa.scalar("", words.type))[0].as_py()
+        said = code_points(said).astype(np.uint64)
+        said[said == SPACE_MARK] = LITERAL_MARK
+        chars = np.full(size, SPACE_MARK, np.uint64)
+        chars[at[place > 0]] = said
+        place = np.repeat(np.arange(len(level)), width)
+        before = np.arange(size) + n - np.append(n, width)[place]
+        after = np.arange(size) + width[place]
+        after[after - level[place + 1] >= width[place + 1]] = -1
+
         begin, end, piece, weight = [], [], [], []
-        single = np.zeros(len(chars), dtype=bool)
-        places = None
-        for length, hashes, ids, weights, longer in self._tables:
-            at, found = text.substrings(length, places)
-            slot = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-            hit = hashes[slot] == found
-            at, slot = at[hit], slot[hit]
-            places = at[longer[slot]]  # only there can a longer piece begin
-            whole = ids[slot] >= 0
-            at, slot = at[whole], slot[whole]
-            if length == 1:
-                single[at] = True
-            begin.append(at), end.append(at + length), piece.append(ids[slot]), weight.append(weights[slot])
+        single = np.zeros(size, dtype=bool)
+        first = last = np.arange(size)
+        hashes = _longer(np.zeros(1, np.uint64), chars)
+        for table in self._tables:
+            found, slot = table.find(hashes)
+            whole = np.flatnonzero(table.ids[slot] >= 0)
+            known = slot[whole]
+            begin.append(before[first[found[whole]]]), end.append(last[found[whole]])
+            piece.append(table.ids[known]), weight.append(table.weights[known])
+            if len(begin) == 1:
+                single[end[0]] = True
+            found = found[table.longer[slot]]  # only there can a longer piece begin
+            following = after[last[found]]
+            inside = following >= 0
+            found, last = found[inside], following[inside]
+            first, hashes = first[found], _longer(hashes[found], chars[last])
         spelled = np.flatnonzero(~single)  # as bytes: a negative number stands for the character
-        begin.append(spelled), end.append(spelled + 1), piece.append(-1 - chars[spelled].astype(np.int64))
+        begin.append(before[spelled]), end.append(spelled), piece.append(-1 - chars[spelled].astype(np.int64))
         weight.append(np.full(len(spelled), self._unknown_weight))
-        begin, end, piece, weight = map(np.concatenate, (begin, end, piece, weight))
-
-        # A word of n characters has n + 1 nodes, hence the shift by the word's number.
+        end = np.concatenate(end)
         order = np.argsort(end, kind="stable")
-        begin, end, piece, weight = (x[order] for x in (begin, end, piece, weight))
-        begin, end = begin + word[begin], end + word[begin]
-        first = starts + np.arange(len(words))
-        edges = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(chars) + len(words)))])
-
-        total = np.zeros(len(chars) + len(words))
-        by_length = np.argsort(-lengths, kind="stable")
-        reaching = np.searchsorted(-lengths[by_length], -np.arange(1, lengths.max() + 1), side="right")
-        for depth, n in enumerate(reaching, 1):
-            node = first[by_length[:n]] + depth
-            edge, incoming = edges[node], edges[node + 1] - edges[node]
-            total[node] = total[begin[edge]] + weight[edge]
-            k = 1
-            while len(more := np.flatnonzero(incoming > k)):
-                node, edge, incoming, k = node[more], edge[more], incoming[more], k + 1
-                at = edge + (k - 1)
-                total[node] = np.logaddexp(total[node], total[begin[at]] + weight[at])
-        share = np.exp(total[begin] + weight - total[end])
-        return _Lattice(edges, share, begin, piece, first, first + lengths)
+        begin, piece, share = (np.concatenate(x)[order] for x in (begin, piece, weight))
+        incoming = np.bincount(end, minlength=size)
+        edges = np.concatenate([[0], np.cumsum(incoming)])
+
+        # Nodes of one place lie together, and so do their edges; each node has one at least.
+        total = np.zeros(n + size)
+        for a, b in zip(level[:-1].tolist(), level[1:].tolist()):
+            own, into, starts = slice(edges[a], edges[b]), incoming[a:b], edges[a:b] - edges[a]
+            paths = total[begin[own]] + share[own]
+            most = np.maximum.reduceat(paths, starts)
+            paths = np.exp(paths - np.repeat(most, into))
+            summed = np.add.reduceat(paths, starts)
+            share[own] = paths / np.repeat(summed, into)
+            total[n + a:n + b] = most + np.log(summed)
+        return _Lattice(edges, share, begin, piece, n + level[lengths - 1] + np.arange(n))
 
     def encode(self, texts: pa.Array, seeds: np.ndarray) -> pa.Array:
         """Sampled piece ids of each text, as a list array; a null text gives null."""
         cut = pc.split_pattern(texts.fill_null("").cast(pa.large_string()), " ")
         offsets = cut.offsets.to_numpy()
         coded = cut.flatten().dictionary_encode()
-        lattice = self._lattice(coded.dictionary.to_pylist())
-        unit = coded.indices.to_numpy()
+        order = np.argsort(-pc.utf8_length(coded.dictionary).to_numpy(), kind="stable")
+        lattice = self._lattice(coded.dictionary.take(pa.array(order)))
+        unit = np.argsort(order)[coded.indices.to_numpy()]
         n = np.diff(offsets)
         seed = np.repeat(seeds.view(np.uint64), n)
         place = (np.arange(len(unit)) - np.repeat(offsets[:-1] - offsets[0], n)).astype(np.uint64)
 
-        node, stop, live = lattice.last[unit], lattice.first[unit], np.arange(len(unit))
+        node, live = lattice.last[unit] - len(order), np.arange(len(unit))
         count, drawn = np.zeros(len(unit), dtype=np.int64), []
         while len(live):
             edge, end = lattice.edges[node], lattice.edges[node + 1] - 1
@@ -157,9 +209,9 @@ class PieceSampler:
                 moving = moving[(rest[moving] >= 0) & (edge[moving] < end[moving])]
             drawn.append((live, lattice.piece[edge]))
             count[live] += 1
-            node = lattice.begin[edge]
-            going = node > stop
-            live, node, stop = live[going], node[going], stop[going]
+            node = lattice.begin[edge] - len(order)
+            going = node >= 0
+            live, node = live[going], node[going]
         ends = np.cumsum(count)
         out = np.empty(ends[-1] if len(ends) else 0, dtype=np.int64)
         for step, (at, ids) in enumerate(drawn):

@@ -18,12 +18,6 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def table_hashes(strings: list[str], length: int) -> np.ndarray:
-    """Hashes of strings that all have ``length`` characters."""
-    chars = code_points("".join(strings)).reshape(-1, length).astype(np.uint64)
-    return (chars * powers(_BASE, length)).sum(axis=1, dtype=np.uint64)
-
-
 class WordChars:
     """Characters of words laid end to end, each word behind a mark of its start.
 

@@ -77,6 +77,15 @@ def test_pieces_are_drawn_by_their_weight():
         assert abs(n / 20_000 - weight[path] / sum(weight.values())) < 0.02
 
 
+def test_known_pieces_are_found_by_hash():
+    known = {f"{a}{b}": (i * 26 + j, -1.0, j % 2 == 0) for i, a in enumerate("abcdefghijklm") for j, b in enumerate("nopqrstuvwxyz")}
+    table, sought = sampled_pieces._Beginnings(known), ["zz", *known, "na", "an", "\x00\x00"]
+    hashes = np.append(sampled_pieces._hashes(sought), np.array([0, 2 ** 64 - 2], np.uint64))
+    found, slot = table.find(hashes)
+    assert [sought[i] for i in found] == [w for w in sought if w in known]
+    assert [(table.ids[s], table.longer[s]) for s in slot] == [known[w][::2] for w in sought if w in known]
+
+
 def test_network_gradients():
     network, rng = toxicity.Network(4, 1), np.random.default_rng(0)
     rows = np.vstack([rng.normal(size=(9, 4)), np.zeros(4)]).astype(np.float32)
