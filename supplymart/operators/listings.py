@@ -9,6 +9,7 @@ texts by JVM-side expressions.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from supplymart.functions.arith import to_decimal
 from supplymart.functions.markup import elements
 from supplymart.functions.text import nullif_empty, unicode_trim
+from supplymart.sources.site_pages import extract_cards, split_cards
 
 LISTING_COLUMNS = ["url", "position", "listing_id", "city", "title_raw", "retailer", "pack_size_raw",
                    "category", "price_inr", "mrp_inr", "availability", "rating", "rating_count",
@@ -60,6 +62,28 @@ def card_parts(card_html: pa.Array) -> pa.Array:
     return pa.array([read_card(card.as_py() or "") for card in card_html], _PARTS)
 
 
+_READ_CARDS = pa.list_(pa.struct([("listing_id", pa.string()), ("card_html", pa.string()), ("_card", _PARTS)]))
+# Pages whose cards are handed on together.
+PAGES = 16
+
+
+@F.arrow_udf(from_arrow_type(_READ_CARDS))
+def _read_cards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for html in batches:
+        for at in range(0, len(html), PAGES):
+            yield pa.array([[card | {"_card": read_card(card["card_html"])} for card in split_cards(page.as_py() or "")]
+                            for page in html[at:at + PAGES]], _READ_CARDS)
+
+
+def read_cards(pages: DataFrame) -> DataFrame:
+    """Product cards of the pages with their parts, for ``extract_listings``.
+
+    Pages are split and cards read by one function, as a second one would take a second
+    Python worker for every task.
+    """
+    return extract_cards(pages, _read_cards)
+
+
 def _first_number(text: Column, pattern: str) -> Column:
     found = F.regexp_extract(text, pattern, 0)
     return to_decimal(nullif_empty(F.regexp_replace(found, ",", "")))
@@ -111,10 +135,11 @@ def extract_listings(cards: DataFrame, keep_card: bool = False) -> DataFrame:
         keep.append("card_html")
     # Stage the projection so that each intermediate is computed once per card.
     parts = F.col("_card")
-    staged = (cards.withColumn("_card", card_parts("card_html")).select(
+    read = cards if "_card" in cards.columns else cards.withColumn("_card", card_parts("card_html"))
+    staged = read.select(
         "url", "position", "listing_id", "city", *keep, parts["title"].alias("title_raw"),
         _price(parts).alias("price_inr"), parts["href"].alias("product_url"),
-        *[F.try_element_at(parts["muted"], F.lit(i)).alias(f"_b{i}") for i in (1, 2, 3)]))
+        *[F.try_element_at(parts["muted"], F.lit(i)).alias(f"_b{i}") for i in (1, 2, 3)])
     dotted = F.split(F.col("_b1"), r" \. ")
     middot = F.split(F.col("_b1"), "·")
     parts = F.transform(F.when(F.size(dotted) > 1, dotted).otherwise(middot), lambda p: unicode_trim(p))

@@ -43,7 +43,7 @@ def competitor_listings(pages: DataFrame) -> DataFrame:
     Listings are extracted where their page lies; only these small rows are then
     joined to the chosen pages.
     """
-    listings = listing_ops.extract_listings(site_pages.extract_cards(readable_pages(pages)))
+    listings = listing_ops.extract_listings(listing_ops.read_cards(readable_pages(pages)))
     return listings.join(crawlable_pages(pages), ["url", "page_id"], "left_semi").select(*listing_ops.LISTING_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def match_quality_checks(matches: DataFrame, gaps: DataFrame, position: DataFram
 
 def sample_failing_cards(pages: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` cards (by url, position) of the crawlable pages whose listing has no price."""
-    listings = listing_ops.extract_listings(site_pages.extract_cards(readable_pages(pages)), keep_card=True)
+    listings = listing_ops.extract_listings(listing_ops.read_cards(readable_pages(pages)), keep_card=True)
     failing = (listings.filter(F.col("price_inr").isNull())
                .join(crawlable_pages(pages), ["url", "page_id"], "left_semi"))
     ranked = top_n(failing, [F.col("url").asc(), F.col("position").asc()], n)

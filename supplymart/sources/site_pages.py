@@ -9,6 +9,7 @@ DataFrame jobs, so they run per page, in parallel.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -141,10 +142,14 @@ def _cards(html: pa.Array) -> pa.Array:
     return pa.chunked_array([pa.array([split_cards(page.as_py() or "")], _CARDS) for page in html], _CARDS).combine_chunks()
 
 
-def extract_cards(pages: DataFrame) -> DataFrame:
-    """One row per product card of every successful page, in document order."""
+def extract_cards(pages: DataFrame, split: Callable[[str], Column] = _cards) -> DataFrame:
+    """One row per product card of every successful page, in document order.
+
+    ``split`` makes an array of cards from a column with markup; what else it reads
+    from a card becomes a column too.
+    """
     cards = (pages.filter(F.col("http_status") == 200)
-             .select("page_id", "url", "city", F.posexplode(_cards("html")).alias("_pos", "_card")))
+             .select("page_id", "url", "city", F.posexplode(split("html")).alias("_pos", "_card")))
     return cards.select("page_id", "url", "city", (F.col("_pos") + 1).alias("position"), "_card.*")
 
 

@@ -196,7 +196,7 @@ def _listing_batch(source_dir: str, sink: str):
         fresh = site_pages.keep_allowed(fresh, site_pages.robots_rules(pages))
         manifest = fresh.select("url", "page_id", "fetched_at", site_pages.page_count(F.col("html")).alias("page_count"))
         manifest.write.mode("overwrite").parquet(f"{sink}/pages/batch_id={batch_id}")
-        cards = site_pages.extract_cards(fresh)
+        cards = listing_ops.read_cards(fresh)
         listings = listing_ops.extract_listings(cards)
         listings.write.mode("overwrite").parquet(f"{sink}/listings/batch_id={batch_id}")
 
