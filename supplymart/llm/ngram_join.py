@@ -49,10 +49,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_windows(plain: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of trimmed texts, each text's bounds among them, and a hash of
+def word_windows(words: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of texts, each text's bounds among them, and a hash of
     the ``size`` words from each place on, across the ends of texts too."""
-    words = pc.ascii_split_whitespace(plain)
     coded = words.flatten().dictionary_encode()
     known = pd.util.hash_array(pc.ascii_lower(coded.dictionary).to_numpy(zero_copy_only=False), categorize=False)
     hashes = known[coded.indices.to_numpy()] if len(coded) else np.empty(0, np.uint64)
@@ -66,7 +65,7 @@ def _word_windows(plain: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, n
 def least_shingles(texts: pa.Array, size: int, factors: np.ndarray) -> np.ndarray:
     """MinHash values: for each text (row) and factor, the least mixed hash of its shingles,
     which are those of ``shingle_sets``. Every text needs a word."""
-    _, bounds, joined = _word_windows(pc.ascii_trim_whitespace(texts.cast(pa.large_string())), size)
+    _, bounds, joined = word_windows(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.cast(pa.large_string()))), size)
     long = np.flatnonzero(np.diff(bounds) >= size)
     # Every second range is the gap up to the next text.
     ranges = np.stack([bounds[long], bounds[long + 1] - size + 1], axis=1).ravel()
@@ -91,7 +90,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     than ``size`` words has one shingle of all its words, one without words none.
     """
     plain = pc.ascii_trim_whitespace(texts.fill_null("").cast(pa.large_string()))
-    hashes, bounds, joined = _word_windows(plain, size)
+    hashes, bounds, joined = word_windows(pc.ascii_split_whitespace(plain), size)
     sets = []
     for start, end, empty in zip(bounds[:-1].tolist(), bounds[1:].tolist(), pc.equal(plain, "").to_pylist()):
         if empty:

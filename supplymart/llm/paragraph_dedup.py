@@ -2,7 +2,12 @@
 
 A paragraph begins at every sentence and every line and runs on, over short lines
 too, to the first end of one where it has ``MIN_WORDS`` words. So paragraphs overlap,
-and a passage is cut the same way whatever stands before it. A paragraph's
+and a passage is cut the same way whatever stands before it.
+
+Most paragraphs have no copy, so they are told apart first. Copies, near ones too, have a
+run of ``RUN`` shingles in common: a changed word alters five of them, and a fifth may
+differ at most. In every such run the shingle with the least hash is a mark. Only
+paragraphs with a mark that also stands elsewhere are compared. A paragraph's
 MinHash values over five-word shingles are grouped into bands. Paragraphs that
 agree on a band are joined into families and verified by exact Jaccard
 similarity. With BANDS bands of ROWS values, a pair at similarity 0.8 meets
@@ -19,39 +24,42 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.functions.components import connected_components
 from supplymart.functions.lineage import Scratch
-from supplymart.llm.ngram_join import key_families, least_shingles, search_families, text_slices
+from supplymart.llm.ngram_join import key_families, least_shingles, search_families, text_slices, word_windows
 
 MIN_WORDS = 12
 SHINGLE, PERCENT = 5, 80
 BANDS, ROWS = 6, 3
+RUN = 7
+_MARKS = pa.list_(pa.struct([("mark", pa.int64()), ("at", pa.int32())]))
 
 # One character class in front lets the search run over other characters fast.
 _END = re.compile(r"[\n.!?](?:(?<=\n)|(?=\s))")
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-def paragraphs(text: str) -> list[tuple[int, int]]:
-    """Where each paragraph of MIN_WORDS words or more begins and ends."""
+def paragraphs(text: str) -> list[tuple[int, int, int, int]]:
+    """Where each paragraph of MIN_WORDS words or more begins and ends, in characters and in words."""
     parts, start = [], 0  # sentences and lines: begin, end, number of words
     for match in _END.finditer(text + "\n"):
         end = match.start() if match[0] == "\n" else match.end()
         said = text[start:end]
-        if n := len(said.split(None, MIN_WORDS)):
+        if n := len(said.split()):
             parts.append((end - len(said.lstrip()), end, n))
         start = match.end()
-    found, words, after = [], 0, 0
+    found, words, after, before = [], 0, 0, 0
     for begin, _, n in parts:
         while words < MIN_WORDS and after < len(parts):
             words += parts[after][2]
             after += 1
         if words < MIN_WORDS:
             break
-        found.append((begin, parts[after - 1][1]))
+        found.append((begin, parts[after - 1][1], before, before + words))
+        before += n
         words -= n
     return found
 
@@ -65,20 +73,50 @@ def _band_keys(texts: pa.Array) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _cut(texts: pa.Array) -> pa.ListArray:
-    """Paragraphs of each text: place, hash, band keys and text."""
+def _marks(texts: pa.Array) -> pa.ListArray:
+    """Marks of each text: hash and number of the first word."""
+    words = pa.array([(t or "").split() for t in texts.to_pylist()], pa.list_(pa.string()))
+    _, bounds, joined = word_windows(words, SHINGLE)
+    if len(joined) < RUN:
+        return pa.array([[]] * len(texts), _MARKS)
+    runs = np.lib.stride_tricks.sliding_window_view(joined, RUN)
+    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    # Runs that reach into the next text are none.
+    least = np.where(owner[:len(runs)] == owner[RUN + SHINGLE - 2:], runs.min(axis=1), 0)
+    marked = np.zeros(len(joined), bool)
+    for i in range(RUN):
+        marked[i:i + len(runs)] |= runs[:, i] == least
+    at = np.flatnonzero(marked)
+    ends = np.searchsorted(at, bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+        [pa.array(joined[at].view(np.int64)), pa.array((at - bounds[owner[at]]).astype(np.int32))], ["mark", "at"]))
+
+
+def _cut(texts: pa.Array, shared: pa.Array) -> pa.ListArray:
+    """Paragraphs of each text that hold a shingle which begins at a ``shared`` word: place, hash and text."""
     counts, starts, ends, said = [0], [], [], []
-    for t in texts.to_pylist():
-        for a, b in paragraphs(t) if t else ():
+    for text, marks in zip(texts, shared):
+        t, found = text.as_py(), paragraphs(text.as_py() or "")
+        first, last = np.array([f[2:] for f in found], np.int64).reshape(-1, 2).T
+        marks = np.sort(marks.values.to_numpy())
+        holds = np.searchsorted(marks, first) < np.searchsorted(marks, last - SHINGLE, side="right")
+        for i in np.flatnonzero(holds).tolist():
+            a, b = found[i][:2]
             starts.append(a), ends.append(b), said.append(t[a:b])
         counts.append(len(starts))
     ids = hash_array(np.array(said, dtype=object), categorize=False) if said else np.empty(0, np.uint64)
-    said = pa.array(said, pa.string())
-    bands = _band_keys(said).ravel() if len(said) else np.empty(0, np.int64)
-    bands = pa.ListArray.from_arrays(pa.array(np.arange(len(said) + 1) * BANDS, pa.int32()), pa.array(bands))
     return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(
-        [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(ids.view(np.int64)), bands, said],
-        ["start", "end", "paragraph", "bands", "text"]))
+        [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(ids.view(np.int64)), pa.array(said, pa.string())],
+        ["start", "end", "paragraph", "text"]))
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``id`` and ``text`` with the band keys of each text."""
+    for batch in batches:
+        keys = [_band_keys(part).ravel() for part in text_slices(batch["text"])]
+        keys = pa.array(np.concatenate(keys) if keys else np.empty(0, np.int64))
+        ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BANDS)
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(ends, keys)], ["id", "keys"])
 
 
 def _joined(spans: str) -> Column:
@@ -98,23 +136,33 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     empty texts hold no passages. Rows with a null id are left out; texts of
     rows that share an id count one after the other. Other columns are left out.
     """
-    @F.arrow_udf("array<struct<start:int,end:int,paragraph:long,bands:array<long>,text:string>>")
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<struct<mark:long,at:int>>")
+    def marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([_cut(part) for part in text_slices(texts)] or [_cut(texts)])
+            yield pa.concat_arrays([_marks(part) for part in text_slices(texts)] or [_marks(texts)])
+
+    @F.arrow_udf("array<struct<start:int,end:int,paragraph:long,text:string>>")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, shared in batches:
+            at = 0
+            for part in text_slices(texts):
+                yield _cut(part, shared[at:at + len(part)])
+                at += len(part)
 
     scratch = Scratch(docs.sparkSession)
     whole = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).filter("doc is not null")
+    marked = whole.select("doc", F.explode(marks("text")).alias("m")).select("doc", "m.*")
+    shared = (marked.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("mark"))).filter("n > 1")
+              .groupBy("doc").agg(F.collect_list("at").alias("shared")))
     # The outer form keeps the optimizer from running the function once more in a filter.
-    placed = scratch.write(whole.select("doc", F.explode_outer(cut("text")).alias("p")).filter("p is not null")
+    placed = scratch.write(whole.hint("merge").join(shared, "doc")
+                           .select("doc", F.explode_outer(cut("text", "shared")).alias("p")).filter("p is not null")
                            .select("doc", "p.*"), "paragraphs")
     spots, first = placed.select("doc", "start", "end", "paragraph"), F.struct("doc", "start", "end")
 
-    keyed = placed.select(F.col("paragraph").alias("id"), F.col("bands").alias("keys"))
-    members = scratch.write(key_families(keyed).withColumn("n", F.lit(2 * MIN_WORDS)), "passage-families")
-    # Equal paragraphs are merged before they are shuffled.
-    texts = (placed.select(F.col("paragraph").alias("id"), "text")
-             .hint("merge").join(members.select("id"), "id", "left_semi").dropDuplicates(["id"]))
+    # Equal paragraphs are compared once.
+    texts = scratch.write(placed.select(F.col("paragraph").alias("id"), "text").dropDuplicates(["id"]), "passages")
+    members = scratch.write(key_families(texts, _keyed).withColumn("n", F.lit(2 * MIN_WORDS)), "passage-families")
     links = connected_components(search_families(members, texts, SHINGLE, PERCENT)).toDF("paragraph", "cluster")
     links = scratch.write(links, "passage-clusters")
 

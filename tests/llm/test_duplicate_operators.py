@@ -114,6 +114,19 @@ def test_repeated_passages(spark):
     assert all(not got[i].spans for i in (1, 3, 4, 5))
 
 
+def test_only_paragraphs_with_a_common_run_are_compared(spark, monkeypatch):
+    compared, families = [], paragraph_dedup.key_families
+    monkeypatch.setattr(paragraph_dedup, "key_families",
+                        lambda rows, *keyed: compared.extend(r.text for r in rows.select("text").collect()) or families(rows, *keyed))
+    own = lambda k: " ".join(" ".join(f"o{k}x{s}y{i}" for i in range(14)) + "." for s in range(20))
+    words = [f"p{i}" for i in range(60)]
+    near = [*words[:30], "other", *words[31:]]
+    docs = [(1, f"{own(1)} {' '.join(words)}."), (2, f"{own(2)} {' '.join(near)}. {own(3)}"), (3, own(4))]
+    got = {r.doc_id: r for r in paragraph_dedup.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert sorted(compared) == sorted([f"{' '.join(words)}.", f"{' '.join(near)}."])
+    assert [docs[1][1][s.start:s.end] for s in got[2].spans] == [f"{' '.join(near)}."] and not got[1].spans and not got[3].spans
+
+
 def test_passages_are_found_however_they_are_cut(spark):
     verse = "\n".join(f"v{i} w{i} x{i}" for i in range(12))
     eights = " ".join(" ".join(f"e{i}x{k}" for k in range(8)) + "." for i in range(7))
